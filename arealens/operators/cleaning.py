@@ -11,7 +11,7 @@ from arealens.functions.text import literal_replacement
 # Header positions of the postcode directory's place table.
 PLACE_COLUMNS = ["counter", "place", "code", "country_name", "admin1", "admin2", "admin3", "admin4"]
 
-_RULE = F.struct("rule_order", "rule_id", "pattern", "replacement", "line_from", "line_to")
+_RULE_FIELDS = ["rule_order", "rule_id", "pattern", "replacement", "line_from", "line_to"]
 
 
 def rules_by_city(rules: DataFrame, target: str) -> DataFrame:
@@ -19,7 +19,7 @@ def rules_by_city(rules: DataFrame, target: str) -> DataFrame:
     return (
         rules.where(F.col("target") == target)
         .groupBy("city")
-        .agg(F.array_sort(F.collect_list(_RULE)).alias("rules"))
+        .agg(F.array_sort(F.collect_list(F.struct(*_RULE_FIELDS))).alias("rules"))
     )
 
 

@@ -90,7 +90,7 @@ def fit_segments(
     vectors: DataFrame,
     k: int = 5,
     seed: int = 0,
-    max_iter: int = 300,
+    max_iter: int = 20,
     refine_iter: int = 100,
     tol: float = 1e-12,
 ) -> tuple[DataFrame, DataFrame]:
@@ -112,7 +112,7 @@ def fit_segments(
         .sortWithinPartitions(*KEY)
         .select(*KEY, "vec", array_to_vector(F.col("vec")).alias("features"))
     )
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol="cluster").fit(data)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(data)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     for _ in range(refine_iter):
         labeled = assign_to(vectors, _centroid_literal(spark, centers))
@@ -134,21 +134,29 @@ def fit_segments(
     return labels, cents
 
 
-def within_cluster_cost(vectors: DataFrame, k: int, seed: int = 0, max_iter: int = 300) -> float:
-    """Within-cluster sum of squared distances of an MLlib k-means fit."""
-    parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    data = vectors.repartition(parts, *KEY).sortWithinPartitions(*KEY).select(
-        array_to_vector(F.col("vec")).alias("features")
-    )
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(data)
-    return float(model.summary.trainingCost)
-
+def segment_k_sweep(vectors: DataFrame, ks: range = range(2, 11), seed: int = 0, max_iter: int = 20) -> DataFrame:
+    """Within-cluster sum of squares of an MLlib k-means fit per k, to choose k by the elbow.
 
-def segment_k_sweep(vectors: DataFrame, ks: range = range(2, 11), seed: int = 0) -> DataFrame:
-    """Within-cluster sum of squares per k, to choose k by the elbow."""
+    The feature vectors are cached once (recomputable from lineage if an
+    executor is lost) and every fit reads them.
+    """
     spark = vectors.sparkSession
-    n = vectors.count()
-    rows = [(k, within_cluster_cost(vectors, k, seed)) for k in ks if k <= n]
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    data = (
+        vectors.repartition(parts, *KEY)
+        .sortWithinPartitions(*KEY)
+        .select(array_to_vector(F.col("vec")).alias("features"))
+        .persist()
+    )
+    try:
+        n = data.count()
+        rows = []
+        for k in ks:
+            if k <= n:
+                model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(data)
+                rows.append((k, float(model.summary.trainingCost)))
+    finally:
+        data.unpersist()
     return spark.createDataFrame(rows, "k INT, wssse DOUBLE")
 
 

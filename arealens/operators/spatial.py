@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from arealens.session import ensure_checkpoint_dir
 from arealens.functions.geo import EARTH_RADIUS_M, chord_m, cube_cell, haversine_m, neighbour_cells
 
 
@@ -90,6 +91,7 @@ def nearest_poi(areas: DataFrame, pois: DataFrame, first_side_m: float = 500.0,
         s *= growth
     sides.append(4 * EARTH_RADIUS_M)
 
+    ensure_checkpoint_dir(areas.sparkSession)
     pending = areas.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("city", "area_id", "lat", "lon")
     settled = []
     for i, side in enumerate(sides):
@@ -103,6 +105,9 @@ def nearest_poi(areas: DataFrame, pois: DataFrame, first_side_m: float = 500.0,
         settled.append(done.select("city", "area_id", F.col("b.poi_id").alias("poi_id"), F.col("b.distance_m").alias("distance_m")))
         if not last:
             pending = pending.join(done.select("city", "area_id"), ["city", "area_id"], "left_anti")
+            # The unsettled areas are few after the first level; cutting the
+            # lineage here keeps later levels from recomputing earlier joins.
+            pending = pending.checkpoint(eager=True)
     out = settled[0]
     for d in settled[1:]:
         out = out.unionByName(d)

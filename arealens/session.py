@@ -46,3 +46,10 @@ def job_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder below the job root (for one-off lineage cuts)."""
     return job_dir(spark, job, uuid.uuid4().hex)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the shared work folder when nothing is set."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{work_dir(spark)}/arealens/_checkpoints")
