@@ -361,3 +361,22 @@ POI_UPSERT_SQL = "WITH " + _POI_MERGE.format(where="")
 POI_SNAPSHOT_ASOF_SQL = "WITH " + _POI_MERGE.format(
     where="WHERE changed_at <= TIMESTAMPTZ '2026-04-01 00:00:00+00'"
 )
+
+# -- streams: the maintained tables equal the batch answers over the whole feed -------------
+
+POI_STATE_STREAM_SQL = POI_UPSERT_SQL
+
+VENUE_INGEST_STREAM_SQL = VENUE_INGEST_SQL
+
+CHANGE_VOLUME_STREAM_SQL = r"""
+WITH changes AS (SELECT DISTINCT * FROM poi_changes)
+SELECT CAST(changed_at AT TIME ZONE 'UTC' AS DATE) AS day, op, count(DISTINCT change_id) AS n_changes,
+       count(DISTINCT poi_id) AS n_pois,
+       count(*) FILTER (WHERE epoch(received_at) - epoch(changed_at) > 3600) AS n_late
+FROM changes GROUP BY 1, 2"""
+
+PROFILE_REFRESH_STREAM_SQL = "WITH " + _POI_MERGE.format(where="").replace(
+    "\nSELECT b.poi_id, b.name", ",\ncurrent_pois AS (SELECT b.poi_id, b.name", 1
+).rstrip() + ")," + _VENUES.replace(
+    "FROM pois WHERE lat IS NOT NULL AND lon IS NOT NULL", "FROM current_pois WHERE lat IS NOT NULL AND lon IS NOT NULL"
+) + "\nSELECT city, area_id, category, n, share FROM shares"
