@@ -321,7 +321,7 @@ cats AS (
   FROM ac JOIN shares s ON s.city = ac.c_city AND s.area_id = ac.c_area),
 dist AS (
   SELECT k.city, k.area_id, k.cluster,
-         sum(pow(coalesce(sa.share, 0.0) - coalesce(sc.share, 0.0), 2)) AS distance
+         list_sum(list(pow(coalesce(sa.share, 0.0) - coalesce(sc.share, 0.0), 2) ORDER BY k.category)) AS distance
   FROM cats k
   LEFT JOIN shares sa ON sa.city = k.city AND sa.area_id = k.area_id AND sa.category = k.category
   LEFT JOIN shares sc ON sc.city = k.c_city AND sc.area_id = k.c_area AND sc.category = k.category
@@ -380,3 +380,211 @@ PROFILE_REFRESH_STREAM_SQL = "WITH " + _POI_MERGE.format(where="").replace(
 ).rstrip() + ")," + _VENUES.replace(
     "FROM pois WHERE lat IS NOT NULL AND lon IS NOT NULL", "FROM current_pois WHERE lat IS NOT NULL AND lon IS NOT NULL"
 ) + "\nSELECT city, area_id, category, n, share FROM shares"
+
+# -- directory pages ---------------------------------------------------------------------
+
+_CLEAN_CELL = r"""trim(regexp_replace(
+    replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(
+      regexp_replace({x}, '<[^>]*>', '', 'g'),
+      '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', ''''), '&apos;', ''''), '&nbsp;', chr(160)),
+      '&copy;', chr(169)), '&uuml;', chr(252)), '&ouml;', chr(246)), '&auml;', chr(228)), '&amp;', '&'),
+    '\s+', ' ', 'g'))"""
+
+_PAGE_TABLES = r"""
+visible AS (
+  SELECT page_id, regexp_replace(regexp_replace(html, '(?s)<!--.*?(-->|$)', '', 'g'),
+                                 '(?is)<script\b.*?(</script\s*>|$)', '', 'g') AS v
+  FROM {pages}),
+page_tables AS (
+  SELECT page_id, unnest(t) AS tbl, unnest(range(len(t))) AS table_idx
+  FROM (SELECT page_id, regexp_extract_all(v, '(?is)<table\b[^>]*>(.*?)(?:</table\s*>|$)', 1) AS t FROM visible)),
+table_rows AS (
+  SELECT page_id, table_idx, unnest(r[2:]) AS row_html, unnest(range(len(r) - 1)) AS row_idx
+  FROM (SELECT page_id, table_idx, string_split_regex(tbl, '(?i)<tr\b[^>]*>') AS r FROM page_tables)),
+row_pieces AS (
+  SELECT page_id, table_idx, row_idx,
+         string_split_regex(regexp_replace(row_html, '(?is)</tr\s*>.*$', ''), '(?i)<t[dh]\b')[2:] AS pieces
+  FROM table_rows),
+html_rows AS (
+  SELECT page_id, CAST(table_idx AS INTEGER) AS table_idx, CAST(row_idx AS INTEGER) AS row_idx,
+         flatten(list_transform(pieces, lambda p:
+           list_transform(range(least(greatest(coalesce(TRY_CAST(regexp_extract(regexp_extract(p, '^([^>]*)>', 1),
+                                   '(?i)\bcolspan\s*=\s*["'']?\s*([0-9]+)', 1) AS INTEGER), 1), 1), 1000)),
+                          lambda i: """ + _CLEAN_CELL.format(
+    x=r"regexp_replace(regexp_replace(p, '^[^>]*>', ''), '(?is)</t[dh]\s*>.*$', '')"
+) + r"""))) AS cells
+  FROM row_pieces)"""
+
+_LATEST_PAGES = r"""
+latest_pages AS (
+  SELECT * FROM place_pages
+  QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) = 1)"""
+
+_RECORDS = r"""
+records AS (
+  SELECT page_id, CAST((row_idx - 1) // 2 AS INTEGER) AS record_idx,
+         first(cells) FILTER (WHERE (row_idx - 1) % 2 = 0) AS r1,
+         first(cells) FILTER (WHERE (row_idx - 1) % 2 = 1) AS r2
+  FROM html_rows WHERE table_idx = 2 AND row_idx >= 1
+  GROUP BY page_id, (row_idx - 1) // 2)"""
+
+_FOLD_COLUMNS = ", ".join(
+    f"concat_ws(' ', NULLIF(r1[{i + 1}], ''), NULLIF(r2[{i + 1}], '')) AS {name}"
+    for i, name in enumerate(["counter", "place", "code", "country_name", "admin1", "admin2", "admin3", "admin4"])
+)
+
+_PLACE_ROWS = r"""
+place_rules AS (
+  SELECT list(struct_pack(pattern := pattern, replacement := replacement) ORDER BY city, rule_order, rule_id) AS rules
+  FROM name_rules WHERE target = 'place'),
+place_rows AS (
+  SELECT page_id, record_idx,
+         CASE WHEN rules IS NULL OR len(rules) = 0 THEN r1[2] ELSE list_reduce(rules,
+           lambda acc, x: regexp_replace(acc, x.pattern, x.replacement, 'g'), r1[2]) END AS city,
+         r1[3] AS area_id,
+         regexp_extract(r2[1], '^\s*(\S+?)\s*/\s*(\S+?)\s*$', 1) AS lat_t,
+         regexp_extract(r2[1], '^\s*(\S+?)\s*/\s*(\S+?)\s*$', 2) AS lon_t
+  FROM records, place_rules),
+place_points AS (
+  SELECT page_id, record_idx, city, area_id,
+         CASE WHEN ok THEN CAST(lat_t AS DOUBLE) END AS lat, CASE WHEN ok THEN CAST(lon_t AS DOUBLE) END AS lon
+  FROM (SELECT *, coalesce(regexp_matches(lat_t, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+                           AND regexp_matches(lon_t, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'), false) AS ok
+        FROM place_rows))"""
+
+_AREA_GEO = _LATEST_PAGES + "," + _PAGE_TABLES.format(pages="latest_pages") + "," + _RECORDS + "," + _PLACE_ROWS + r""",
+area_geo AS (
+  SELECT city, area_id, arg_min(lat, (page_id, record_idx)) AS lat, arg_min(lon, (page_id, record_idx)) AS lon,
+         min(page_id) AS page_id
+  FROM place_points GROUP BY city, area_id)"""
+
+_AREA_PRICES = _PRICED + "," + _AREA_GEO + r""",
+area_prices AS (
+  SELECT p.city, p.area_id, p.districts, p.price, g.lat, g.lon
+  FROM (SELECT city, area_id, string_agg(district, '//' ORDER BY district) AS districts, avg(price) AS price
+        FROM attach_prices GROUP BY city, area_id) p
+  JOIN area_geo g ON g.city = p.city AND g.area_id = p.area_id)"""
+
+EXTRACT_HTML_TABLES_SQL = "WITH " + _PAGE_TABLES.format(pages="place_pages") + "\nSELECT page_id, table_idx, row_idx, cells FROM html_rows"
+
+FOLD_ROWS_SQL = "WITH " + _LATEST_PAGES + "," + _PAGE_TABLES.format(pages="latest_pages") + "," + _RECORDS + (
+    "\nSELECT page_id, record_idx, " + _FOLD_COLUMNS + " FROM records"
+)
+
+_SPLIT = r"""
+folded AS (SELECT page_id, record_idx, replace(""" + "concat_ws(' ', NULLIF(r1[2], ''), NULLIF(r2[2], ''))" + r""", '/', ' ') AS p,
+                  replace(""" + "concat_ws(' ', NULLIF(r1[3], ''), NULLIF(r2[3], ''))" + r""", '/', ' ') AS c FROM records),
+split_fields AS (
+  SELECT page_id, record_idx, split_part(p, ' ', 1) AS city,
+         CASE WHEN strpos(p, ' ') > 0 THEN split_part(p, ' ', 2) END AS lat_text,
+         CASE WHEN regexp_matches(p, '^[^ ]* [^ ]* ') THEN regexp_extract(p, '^[^ ]* [^ ]* ((?s).*)$', 1) END AS lon_text,
+         split_part(c, ' ', 1) AS code_text
+  FROM folded)"""
+
+SPLIT_FIELDS_SQL = "WITH " + _LATEST_PAGES + "," + _PAGE_TABLES.format(pages="latest_pages") + "," + _RECORDS + "," + _SPLIT + (
+    "\nSELECT page_id, record_idx, city, lat_text, lon_text, code_text FROM split_fields"
+)
+
+CAST_COLUMNS_SQL = "WITH " + _LATEST_PAGES + "," + _PAGE_TABLES.format(pages="latest_pages") + "," + _RECORDS + "," + _SPLIT + r""",
+typed AS (
+  SELECT page_id, record_idx,
+    CASE WHEN regexp_matches(lat_text, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN TRY_CAST(lat_text AS DOUBLE) END AS lat,
+    CASE WHEN regexp_matches(lon_text, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN TRY_CAST(lon_text AS DOUBLE) END AS lon,
+    CASE WHEN regexp_matches(code_text, '^[+-]?[0-9]+$') THEN TRY_CAST(code_text AS INTEGER) END AS code,
+    lat_text, lon_text, code_text
+  FROM split_fields),
+checked AS (
+  SELECT *, (lat_text IS NULL OR lat IS NOT NULL) AND (lon_text IS NULL OR lon IS NOT NULL)
+            AND (code_text IS NULL OR code IS NOT NULL) AS valid
+  FROM typed)
+SELECT page_id, record_idx, CASE WHEN valid THEN lat END AS lat, CASE WHEN valid THEN lon END AS lon,
+       CASE WHEN valid THEN code END AS code, valid
+FROM checked"""
+
+AREA_GEO_SQL = "WITH " + _AREA_GEO + "\nSELECT city, area_id, lat, lon, page_id FROM area_geo"
+
+AREA_GEO_CONFLICTS_SQL = "WITH " + _PAGE_TABLES.format(pages="place_pages") + "," + _RECORDS + "," + _PLACE_ROWS + r""",
+pts AS (SELECT DISTINCT city, area_id, lat, lon FROM place_points WHERE lat IS NOT NULL AND lon IS NOT NULL),
+n AS (SELECT city, area_id, count(*) AS n_records FROM place_points GROUP BY city, area_id),
+shift AS (
+  SELECT a.city, a.area_id, count(DISTINCT (a.lat, a.lon)) AS n_points,
+         max(2 * 6371008.8 * asin(sqrt(least(1.0,
+           pow(sin((radians(b.lat) - radians(a.lat)) / 2), 2)
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin((radians(b.lon) - radians(a.lon)) / 2), 2)))))
+           AS max_shift_m
+  FROM pts a JOIN pts b ON a.city = b.city AND a.area_id = b.area_id
+  GROUP BY a.city, a.area_id)
+SELECT s.city, s.area_id, n.n_records, s.n_points, s.max_shift_m
+FROM shift s JOIN n USING (city, area_id) WHERE s.n_points >= 2"""
+
+CITY_AREAS_SQL = "WITH " + _AREA_GEO + r"""
+SELECT city, area_id, lat, lon, page_id FROM area_geo WHERE city IN (SELECT city FROM rent_sheets)"""
+
+AREA_PRICES_SQL = "WITH " + _AREA_PRICES + "\nSELECT city, area_id, districts, price, lat, lon FROM area_prices"
+
+LOCATED_PRICES_SQL = "WITH " + _PRICED + "," + _AREA_GEO + r"""
+SELECT a.entry_id, a.city, a.area_id, a.district, a.price, g.lat, g.lon
+FROM attach_prices a JOIN area_geo g ON g.city = a.city AND g.area_id = a.area_id"""
+
+SORTED_PREVIEW_SQL = "WITH " + _AREA_PRICES + r"""
+SELECT city, area_id, districts, price, lat, lon FROM area_prices ORDER BY city, area_id LIMIT 5"""
+
+_FIXED_SEGMENTS = _AREA_PRICES + "," + _VENUES + _FIXED_CENTROIDS + r""",
+ranks AS (SELECT city, area_id, """ + _RANKS + r""" FROM top GROUP BY city, area_id),
+attach_segments AS (
+  SELECT p.city, p.area_id, p.districts, p.price, p.lat, p.lon, a.cluster, """ + ", ".join(
+    f"r.{n}" for n in _RANK_NAMES
+) + r"""
+  FROM area_prices p LEFT JOIN assigned a USING (city, area_id) LEFT JOIN ranks r USING (city, area_id))"""
+
+ATTACH_SEGMENTS_SQL = "WITH " + _FIXED_SEGMENTS + "\nSELECT * FROM attach_segments"
+
+CLUSTER_MEMBERS_SQL = "WITH " + _FIXED_SEGMENTS + (
+    "\nSELECT city, area_id, cluster, " + ", ".join(_RANK_NAMES) + " FROM attach_segments WHERE cluster IS NOT NULL"
+)
+
+CLUSTER_MEAN_PRICE_SQL = "WITH " + _FIXED_SEGMENTS + r"""
+SELECT s.cluster, avg(a.price) AS mean_price, count(*) AS n_rows
+FROM attach_prices a JOIN attach_segments s ON s.city = a.city AND s.area_id = a.area_id
+WHERE s.cluster IS NOT NULL GROUP BY s.cluster"""
+
+CLUSTER_MEAN_PRICE_BY_AREA_SQL = "WITH " + _FIXED_SEGMENTS + r"""
+SELECT cluster, avg(price) AS mean_price, count(*) AS n_areas
+FROM attach_segments WHERE cluster IS NOT NULL GROUP BY cluster"""
+
+CLUSTER_VENUE_COUNTS_SQL = "WITH " + _FIXED_SEGMENTS + r"""
+SELECT s.cluster, count(c.venue) AS n_venues
+FROM capped c JOIN attach_segments s ON s.city = c.city AND s.area_id = c.area_id
+WHERE s.cluster IS NOT NULL GROUP BY s.cluster"""
+
+CLUSTER_TOP_CATEGORIES_SQL = "WITH " + _FIXED_SEGMENTS + r""",
+counts AS (
+  SELECT s.cluster, c.category, count(*) AS n
+  FROM capped c JOIN attach_segments s ON s.city = c.city AND s.area_id = c.area_id
+  WHERE s.cluster IS NOT NULL AND c.category IS NOT NULL GROUP BY s.cluster, c.category)
+SELECT cluster, CAST(row_number() OVER (PARTITION BY cluster ORDER BY n DESC, category) AS INTEGER) AS rank,
+       category, n, n / sum(n) OVER (PARTITION BY cluster) AS share
+FROM counts QUALIFY rank <= 5"""
+
+MARKER_LABEL_SQL = "WITH " + _FIXED_SEGMENTS + r"""
+SELECT city, area_id, area_id || ' Cluster ' || CAST(cluster AS VARCHAR) AS label FROM attach_segments"""
+
+CLUSTER_COLOUR_SQL = "WITH " + _FIXED_SEGMENTS + r"""
+SELECT city, area_id, cluster,
+       (['#8000ff', '#00b5eb', '#80ffb4', '#ffb360', '#ff0000'])[((cluster - 1) % 5 + 5) % 5 + 1] AS colour
+FROM attach_segments"""
+
+CITY_SUMMARY_SQL = "WITH " + _AREA_PRICES + "," + _VENUES + r"""
+SELECT d.city, d.n_codes, coalesce(p.n, 0) AS n_priced, p.m AS mean_price,
+       coalesce(s.n, 0) AS n_profiled, coalesce(c.n, 0) AS n_pairs
+FROM (SELECT city, count(DISTINCT postal_code) AS n_codes FROM district_codes GROUP BY city) d
+LEFT JOIN (SELECT city, count(*) AS n, avg(price) AS m FROM area_prices GROUP BY city) p USING (city)
+LEFT JOIN (SELECT city, count(DISTINCT area_id) AS n FROM shares GROUP BY city) s USING (city)
+LEFT JOIN (SELECT city, count(*) AS n FROM capped GROUP BY city) c USING (city)"""
+
+TABLE_SHAPE_SQL = "WITH " + _AREA_PRICES + "," + _VENUES + r"""
+SELECT 'area_geo' AS table_name, count(*) AS n_rows, 5 AS n_cols FROM area_geo
+UNION ALL SELECT 'district_prices', count(*), 3 FROM district_prices
+UNION ALL SELECT 'area_prices', count(*), 6 FROM area_prices
+UNION ALL SELECT 'nearby_pois_capped', count(*), 7 FROM capped
+UNION ALL SELECT 'category_shares', count(*), 5 FROM shares"""

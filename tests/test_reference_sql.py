@@ -8,6 +8,9 @@ from arealens.plans import jobs, queries as q
 from arealens.plans import reference_sql as R
 from tests.conftest import assert_same_rows, duck_rows
 
+# Queries whose row order is part of the result.
+ORDERED = {"sorted_preview"}
+
 CASES = {
     "replace_all": (q.replace_all, R.REPLACE_ALL_SQL),
     "override_ranges": (q.override_ranges, R.OVERRIDE_RANGES_SQL),
@@ -43,6 +46,26 @@ CASES = {
     "poi_quarantine": (jobs.poi_quarantine_job, R.POI_QUARANTINE_SQL),
     "poi_upsert": (jobs.poi_upsert_job, R.POI_UPSERT_SQL),
     "poi_snapshot_asof": (q.poi_snapshot_asof, R.POI_SNAPSHOT_ASOF_SQL),
+    "extract_html_tables": (q.extract_html_tables, R.EXTRACT_HTML_TABLES_SQL),
+    "fold_rows": (q.fold_rows, R.FOLD_ROWS_SQL),
+    "split_fields": (q.split_fields, R.SPLIT_FIELDS_SQL),
+    "cast_columns": (jobs.cast_columns_job, R.CAST_COLUMNS_SQL),
+    "area_geo": (jobs.area_geo_job, R.AREA_GEO_SQL),
+    "area_geo_conflicts": (q.area_geo_conflicts, R.AREA_GEO_CONFLICTS_SQL),
+    "city_areas": (q.city_areas, R.CITY_AREAS_SQL),
+    "area_prices": (jobs.area_prices_job, R.AREA_PRICES_SQL),
+    "located_prices": (q.located_prices, R.LOCATED_PRICES_SQL),
+    "sorted_preview": (q.sorted_preview, R.SORTED_PREVIEW_SQL),
+    "attach_segments": (q.attach_segments, R.ATTACH_SEGMENTS_SQL),
+    "cluster_members": (q.cluster_members, R.CLUSTER_MEMBERS_SQL),
+    "cluster_mean_price": (q.cluster_mean_price, R.CLUSTER_MEAN_PRICE_SQL),
+    "cluster_mean_price_by_area": (q.cluster_mean_price_by_area, R.CLUSTER_MEAN_PRICE_BY_AREA_SQL),
+    "cluster_venue_counts": (q.cluster_venue_counts, R.CLUSTER_VENUE_COUNTS_SQL),
+    "cluster_top_categories": (q.cluster_top_categories, R.CLUSTER_TOP_CATEGORIES_SQL),
+    "marker_label": (q.marker_label, R.MARKER_LABEL_SQL),
+    "cluster_colour": (q.cluster_colour, R.CLUSTER_COLOUR_SQL),
+    "city_summary": (q.city_summary, R.CITY_SUMMARY_SQL),
+    "table_shape": (q.table_shape, R.TABLE_SHAPE_SQL),
 }
 
 
@@ -52,4 +75,4 @@ def test_matches_reference_sql(spark, data_root, name, scale):
     fn, sql = CASES[name]
     data_dir = f"{data_root}/{scale}"
     got = fn(spark, data_dir).collect()
-    assert_same_rows(got, duck_rows(data_dir, sql))
+    assert_same_rows(got, duck_rows(data_dir, sql), ordered=name in ORDERED)
