@@ -39,16 +39,11 @@ def cube_cell(lat: Column, lon: Column, side_m: float) -> Column:
     )
 
 
-def neighbour_cells(cell: Column) -> Column:
-    """Array of the 27 cubes around (and including) a cube."""
+def neighbour_offsets() -> Column:
+    """The 27 offsets (dx, dy, dz) in {-1, 0, 1}^3 from a cube to its neighbours and itself."""
     offsets = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
     return F.array(
-        *[
-            F.struct(
-                (cell["cx"] + dx).alias("cx"), (cell["cy"] + dy).alias("cy"), (cell["cz"] + dz).alias("cz")
-            )
-            for dx, dy, dz in offsets
-        ]
+        *[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz")) for dx, dy, dz in offsets]
     )
 
 

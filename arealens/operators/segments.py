@@ -102,7 +102,11 @@ def fit_segments(
     k centroids reach the driver.  Clusters are numbered by their smallest
     (city, area_id) member.
     """
+    from arealens.session import ensure_checkpoint_dir
+
     spark = vectors.sparkSession
+    ensure_checkpoint_dir(spark)
+    vectors = vectors.checkpoint(eager=True)
     n = vectors.count()
     if n < k:
         raise ValueError(f"k-means needs at least k={k} areas, got {n}")
@@ -272,3 +276,87 @@ def feature_collections(features: DataFrame) -> DataFrame:
             F.lit("]}"),
         ).alias("geojson")
     )
+
+
+def group_vectors(area_venues: DataFrame, group: str = "city") -> DataFrame:
+    """Share vectors over each group's own vocabulary (categories seen in that group).
+
+    Columns: group, area_id, vec (dense, in the group's category order).
+    """
+    from arealens.operators.profiles import category_shares
+
+    shares = category_shares(area_venues)
+    vocab = shares.select(group, "category").distinct()
+    w = Window.partitionBy(group).orderBy("category")
+    vocab = vocab.select(
+        group, "category", (F.row_number().over(w) - 1).alias("idx"), F.count(F.lit(1)).over(Window.partitionBy(group)).alias("size")
+    )
+    coded = shares.join(vocab, [group, "category"], "inner")
+    per_area = coded.groupBy(group, "area_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("idx", "share"))).alias("m"), F.first("size").alias("size")
+    )
+    vec = F.transform(F.sequence(F.lit(0), F.col("size") - 1), lambda i: F.coalesce(F.element_at(F.col("m"), i), F.lit(0.0)))
+    return per_area.select(group, "area_id", vec.alias("vec"))
+
+
+def fit_segments_per_group(
+    vectors: DataFrame, group: str = "city", k: int = 5, max_iter: int = 100, tol: float = 1e-12
+) -> DataFrame:
+    """k-means within every group at once; groups with fewer than k areas get a null cluster.
+
+    All groups iterate together as DataFrame jobs: the centre table (group,
+    cluster, center) joins the vectors on the group, each area takes its nearest
+    centre, and new centres are the cluster means (MLlib ``Summarizer``).  The
+    start is each group's first k distinct vectors by area_id.  Iteration stops
+    when no centre moves, which makes every area's cluster the one whose mean is
+    nearest.  Clusters are numbered per group by their smallest area_id.
+    """
+    from arealens.session import ensure_checkpoint_dir
+
+    spark = vectors.sparkSession
+    ensure_checkpoint_dir(spark)
+    # Every round reads the vectors; materialise them once so rounds do not
+    # recompute the spatial join behind them.
+    vectors = vectors.checkpoint(eager=True)
+    sizes = vectors.groupBy(group).agg(F.count(F.lit(1)).alias("n_areas"))
+    eligible = vectors.join(sizes.where(F.col("n_areas") >= k).select(group), group, "left_semi")
+
+    firsts = eligible.groupBy(group, "vec").agg(F.min("area_id").alias("first"))
+    w = Window.partitionBy(group).orderBy("first")
+    centers = (
+        firsts.select(group, "vec", (F.row_number().over(w) - 1).cast("int").alias("cluster"))
+        .where(F.col("cluster") < k)
+        .select(group, "cluster", F.col("vec").alias("center"))
+        .checkpoint(eager=True)
+    )
+
+    def assign(centers_df: DataFrame) -> DataFrame:
+        arr = centers_df.groupBy(group).agg(F.collect_list(F.struct("cluster", "center")).alias("centroids"))
+        joined = eligible.join(arr, group, "inner")
+        best = nearest(F.col("vec"), F.col("centroids"))
+        return joined.select(group, "area_id", "vec", best["cluster"].alias("cluster"))
+
+    for _ in range(max_iter):
+        labeled = assign(centers)
+        means = labeled.groupBy(group, "cluster").agg(
+            vector_to_array(Summarizer.mean(array_to_vector(F.col("vec")))).alias("mean")
+        )
+        new = (
+            centers.join(means, [group, "cluster"], "left")
+            .select(group, "cluster", F.coalesce(F.col("mean"), F.col("center")).alias("new_center"), "center")
+            .checkpoint(eager=True)
+        )
+        moved = new.select(
+            F.max(
+                F.array_max(F.zip_with("new_center", "center", lambda a, b: F.abs(a - b)))
+            ).alias("moved")
+        ).first()["moved"]
+        centers = new.select(group, "cluster", F.col("new_center").alias("center"))
+        if moved is None or moved <= tol:
+            break
+
+    labels = assign(centers).select(group, "area_id", "cluster")
+    labels = renumber(labels, key=["area_id"], by=[group])
+    return vectors.select(group, "area_id").join(labels, [group, "area_id"], "left").select(
+        group, "area_id", F.col("cluster").cast("int")
+    )

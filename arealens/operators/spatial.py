@@ -14,31 +14,39 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arealens.session import ensure_checkpoint_dir
-from arealens.functions.geo import EARTH_RADIUS_M, chord_m, cube_cell, haversine_m, neighbour_cells
+from arealens.functions.geo import EARTH_RADIUS_M, chord_m, cube_cell, haversine_m, neighbour_offsets
 
 
-def located_pois(pois: DataFrame) -> DataFrame:
-    """POIs with a position, one row per poi_id (repeated export rows are copies)."""
-    return pois.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).dropDuplicates(["poi_id"])
+def located_pois(pois: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """POIs with a position, one row per poi_id.
+
+    Repeated export rows of a poi_id are exact copies, so a plain ``distinct``
+    over the needed columns removes them with a hash aggregate that combines
+    map-side.
+    """
+    cols = columns or ["poi_id", "name", "lat", "lon", "category"]
+    return pois.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(*cols).distinct()
 
 
 def _pairs(areas: DataFrame, pois: DataFrame, side_m: float, carry: list[str]) -> DataFrame:
-    a = areas.select(
-        "city",
-        "area_id",
-        F.col("lat").alias("a_lat"),
-        F.col("lon").alias("a_lon"),
-        F.explode(neighbour_cells(cube_cell(F.col("lat"), F.col("lon"), side_m))).alias("cell"),
-    ).where(F.col("a_lat").isNotNull() & F.col("a_lon").isNotNull())
-    p = pois.select(
-        "poi_id",
-        F.col("lat").alias("p_lat"),
-        F.col("lon").alias("p_lon"),
-        *carry,
-        cube_cell(F.col("lat"), F.col("lon"), side_m).alias("cell"),
+    cell = cube_cell(F.col("lat"), F.col("lon"), side_m)
+    a = (
+        areas.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+        .select("city", "area_id", F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"), cell.alias("cell"))
+        .select("*", F.explode(neighbour_offsets()).alias("o"))
+        .select(
+            "city",
+            "area_id",
+            "a_lat",
+            "a_lon",
+            (F.col("cell.cx") + F.col("o.dx")).alias("cx"),
+            (F.col("cell.cy") + F.col("o.dy")).alias("cy"),
+            (F.col("cell.cz") + F.col("o.dz")).alias("cz"),
+        )
     )
-    a = a.select("*", F.col("cell.cx").alias("cx"), F.col("cell.cy").alias("cy"), F.col("cell.cz").alias("cz")).drop("cell")
-    p = p.select("*", F.col("cell.cx").alias("cx"), F.col("cell.cy").alias("cy"), F.col("cell.cz").alias("cz")).drop("cell")
+    p = pois.select(
+        "poi_id", F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"), *carry, cell.alias("cell")
+    ).select("poi_id", "p_lat", "p_lon", *carry, "cell.cx", "cell.cy", "cell.cz")
     return a.join(p, ["cx", "cy", "cz"], "inner").withColumn(
         "distance_m", haversine_m(F.col("a_lat"), F.col("a_lon"), F.col("p_lat"), F.col("p_lon"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arealens.operators import cleaning, geography, pricing, profiles, segments, spatial
-from arealens.session import read_table
+from arealens.session import materialize, read_table
 from arealens.sources import venue_json
 
 # The venue search covers 500 m around an area and returns at most 100 venues.
@@ -60,7 +60,7 @@ def usable_pois(spark: SparkSession, data_dir: str) -> DataFrame:
 def pairs(spark: SparkSession, data_dir: str, area_points: DataFrame | None = None) -> DataFrame:
     """Uncapped (area, POI) pairs within the search radius, with POI name and category."""
     pts = area_points if area_points is not None else points(spark, data_dir)
-    named = usable_pois(spark, data_dir).select("poi_id", "lat", "lon", F.col("name").alias("venue"), "category")
+    named = usable_pois(spark, data_dir).withColumnRenamed("name", "venue")
     return spatial.nearby_pois(pts, named, SEARCH_RADIUS_M, carry=["venue", "category"])
 
 
@@ -79,15 +79,20 @@ def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.category_vocabulary(capped(spark, data_dir))
 
 
-def vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.area_vectors(shares(spark, data_dir), vocabulary(spark, data_dir))
+def vectors(spark: SparkSession, data_dir: str, venues: DataFrame | None = None) -> DataFrame:
+    """Share vectors of the venue-search areas, materialised once for the plans that reuse them."""
+    v = venues if venues is not None else materialize(capped(spark, data_dir))
+    vecs = segments.area_vectors(profiles.category_shares(v), profiles.category_vocabulary(v))
+    return materialize(vecs)
 
 
-def ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.ranking_wide(profiles.top_categories(shares(spark, data_dir), N_RANKS), N_RANKS)
+def ranks(spark: SparkSession, data_dir: str, venues: DataFrame | None = None) -> DataFrame:
+    v = venues if venues is not None else capped(spark, data_dir)
+    return profiles.ranking_wide(profiles.top_categories(profiles.category_shares(v), N_RANKS), N_RANKS)
 
 
-def fixed_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def fixed_segments(spark: SparkSession, data_dir: str, venues: DataFrame | None = None) -> DataFrame:
     """Priced areas with fixed-centroid clusters and top-ten ranks."""
-    labels = segments.assign_segments(vectors(spark, data_dir), N_CLUSTERS)
-    return segments.attach_segments(area_price_table(spark, data_dir), labels, ranks(spark, data_dir))
+    v = venues if venues is not None else materialize(capped(spark, data_dir))
+    labels = segments.assign_segments(vectors(spark, data_dir, v), N_CLUSTERS)
+    return segments.attach_segments(area_price_table(spark, data_dir), labels, ranks(spark, data_dir, v))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from arealens.operators import cleaning, geography, pois as poi_ops, pricing, profiles, segments, spatial
 from arealens.plans import inputs as I
+from arealens.session import materialize
 from arealens.sources import html_tables, venue_json
 
 KEY = ["city", "area_id"]
@@ -120,7 +121,7 @@ def nearby_pois_capped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_venue(spark: SparkSession, data_dir: str) -> DataFrame:
-    pois = I.usable_pois(spark, data_dir).select("poi_id", "lat", "lon")
+    pois = spatial.located_pois(I.table(spark, data_dir, "pois"), ["poi_id", "lat", "lon"])
     return spatial.nearest_poi(I.points(spark, data_dir), pois, I.SEARCH_RADIUS_M)
 
 
@@ -209,11 +210,13 @@ def cluster_mean_price_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_venue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.cluster_venue_counts(I.capped(spark, data_dir), I.fixed_segments(spark, data_dir))
+    venues = materialize(I.capped(spark, data_dir))
+    return segments.cluster_venue_counts(venues, I.fixed_segments(spark, data_dir, venues))
 
 
 def cluster_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.cluster_top_categories(I.capped(spark, data_dir), I.fixed_segments(spark, data_dir))
+    venues = materialize(I.capped(spark, data_dir))
+    return segments.cluster_top_categories(venues, I.fixed_segments(spark, data_dir, venues))
 
 
 def marker_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,6 +227,12 @@ def cluster_colour(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.cluster_colours(I.fixed_segments(spark, data_dir))
 
 
+def segment_areas_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k-means within each city over the city's own category vocabulary."""
+    vecs = segments.group_vectors(I.capped(spark, data_dir), "city")
+    return segments.fit_segments_per_group(vecs, "city", I.N_CLUSTERS)
+
+
 def segment_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_k_sweep(I.vectors(spark, data_dir))
 

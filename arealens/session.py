@@ -53,3 +53,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{work_dir(spark)}/arealens/_checkpoints")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where one intermediate feeds several parts of a plan (scalar
+    subqueries, self-joins): later reads skip the lineage, and the data stays
+    readable if an executor is lost.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

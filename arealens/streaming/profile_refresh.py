@@ -24,7 +24,7 @@ TOUCHED_SCHEMA = "city STRING, area_id STRING"
 
 
 def _profile(points: DataFrame, poi_table: DataFrame) -> DataFrame:
-    named = spatial.located_pois(poi_table).select("poi_id", "lat", "lon", F.col("name").alias("venue"), "category")
+    named = spatial.located_pois(poi_table).withColumnRenamed("name", "venue")
     pairs = spatial.nearby_pois(points, named, RADIUS_M, carry=["venue", "category"])
     return profiles.category_shares(spatial.cap_nearest(pairs, LIMIT))
 
@@ -55,8 +55,8 @@ def profile_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         new_pos = spark.read.parquet(f"{change_log}/batch_id={batch_id}").where(F.col("op") == "upsert").select(
             "poi_id", "lat", "lon"
         )
-        moved = spatial.located_pois(old_pos.unionByName(new_pos).distinct())
-        touched = spatial.nearby_pois(points, moved.dropDuplicates(["poi_id", "lat", "lon"]), RADIUS_M).select(
+        moved = spatial.located_pois(old_pos.unionByName(new_pos), ["poi_id", "lat", "lon"])
+        touched = spatial.nearby_pois(points, moved, RADIUS_M).select(
             "city", "area_id"
         ).distinct()
         write_batch(touched, touched_log, batch_id)
