@@ -18,4 +18,5 @@ def cluster_colour(cluster: Column, palette: list[str] | None = None) -> Column:
     """Palette entry at ``(cluster - 1) mod k``, so cluster 0 takes the last colour."""
     colours = palette or RAINBOW_5
     k = len(colours)
-    return F.element_at(F.array(*[F.lit(c) for c in colours]), F.pmod(cluster - 1, F.lit(k)) + 1)
+    pick = F.element_at(F.array(*[F.lit(c) for c in colours]), (F.pmod(cluster - 1, F.lit(k)) + 1).cast("int"))
+    return F.when(cluster.isNotNull(), pick)

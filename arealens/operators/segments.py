@@ -299,6 +299,32 @@ def group_vectors(area_venues: DataFrame, group: str = "city") -> DataFrame:
     return per_area.select(group, "area_id", vec.alias("vec"))
 
 
+def farthest_point_start(vectors: DataFrame, group: str, k: int) -> DataFrame:
+    """Deterministic k-means start per group: the smallest area's vector, then k - 1 times
+    the vector farthest from the centres chosen so far (ties to the smaller area_id).
+
+    Runs for all groups at once; a group with fewer distinct vectors gets fewer centres.
+    """
+    first = vectors.groupBy(group).agg(F.min_by("vec", "area_id").alias("center"))
+    centers = first.select(group, F.lit(0).alias("cluster"), "center").checkpoint(eager=True)
+    for i in range(1, k):
+        arr = centers.groupBy(group).agg(F.collect_list(F.struct("cluster", "center")).alias("centroids"))
+        d = vectors.join(arr, group, "inner").select(
+            group, "area_id", "vec", nearest(F.col("vec"), F.col("centroids"))["distance"].alias("d")
+        )
+        # A row-number filter plans as a window group limit: each task keeps its
+        # own best candidate per group before the shuffle.
+        w = Window.partitionBy(group).orderBy(F.col("d").desc(), F.col("area_id"))
+        far = (
+            d.where(F.col("d") > 0)
+            .withColumn("r", F.row_number().over(w))
+            .where(F.col("r") == 1)
+            .select(group, F.lit(i).alias("cluster"), F.col("vec").alias("center"))
+        )
+        centers = centers.unionByName(far).checkpoint(eager=True)
+    return centers
+
+
 def fit_segments_per_group(
     vectors: DataFrame, group: str = "city", k: int = 5, max_iter: int = 100, tol: float = 1e-12
 ) -> DataFrame:
@@ -307,7 +333,7 @@ def fit_segments_per_group(
     All groups iterate together as DataFrame jobs: the centre table (group,
     cluster, center) joins the vectors on the group, each area takes its nearest
     centre, and new centres are the cluster means (MLlib ``Summarizer``).  The
-    start is each group's first k distinct vectors by area_id.  Iteration stops
+    start is a farthest-point choice per group (see ``farthest_point_start``).  Iteration stops
     when no centre moves, which makes every area's cluster the one whose mean is
     nearest.  Clusters are numbered per group by their smallest area_id.
     """
@@ -321,14 +347,7 @@ def fit_segments_per_group(
     sizes = vectors.groupBy(group).agg(F.count(F.lit(1)).alias("n_areas"))
     eligible = vectors.join(sizes.where(F.col("n_areas") >= k).select(group), group, "left_semi")
 
-    firsts = eligible.groupBy(group, "vec").agg(F.min("area_id").alias("first"))
-    w = Window.partitionBy(group).orderBy("first")
-    centers = (
-        firsts.select(group, "vec", (F.row_number().over(w) - 1).cast("int").alias("cluster"))
-        .where(F.col("cluster") < k)
-        .select(group, "cluster", F.col("vec").alias("center"))
-        .checkpoint(eager=True)
-    )
+    centers = farthest_point_start(eligible, group, k)
 
     def assign(centers_df: DataFrame) -> DataFrame:
         arr = centers_df.groupBy(group).agg(F.collect_list(F.struct("cluster", "center")).alias("centroids"))
