@@ -139,9 +139,9 @@ def page_records(pages: DataFrame, table_index: int = 2) -> DataFrame:
 
     Works on the nested arrays of one page at a time, so folding needs no shuffle.
     """
-    from arealens.sources.html_tables import page_tables
+    from arealens.sources.html_tables import table_rows
 
-    tables = pages.select("page_id", F.get(page_tables(F.col("html")), table_index).alias("rows"))
+    tables = pages.select("page_id", table_rows(F.col("html"), table_index).alias("rows"))
     return tables.select("page_id", F.explode(fold_pairs(F.col("rows"))).alias("rec")).select(
         "page_id", "rec.*"
     )

@@ -10,6 +10,7 @@ and adaptive execution can split a dense cube across tasks.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,13 +85,20 @@ def nearby_pois_capped(areas: DataFrame, pois: DataFrame, radius_m: float = 500.
     )
 
 
-def nearest_poi(areas: DataFrame, pois: DataFrame, first_side_m: float = 500.0, growth: float = 10.0) -> DataFrame:
+def nearest_poi(areas: DataFrame, pois: DataFrame, first_side_m: float = 500.0, growth: float = 8.0) -> DataFrame:
     """Each area's nearest POI at any distance (ties to the smaller poi_id).
 
     Searches cubes of growing side.  When the best candidate in the 27 cubes
     around an area lies within one side (chord), no POI outside them can be
     nearer, so the area is settled; the others move to the next, larger cubes.
     The last level's cubes exceed the Earth's diameter and see every POI.
+    A moderate growth factor keeps the overshoot low: an area whose nearest POI
+    lies at distance D is settled at a side below ``growth * D``, so it only
+    meets the POIs of that neighbourhood, not of a whole region.
+
+    The POI side is cached for the levels (recomputed from its lineage if an
+    executor is lost) and each level's settled areas are checkpointed, so no
+    level recomputes another.
     """
     sides = []
     s = float(first_side_m)
@@ -100,22 +108,33 @@ def nearest_poi(areas: DataFrame, pois: DataFrame, first_side_m: float = 500.0,
     sides.append(4 * EARTH_RADIUS_M)
 
     ensure_checkpoint_dir(areas.sparkSession)
-    pending = areas.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("city", "area_id", "lat", "lon")
-    settled = []
-    for i, side in enumerate(sides):
-        pairs = _pairs(pending, pois, side, [])
-        best = pairs.groupBy("city", "area_id").agg(
-            F.min(F.struct("distance_m", "poi_id", "a_lat", "a_lon", "p_lat", "p_lon")).alias("b")
+    cached = pois.select("poi_id", "lat", "lon").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        pending = areas.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+            "city", "area_id", "lat", "lon"
         )
-        chord = chord_m(F.col("b.a_lat"), F.col("b.a_lon"), F.col("b.p_lat"), F.col("b.p_lon"))
-        last = i == len(sides) - 1
-        done = best if last else best.where(chord <= F.lit(side))
-        settled.append(done.select("city", "area_id", F.col("b.poi_id").alias("poi_id"), F.col("b.distance_m").alias("distance_m")))
-        if not last:
-            pending = pending.join(done.select("city", "area_id"), ["city", "area_id"], "left_anti")
-            # The unsettled areas are few after the first level; cutting the
-            # lineage here keeps later levels from recomputing earlier joins.
-            pending = pending.checkpoint(eager=True)
+        settled = []
+        for i, side in enumerate(sides):
+            pairs = _pairs(pending, cached, side, [])
+            best = pairs.groupBy("city", "area_id").agg(
+                F.min(F.struct("distance_m", "poi_id", "a_lat", "a_lon", "p_lat", "p_lon")).alias("b")
+            )
+            chord = chord_m(F.col("b.a_lat"), F.col("b.a_lon"), F.col("b.p_lat"), F.col("b.p_lon"))
+            last = i == len(sides) - 1
+            done = (best if last else best.where(chord <= F.lit(side))).select(
+                "city", "area_id", F.col("b.poi_id").alias("poi_id"), F.col("b.distance_m").alias("distance_m")
+            )
+            done = done.checkpoint(eager=True)
+            settled.append(done)
+            if last:
+                break
+            pending = pending.join(done.select("city", "area_id"), ["city", "area_id"], "left_anti").checkpoint(
+                eager=True
+            )
+            if pending.isEmpty():
+                break
+    finally:
+        cached.unpersist()
     out = settled[0]
     for d in settled[1:]:
         out = out.unionByName(d)

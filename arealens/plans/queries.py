@@ -278,13 +278,21 @@ def city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row and column counts of the main intermediate tables."""
+    """Row and column counts of the main intermediate tables.
+
+    Each intermediate is materialised once and the later tables are built from
+    it, as the job builds them.
+    """
+    geo = materialize(I.geo(spark, data_dir))
+    prices = materialize(I.prices(spark, data_dir))
+    area = pricing.area_prices(pricing.attach_prices(I.bridge(spark, data_dir), prices), geo)
+    venues = materialize(I.capped(spark, data_dir))
     tables = {
-        "area_geo": I.geo(spark, data_dir),
-        "district_prices": I.prices(spark, data_dir),
-        "area_prices": I.area_price_table(spark, data_dir),
-        "nearby_pois_capped": I.capped(spark, data_dir),
-        "category_shares": I.shares(spark, data_dir),
+        "area_geo": geo,
+        "district_prices": prices,
+        "area_prices": area,
+        "nearby_pois_capped": venues,
+        "category_shares": profiles.category_shares(venues),
     }
     parts = [
         df.agg(F.count(F.lit(1)).alias("n_rows")).select(

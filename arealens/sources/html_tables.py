@@ -39,6 +39,15 @@ def visible_html(html: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(html, _COMMENT, ""), _SCRIPT, "")
 
 
+def table_rows(html: Column, table_index: int) -> Column:
+    """Rows (arrays of cell texts) of one table of a page, by 0-based position; null if absent.
+
+    Only that table's rows and cells are parsed.
+    """
+    table = F.get(F.regexp_extract_all(visible_html(html), F.lit(_TABLE), 1), table_index)
+    return F.transform(F.regexp_extract_all(table, F.lit(_ROW), 1), _cells)
+
+
 def page_tables(html: Column) -> Column:
     """All tables of a page as ``array<array<array<string>>>``: tables, rows, cells."""
     tables = F.regexp_extract_all(visible_html(html), F.lit(_TABLE), 1)
