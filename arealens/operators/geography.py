@@ -39,6 +39,24 @@ def place_rows(pages: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def place_quarantine(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Place records that cannot be located: no code, or no readable ``lat/lon`` cell."""
+    recs = page_records(pages, 2)
+    lat, _ = point_from_text(F.get(F.col("second_row"), 0))
+    bad = recs.where(F.col("first_row").isNull() | (F.coalesce(F.get(F.col("first_row"), 2), F.lit("")) == "") | lat.isNull())
+    return bad.select(
+        "page_id",
+        F.col("record_idx").cast("int"),
+        F.get(F.col("first_row"), 1).alias("place"),
+        F.get(F.col("first_row"), 2).alias("code"),
+        F.get(F.col("second_row"), 0).alias("point_text"),
+        F.when(F.coalesce(F.get(F.col("first_row"), 2), F.lit("")) == "", F.lit("no_code"))
+        .when(F.col("second_row").isNull(), F.lit("no_point_row"))
+        .otherwise(F.lit("bad_point"))
+        .alias("reason"),
+    )
+
+
 def area_geo(latest_pages: DataFrame, rules: DataFrame) -> DataFrame:
     """One located row per (city, area_id); repeats keep the smallest page_id, then record."""
     rows = place_rows(latest_pages, rules)

@@ -52,6 +52,8 @@ def rent_quarantine_job(spark: SparkSession, data_dir: str, out: str | None = No
 def area_geo_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Latest page per url, repaired city names, the area_geo table."""
     root = _root(spark, "area_geo", out)
+    pages = I.latest_pages(spark, data_dir)
+    write_table(geography.place_quarantine(pages, I.table(spark, data_dir, "name_rules")), f"{root}/place_quarantine")
     return write_table(I.geo(spark, data_dir), f"{root}/area_geo")
 
 
@@ -143,7 +145,7 @@ def area_segmentation_run(spark: SparkSession, data_dir: str, out: str | None =
     root = _root(spark, "area_segmentation_run", out)
     sheets = I.table(spark, data_dir, "rent_sheets")
     prices = district_prices_job(spark, data_dir, f"{root}/pricing")
-    geo = write_table(I.geo(spark, data_dir), f"{root}/area_geo")
+    geo = area_geo_job(spark, data_dir, f"{root}/geography")
     priced = pricing.attach_prices(I.bridge(spark, data_dir), prices)
     ap = write_table(pricing.area_prices(priced, geo), f"{root}/area_price")
     poi_quarantine_job(spark, data_dir, f"{root}/pois")

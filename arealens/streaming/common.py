@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,11 +43,12 @@ def read_log(spark: SparkSession, log_dir: str, schema: str, with_batch: bool =
     """All logged micro-batches (optionally with ``batch_id``), or an empty table before the first."""
     full = schema + (", batch_id INT" if with_batch else "")
     cols = spark.createDataFrame([], full).columns
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(log_dir)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    try:
+        return spark.read.schema(full).parquet(log_dir).select(*cols)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
         return spark.createDataFrame([], full).select(*cols)
-    return spark.read.schema(full).parquet(log_dir).select(*cols)
 
 
 def run_available(writer, checkpoint: str) -> None:
