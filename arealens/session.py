@@ -16,8 +16,9 @@ def work_dir(spark: SparkSession) -> str:
     """Shared folder for written tables, stream checkpoints and lineage cuts.
 
     It is the cluster's ``spark.checkpoint.dir`` (or the folder set through
-    ``SparkContext.setCheckpointDir``).  Jobs never fall back to a machine-local
-    temporary folder: on a cluster every executor must see the same path.
+    ``SparkContext.setCheckpointDir``).  Without either, the session's
+    warehouse folder is used, which on a cluster is shared storage as well;
+    jobs never fall back to a machine-local temporary folder.
     """
     conf = spark.sparkContext.getConf()
     path = conf.get("spark.checkpoint.dir", None)
@@ -25,6 +26,8 @@ def work_dir(spark: SparkSession) -> str:
         path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path:
+        path = spark.conf.get("spark.sql.warehouse.dir", None)
     if not path:
         raise RuntimeError(
             "Set spark.checkpoint.dir to a folder every executor can reach; "

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arealens.functions.geo import cube_cell, neighbour_offsets
 from arealens.operators import pois as poi_ops, profiles, spatial
 from arealens.session import read_table
 from arealens.sources import venue_json
@@ -29,6 +30,30 @@ def _profile(points: DataFrame, poi_table: DataFrame) -> DataFrame:
     return profiles.category_shares(spatial.cap_nearest(pairs, LIMIT))
 
 
+def _near_ids(points: DataFrame, base: DataFrame, log: DataFrame) -> DataFrame:
+    """poi_ids with any base or logged row in the 27 cubes around the given points.
+
+    A POI whose current position lies within the radius of one of the points
+    has its current row (base or change) in those cubes, so merging only these
+    ids gives every POI the profile can use.
+    """
+    cells = (
+        points.select(cube_cell(F.col("lat"), F.col("lon"), RADIUS_M).alias("c"))
+        .select("c", F.explode(neighbour_offsets()).alias("o"))
+        .select(
+            (F.col("c.cx") + F.col("o.dx")).alias("cx"),
+            (F.col("c.cy") + F.col("o.dy")).alias("cy"),
+            (F.col("c.cz") + F.col("o.dz")).alias("cz"),
+        )
+        .distinct()
+    )
+    rows = base.select("poi_id", "lat", "lon").unionByName(log.select("poi_id", "lat", "lon"))
+    located = rows.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+        "poi_id", cube_cell(F.col("lat"), F.col("lon"), RADIUS_M).alias("c")
+    ).select("poi_id", "c.cx", "c.cy", "c.cz")
+    return located.join(cells, ["cx", "cy", "cz"], "left_semi").select("poi_id").distinct()
+
+
 def profile_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category shares of every area point, refreshed by the POI change stream."""
     root = stream_root(spark, "profile_refresh_stream", data_dir)
@@ -45,23 +70,28 @@ def profile_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     write_batch(points.select("city", "area_id"), touched_log, -1)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        winners = batch_winners(batch)
-        write_batch(winners, change_log, batch_id)
+        write_batch(batch_winners(batch), change_log, batch_id)
         log = read_log(spark, change_log, CHANGE_LOG_SCHEMA, with_batch=True)
-        before = merged_table(base, log.where(F.col("batch_id") < batch_id).drop("batch_id"))
-        after = merged_table(base, log.where(F.col("batch_id") <= batch_id).drop("batch_id"))
-        changed = spark.read.parquet(f"{change_log}/batch_id={batch_id}").select("poi_id")
-        old_pos = before.join(changed, "poi_id", "left_semi").select("poi_id", "lat", "lon")
-        new_pos = spark.read.parquet(f"{change_log}/batch_id={batch_id}").where(F.col("op") == "upsert").select(
-            "poi_id", "lat", "lon"
+        batch_rows = spark.read.parquet(f"{change_log}/batch_id={batch_id}")
+        changed = batch_rows.select("poi_id")
+
+        # Old positions: merge only the changed POIs' base rows and earlier changes.
+        earlier = log.where(F.col("batch_id") < batch_id).drop("batch_id")
+        before = merged_table(
+            base.join(changed, "poi_id", "left_semi"), earlier.join(changed, "poi_id", "left_semi")
         )
+        old_pos = before.select("poi_id", "lat", "lon")
+        new_pos = batch_rows.where(F.col("op") == "upsert").select("poi_id", "lat", "lon")
         moved = spatial.located_pois(old_pos.unionByName(new_pos), ["poi_id", "lat", "lon"])
-        touched = spatial.nearby_pois(points, moved, RADIUS_M).select(
-            "city", "area_id"
-        ).distinct()
+        touched = spatial.nearby_pois(points, moved, RADIUS_M).select("city", "area_id").distinct()
         write_batch(touched, touched_log, batch_id)
         touched = spark.read.parquet(f"{touched_log}/batch_id={batch_id}")
         affected_points = points.join(touched, ["city", "area_id"], "left_semi")
+
+        # Current state only of POIs with a row in the cubes around affected areas.
+        upto = log.where(F.col("batch_id") <= batch_id).drop("batch_id")
+        near = _near_ids(affected_points, base, upto)
+        after = merged_table(base.join(near, "poi_id", "left_semi"), upto.join(near, "poi_id", "left_semi"))
         write_batch(_profile(affected_points, after), shares_log, batch_id)
 
     changes = stream_table(spark, data_dir, "poi_changes")
