@@ -50,11 +50,15 @@ def attach_prices(bridge: DataFrame, prices: DataFrame) -> DataFrame:
     return joined.select("entry_id", "city", "district", F.col("postal_code").alias("area_id"), "price")
 
 
-def concat_labels(priced: DataFrame, sep: str = "//") -> DataFrame:
-    """Per area the district names sorted by code point, repeats kept, joined by ``sep``."""
-    return priced.groupBy("city", "area_id").agg(
-        F.array_join(F.array_sort(F.collect_list("district")), sep).alias("districts"),
-        F.count(F.lit(1)).alias("n_rows"),
+def concat_labels(priced: DataFrame, sep: str = "//", distinct: bool = False) -> DataFrame:
+    """Per area the district names sorted by code point, joined by ``sep``.
+
+    Repeats are kept (a repeated bridge row shows twice) unless ``distinct``.
+    ``n_rows`` is the number of names joined.
+    """
+    names = F.collect_set("district") if distinct else F.collect_list("district")
+    return priced.groupBy("city", "area_id").agg(F.array_sort(names).alias("names")).select(
+        "city", "area_id", F.array_join("names", sep).alias("districts"), F.size("names").cast("bigint").alias("n_rows")
     )
 
 

@@ -56,6 +56,25 @@ def one_hot(area_venues: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
+def one_hot_vectors(area_venues: DataFrame) -> DataFrame:
+    """One-hot code as MLlib vectors: categories indexed alphabetically, none dropped.
+
+    ``StringIndexer`` learns the sorted vocabulary (its labels are the only
+    thing gathered on the driver) and ``OneHotEncoder`` builds sparse vectors.
+    Rows with a null category are left out.
+    """
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer
+
+    venues = area_venues.where(F.col("category").isNotNull())
+    indexer = StringIndexer(
+        inputCol="category", outputCol="category_index", stringOrderType="alphabetAsc", handleInvalid="error"
+    ).fit(venues)
+    indexed = indexer.transform(venues)
+    encoder = OneHotEncoder(inputCol="category_index", outputCol="one_hot", dropLast=False, handleInvalid="error")
+    out = encoder.fit(indexed).transform(indexed)
+    return out.select(*KEY, "poi_id", "category", F.col("category_index").cast("int"), "one_hot")
+
+
 def category_shares_wide(shares: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Dense area-by-category matrix: one share column per category, 0 where absent.
 

@@ -117,3 +117,25 @@ def test_markers(spark):
     assert feats["1"]["geometry"] is None
     assert feats["2"]["properties"]["color"] is None and feats["2"]["properties"]["radius"] == 5
     assert feats["00731"]["properties"]["fill_opacity"] == 0.7
+
+
+def test_one_hot_vectors_follow_the_sorted_vocabulary(spark):
+    v = _venues(spark)
+    vocab = {r.category: r.category_index for r in profiles.category_vocabulary(v).collect()}
+    rows = profiles.one_hot_vectors(v).collect()
+    assert len(rows) == 5
+    for r in rows:
+        assert r.category_index == vocab[r.category]
+        assert r.one_hot.size == len(vocab)
+        assert list(r.one_hot.indices) == [vocab[r.category]]
+
+
+def test_concat_labels_keeps_or_drops_repeats(spark):
+    from arealens.operators import pricing
+
+    priced = spark.createDataFrame(
+        [(1, "C", "Schw", "1", 1.0), (2, "C", "Max", "1", 2.0), (3, "C", "Schw", "1", 1.0)],
+        "entry_id BIGINT, city STRING, district STRING, area_id STRING, price DOUBLE",
+    )
+    assert [(r.districts, r.n_rows) for r in pricing.concat_labels(priced).collect()] == [("Max//Schw//Schw", 3)]
+    assert [(r.districts, r.n_rows) for r in pricing.concat_labels(priced, distinct=True).collect()] == [("Max//Schw", 2)]
