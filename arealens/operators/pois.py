@@ -38,7 +38,7 @@ def clean_pois(pois: DataFrame) -> DataFrame:
     return with_quality(pois).where(F.col("reason").isNull()).select(*POI_COLUMNS)
 
 
-def _state_rows(pois: DataFrame) -> DataFrame:
+def base_rows(pois: DataFrame) -> DataFrame:
     """The base table as merge candidates that lose to any change."""
     return pois.select(
         "poi_id",
@@ -78,7 +78,7 @@ def merge_candidates(candidates: DataFrame) -> DataFrame:
 
 def poi_upsert(pois: DataFrame, changes: DataFrame) -> DataFrame:
     """Current POI table: the export merged with the change feed."""
-    base = _state_rows(poi_dedup(pois))
+    base = base_rows(poi_dedup(pois))
     return merge_candidates(base.unionByName(change_rows(changes)))
 
 

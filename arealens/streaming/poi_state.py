@@ -28,7 +28,7 @@ def merged_table(base: DataFrame, log: DataFrame) -> DataFrame:
     changes = log.select(
         "change_id", "poi_id", "op", "changed_at", "name", "lat", "lon", "category"
     )
-    return poi_ops.merge_candidates(poi_ops._state_rows(base).unionByName(poi_ops.change_rows(changes)))
+    return poi_ops.merge_candidates(poi_ops.base_rows(base).unionByName(poi_ops.change_rows(changes)))
 
 
 def poi_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
