@@ -13,8 +13,10 @@ VOLUME_LOG_SCHEMA = "day DATE, op STRING, poi_id BIGINT, n BIGINT, n_late BIGINT
 
 def batch_volume(changes: DataFrame, late_after_s: int = 3600) -> DataFrame:
     """Changes of one batch counted per (day, op, poi_id), with late arrivals."""
-    late = (F.col("received_at").cast("long") - F.col("changed_at").cast("long")) > late_after_s
-    return changes.groupBy(F.to_date("changed_at").alias("day"), "op", "poi_id").agg(
+    late = (F.unix_micros("received_at") - F.unix_micros("changed_at")) > F.lit(late_after_s * 1_000_000)
+    # The UTC calendar day, whatever the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_micros("changed_at") / F.lit(86_400_000_000)).cast("int"))
+    return changes.groupBy(day.alias("day"), "op", "poi_id").agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(late, 1)).alias("n_late")
     )
 

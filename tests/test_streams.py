@@ -25,3 +25,23 @@ def test_stream_matches_batch_answer(spark, data_root, name, scale):
     assert_same_rows(fn(spark, data_dir).collect(), expected)
     # A second run restarts from the checkpoint: nothing is applied twice.
     assert_same_rows(fn(spark, data_dir).collect(), expected)
+
+
+def test_change_volume_uses_utc_days_and_exact_lateness(spark):
+    import datetime as dt
+
+    from arealens.streaming.change_volume import batch_volume
+
+    utc = dt.timezone.utc
+    rows = [
+        (1, 7, "upsert", dt.datetime(2026, 1, 1, 23, 30, tzinfo=utc), dt.datetime(2026, 1, 2, 0, 30, 0, 500000, tzinfo=utc)),
+        (2, 7, "upsert", dt.datetime(2026, 1, 2, 0, 10, tzinfo=utc), dt.datetime(2026, 1, 2, 1, 10, tzinfo=utc)),
+    ]
+    df = spark.createDataFrame(rows, "change_id BIGINT, poi_id BIGINT, op STRING, changed_at TIMESTAMP, received_at TIMESTAMP")
+    old_tz = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = sorted((str(r.day), r.n, r.n_late) for r in batch_volume(df).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old_tz)
+    assert got == [("2026-01-01", 1, 1), ("2026-01-02", 1, 0)]
