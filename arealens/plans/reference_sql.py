@@ -43,17 +43,21 @@ split AS (
     CASE WHEN n_fields = 1 THEN raw_line
          WHEN quoted THEN replace(regexp_extract(raw_line, '^"((?:[^"]|"")*)"', 1), '""', '"')
          ELSE split_part(raw_line, ',', 1) END AS district,
-    CASE WHEN n_fields <> 2 THEN NULL
+    CASE WHEN n_fields < 2 THEN NULL
          WHEN quoted THEN regexp_extract(raw_line, '^"(?:[^"]|"")*",(.*)$', 1)
-         ELSE substr(raw_line, strpos(raw_line, ',') + 1) END AS price_field
+         ELSE substr(raw_line, strpos(raw_line, ',') + 1) END AS rest
   FROM fields),
+second AS (
+  SELECT *, CASE WHEN starts_with(rest, '"') THEN regexp_extract(rest, '^("(?:[^"]|"")*")', 1)
+                 ELSE split_part(rest, ',', 1) END AS price_field
+  FROM split),
 rent_lines AS (
   SELECT sheet_id, city, published_at, CAST(line_no AS INTEGER) AS line_no, raw_line, n_fields, district,
     CASE WHEN regexp_matches(pf, '^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$')
          THEN CAST(trim(pf) AS DOUBLE) END AS price
   FROM (SELECT *, CASE WHEN starts_with(price_field, '"') AND ends_with(price_field, '"') AND length(price_field) >= 2
                        THEN replace(substr(price_field, 2, length(price_field) - 2), '""', '"')
-                       ELSE price_field END AS pf FROM split))"""
+                       ELSE price_field END AS pf FROM second))"""
 
 _DISTRICT_PRICES = _RENT_LINES + r""",
 current_sheet AS (
@@ -148,8 +152,7 @@ SELECT city, postal_code, count(*) AS n_rows, count(DISTINCT district) AS n_dist
 FROM bridge GROUP BY city, postal_code"""
 
 READ_RENT_CSV_SQL = "WITH " + _RENT_LINES + r"""
-SELECT sheet_id, city, line_no, district, CASE WHEN n_fields = 2 THEN price END AS price,
-       (n_fields = 2 AND price IS NOT NULL) AS valid
+SELECT sheet_id, city, line_no, district, price, (n_fields = 2 AND price IS NOT NULL) AS valid
 FROM rent_lines"""
 
 RENT_SHEET_QUARANTINE_SQL = "WITH " + _RENT_LINES + r"""

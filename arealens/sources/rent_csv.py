@@ -30,8 +30,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse ``raw_line`` as CSV with the rent line schema.
 
     Adds ``n_fields`` (commas outside double quotes plus one), ``district``,
-    ``price`` (null unless a decimal number) and ``valid`` (two fields and a
-    price).  A line without a comma outside quotes is one field: the whole line.
+    ``price`` (the second field as a decimal number, else null) and ``valid``
+    (exactly two fields and a price).  A line without a comma outside quotes is one field: the whole line.
     """
     unquoted = F.regexp_replace(F.col("raw_line"), r'"(?:[^"]|"")*"', "")
     n_fields = F.size(F.split(unquoted, ",", -1))
@@ -43,7 +43,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "*",
         n_fields.alias("n_fields"),
         district.alias("district"),
-        F.when(n_fields == 2, price).alias("price"),
+        F.when(n_fields >= 2, price).alias("price"),
     ).withColumn("valid", (F.col("n_fields") == 2) & F.col("price").isNotNull())
 
 

@@ -53,6 +53,9 @@ def test_csv_bom_crlf_quotes_and_no_final_newline(spark):
 
 def test_csv_quarantine_reasons(spark):
     body = "District,Monthly rent\nA;1\nB,x\nC,1,2\nD,2"
+    lines = {r.line_no: (r.district, r.price, r.valid) for r in rent_csv.read_rent_csv(
+        spark.createDataFrame([(1, "X", body)], "sheet_id BIGINT, city STRING, body STRING")).collect()}
+    assert lines == {1: ("A;1", None, False), 2: ("B", None, False), 3: ("C", 1.0, False), 4: ("D", 2.0, True)}
     df = spark.createDataFrame([(1, "X", body)], "sheet_id BIGINT, city STRING, body STRING")
     got = [(r.line_no, r.raw_line, r.reason) for r in rent_csv.rent_sheet_quarantine(df).orderBy("line_no").collect()]
     assert got == [(1, "A;1", "fields"), (2, "B,x", "price"), (3, "C,1,2", "fields")]
