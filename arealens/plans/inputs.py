@@ -18,6 +18,7 @@ N_RANKS = 10
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One raw input table of the data folder."""
     return read_table(spark, data_dir, name)
 
 
@@ -32,10 +33,12 @@ def prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def priced_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned bridge rows joined to their district prices."""
     return pricing.attach_prices(bridge(spark, data_dir), prices(spark, data_dir))
 
 
 def latest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest fetch of each directory page url."""
     return cleaning.latest_place_pages(table(spark, data_dir, "place_pages")).drop("n_fetches")
 
 
@@ -45,6 +48,7 @@ def geo(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One priced, located row per postal area."""
     return pricing.area_prices(priced_bridge(spark, data_dir), geo(spark, data_dir))
 
 
@@ -54,6 +58,7 @@ def points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usable_pois(spark: SparkSession, data_dir: str) -> DataFrame:
+    """POIs with a position, one row per poi_id."""
     return spatial.located_pois(table(spark, data_dir, "pois"))
 
 
@@ -72,10 +77,12 @@ def capped(spark: SparkSession, data_dir: str, area_points: DataFrame | None = N
 
 
 def shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category shares of the venue-search areas."""
     return profiles.category_shares(capped(spark, data_dir))
 
 
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted category vocabulary of the venue-search areas."""
     return profiles.category_vocabulary(capped(spark, data_dir))
 
 
@@ -87,6 +94,7 @@ def vectors(spark: SparkSession, data_dir: str, venues: DataFrame | None = None)
 
 
 def ranks(spark: SparkSession, data_dir: str, venues: DataFrame | None = None) -> DataFrame:
+    """Top-ten category columns per area."""
     v = venues if venues is not None else capped(spark, data_dir)
     return profiles.ranking_wide(profiles.top_categories(profiles.category_shares(v), N_RANKS), N_RANKS)
 

@@ -24,6 +24,7 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def _root(spark: SparkSession, job: str, out: str | None) -> str:
+    """Output root of a job: the given folder or the job's folder below the work folder."""
     return out or job_dir(spark, job)
 
 
@@ -45,6 +46,7 @@ def rent_lines_job(spark: SparkSession, data_dir: str, out: str | None = None) -
 
 
 def rent_quarantine_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write every unreadable rent sheet line, with its reason, to the quarantine table."""
     root = _root(spark, "rent_sheet_quarantine", out)
     return write_table(rent_csv.rent_sheet_quarantine(I.table(spark, data_dir, "rent_sheets")), f"{root}/rent_line_quarantine")
 

@@ -18,50 +18,62 @@ KEY = ["city", "area_id"]
 # Bridge and prices -----------------------------------------------------------------------
 
 def replace_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bridge rows with each city's ordered bridge rules applied to the district name."""
     return I.bridge(spark, data_dir)
 
 
 def override_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bridge rows with only the line-range rules applied; ``changed`` marks covered lines."""
     return cleaning.override_ranges(I.table(spark, data_dir, "district_codes"), I.table(spark, data_dir, "name_rules"))
 
 
 def duplicate_bridge_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned bridge rows that occur more than once per (city, district, postal code)."""
     return pricing.duplicate_bridge_rows(I.bridge(spark, data_dir))
 
 
 def bridge_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cleaned districts cover each postal code, with their names."""
     return pricing.bridge_overlap(I.bridge(spark, data_dir))
 
 
 def group_mean_rent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrounded mean rent per city and cleaned district over each city's current sheet."""
     return pricing.group_mean_rent(I.table(spark, data_dir, "rent_sheets"), I.table(spark, data_dir, "name_rules"))
 
 
 def round_half_even(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean district rents with their NumPy-style half-to-even rounding at two decimals."""
     return pricing.round_prices(group_mean_rent(spark, data_dir))
 
 
 def rent_sheet_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounded district prices of each city's current sheet against its previous sheet."""
     return pricing.rent_sheet_changes(I.table(spark, data_dir, "rent_sheets"), I.table(spark, data_dir, "name_rules"))
 
 
 def attach_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned bridge row with the price of its district (inner join)."""
     return I.priced_bridge(spark, data_dir)
 
 
 def concat_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each priced area's district names joined into one sorted label, repeats kept."""
     return pricing.concat_labels(I.priced_bridge(spark, data_dir))
 
 
 def located_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Priced bridge rows with their area's coordinates."""
     return pricing.located_prices(I.priced_bridge(spark, data_dir), I.geo(spark, data_dir))
 
 
 def unpriced_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bridge districts that get no price, with the rows and codes that drop out."""
     return pricing.unpriced_districts(I.bridge(spark, data_dir), I.prices(spark, data_dir))
 
 
 def unused_rent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """District prices that no cleaned bridge district uses."""
     return pricing.unused_rent_rows(I.prices(spark, data_dir), I.bridge(spark, data_dir))
 
 
@@ -73,54 +85,66 @@ def sorted_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 # Directory pages -------------------------------------------------------------------------
 
 def extract_html_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table row of every stored page as cleaned cell texts."""
     return html_tables.extract_html_tables(I.table(spark, data_dir, "place_pages"))
 
 
 def latest_place_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest fetch of each directory page url, with its fetch count."""
     return cleaning.latest_place_pages(I.table(spark, data_dir, "place_pages"))
 
 
 def fold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the third table of each latest page, two rows folded into one."""
     return cleaning.fold_rows(I.latest_pages(spark, data_dir))
 
 
 def split_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Folded place and code texts split into city, latitude, longitude and code texts."""
     return cleaning.split_fields(fold_rows(spark, data_dir))
 
 
 def area_geo_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas whose coordinates differ between fetches or records, with the largest shift."""
     return geography.area_geo_conflicts(I.table(spark, data_dir, "place_pages"), I.table(spark, data_dir, "name_rules"))
 
 
 def city_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located areas of the cities that have rent sheets."""
     return geography.city_areas(I.geo(spark, data_dir), I.table(spark, data_dir, "rent_sheets"))
 
 
 def geocode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One gazetteer point per rent sheet city, in place of a remote geocoder."""
     return geography.geocode(I.table(spark, data_dir, "rent_sheets"), I.table(spark, data_dir, "gazetteer"))
 
 
 # Venue responses -------------------------------------------------------------------------
 
 def flatten_venue_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per venue of the first result group of every usable stored response."""
     return venue_json.flatten_venue_responses(I.table(spark, data_dir, "venue_responses"))
 
 
 def latest_venue_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The response that counts for each area: its latest usable one."""
     return venue_json.latest_venue_responses(I.table(spark, data_dir, "venue_responses"))
 
 
 # Spatial ---------------------------------------------------------------------------------
 
 def nearby_pois(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every POI within 500 m of each area's request point, with the distance."""
     return I.pairs(spark, data_dir).select(*KEY, "poi_id", "distance_m")
 
 
 def nearby_pois_capped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's 100 nearest POIs within 500 m, with name and category."""
     return I.capped(spark, data_dir)
 
 
 def nearest_venue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's nearest POI at any distance."""
     pois = spatial.located_pois(I.table(spark, data_dir, "pois"), ["poi_id", "lat", "lon"])
     return spatial.nearest_poi(I.points(spark, data_dir), pois, I.SEARCH_RADIUS_M)
 
@@ -160,70 +184,86 @@ def approx_venue_count_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 # Profiles --------------------------------------------------------------------------------
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories of the kept venues with counts and their sorted index."""
     return I.vocabulary(spark, data_dir)
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-form one-hot code of each kept venue's category."""
     return profiles.one_hot(I.capped(spark, data_dir), I.vocabulary(spark, data_dir))
 
 
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's share of kept venues per category."""
     return I.shares(spark, data_dir)
 
 
 def category_shares_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category shares as a dense area-by-category matrix."""
     return profiles.category_shares_wide(I.shares(spark, data_dir), I.vocabulary(spark, data_dir))
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's ten largest category shares."""
     return profiles.top_categories(I.shares(spark, data_dir), I.N_RANKS)
 
 
 def top_categories_padded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten categories per area over the whole vocabulary, absent ones padded with share 0."""
     return profiles.top_categories_padded(I.shares(spark, data_dir), I.vocabulary(spark, data_dir), I.N_RANKS)
 
 
 def ranking_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's top ten categories as one column per rank."""
     return I.ranks(spark, data_dir)
 
 
 # Segments --------------------------------------------------------------------------------
 
 def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each profiled area labelled with the nearest of five centroids taken from the data."""
     return segments.assign_segments(I.vectors(spark, data_dir), I.N_CLUSTERS)
 
 
 def attach_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every priced area with its fixed-centroid cluster and top-ten ranks."""
     return I.fixed_segments(spark, data_dir)
 
 
 def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clustered areas with their top-ten categories."""
     return segments.cluster_members(I.fixed_segments(spark, data_dir))
 
 
 def cluster_mean_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rent per cluster over priced bridge rows."""
     return segments.cluster_mean_price(I.priced_bridge(spark, data_dir), I.fixed_segments(spark, data_dir))
 
 
 def cluster_mean_price_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rent per cluster with each area counted once."""
     return segments.cluster_mean_price_by_area(I.fixed_segments(spark, data_dir))
 
 
 def cluster_venue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named venue rows per cluster."""
     venues = materialize(I.capped(spark, data_dir))
     return segments.cluster_venue_counts(venues, I.fixed_segments(spark, data_dir, venues))
 
 
 def cluster_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cluster's five most common venue categories."""
     venues = materialize(I.capped(spark, data_dir))
     return segments.cluster_top_categories(venues, I.fixed_segments(spark, data_dir, venues))
 
 
 def marker_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Popup text of each priced area's map marker."""
     return segments.marker_labels(I.fixed_segments(spark, data_dir))
 
 
 def cluster_colour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Marker colour of each priced area from the five-colour rainbow palette."""
     return segments.cluster_colours(I.fixed_segments(spark, data_dir))
 
 
@@ -234,12 +274,14 @@ def segment_areas_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within-cluster sum of squares for k = 2 to 10, to choose k."""
     return segments.segment_k_sweep(I.vectors(spark, data_dir))
 
 
 # POIs ------------------------------------------------------------------------------------
 
 def poi_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The POI export with one row per poi_id."""
     return poi_ops.poi_dedup(I.table(spark, data_dir, "pois"))
 
 
