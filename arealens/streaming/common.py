@@ -58,6 +58,3 @@ def run_available(writer, checkpoint: str) -> None:
     if query.exception() is not None:
         raise query.exception()
 
-
-def day_of(ts_col: str):
-    return F.to_date(F.col(ts_col))
