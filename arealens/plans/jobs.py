@@ -1,7 +1,7 @@
 """Jobs that write tables: the price, geography, venue, POI and segmentation outputs.
 
-Each job writes below ``job_dir(spark, <job>)`` in the shared work folder with
-overwrite semantics, so a rerun after a stop replaces its outputs instead of
+Each job writes below ``input_dir(spark, <job>, data_dir)`` in the shared work
+folder (one folder per job and input) with overwrite semantics, so a rerun after a stop replaces its outputs instead of
 adding to them, and returns its main table read back from storage (which also
 cuts the lineage for later steps).
 """
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from arealens.operators import cleaning, geography, pois as poi_ops, pricing, profiles, segments
 from arealens.plans import inputs as I
-from arealens.session import job_dir
+from arealens.session import input_dir
 from arealens.sources import rent_csv, venue_json
 
 
@@ -23,14 +23,14 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _root(spark: SparkSession, job: str, out: str | None) -> str:
-    """Output root of a job: the given folder or the job's folder below the work folder."""
-    return out or job_dir(spark, job)
+def _root(spark: SparkSession, job: str, out: str | None, data_dir: str) -> str:
+    """Output root of a job: the given folder, or the job's folder for this input below the work folder."""
+    return out or input_dir(spark, job, data_dir)
 
 
 def district_prices_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Read every current sheet as CSV, quarantine bad lines, write the district price table."""
-    root = _root(spark, "district_prices", out)
+    root = _root(spark, "district_prices", out, data_dir)
     sheets = I.table(spark, data_dir, "rent_sheets")
     write_table(rent_csv.rent_sheet_quarantine(pricing.current_sheets(sheets)), f"{root}/rent_line_quarantine")
     return write_table(I.prices(spark, data_dir), f"{root}/district_price")
@@ -38,7 +38,7 @@ def district_prices_job(spark: SparkSession, data_dir: str, out: str | None = No
 
 def rent_lines_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """All rent sheet lines typed, with the invalid ones also written to a quarantine."""
-    root = _root(spark, "read_rent_csv", out)
+    root = _root(spark, "read_rent_csv", out, data_dir)
     sheets = I.table(spark, data_dir, "rent_sheets")
     lines = write_table(rent_csv.read_rent_csv(sheets), f"{root}/rent_lines")
     write_table(rent_csv.rent_sheet_quarantine(sheets), f"{root}/rent_line_quarantine")
@@ -47,13 +47,13 @@ def rent_lines_job(spark: SparkSession, data_dir: str, out: str | None = None) -
 
 def rent_quarantine_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write every unreadable rent sheet line, with its reason, to the quarantine table."""
-    root = _root(spark, "rent_sheet_quarantine", out)
+    root = _root(spark, "rent_sheet_quarantine", out, data_dir)
     return write_table(rent_csv.rent_sheet_quarantine(I.table(spark, data_dir, "rent_sheets")), f"{root}/rent_line_quarantine")
 
 
 def area_geo_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Latest page per url, repaired city names, the area_geo table."""
-    root = _root(spark, "area_geo", out)
+    root = _root(spark, "area_geo", out, data_dir)
     pages = I.latest_pages(spark, data_dir)
     write_table(geography.place_quarantine(pages, I.table(spark, data_dir, "name_rules")), f"{root}/place_quarantine")
     return write_table(I.geo(spark, data_dir), f"{root}/area_geo")
@@ -61,7 +61,7 @@ def area_geo_job(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 def cast_columns_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Strictly typed place records; rows that do not parse go to a quarantine."""
-    root = _root(spark, "cast_columns", out)
+    root = _root(spark, "cast_columns", out, data_dir)
     records = cleaning.fold_rows(I.latest_pages(spark, data_dir))
     typed = write_table(cleaning.cast_columns(cleaning.split_fields(records)), f"{root}/place_records")
     write_table(typed.where(~F.col("valid")), f"{root}/place_record_quarantine")
@@ -70,7 +70,7 @@ def cast_columns_job(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def area_prices_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Bridge rules, prices and coordinates combined into the area price table."""
-    root = _root(spark, "area_prices", out)
+    root = _root(spark, "area_prices", out, data_dir)
     prices = write_table(I.prices(spark, data_dir), f"{root}/district_price")
     geo = write_table(I.geo(spark, data_dir), f"{root}/area_geo")
     priced = pricing.attach_prices(I.bridge(spark, data_dir), prices)
@@ -79,7 +79,7 @@ def area_prices_job(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def venue_ingest_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Area-venue table from each area's chosen response; unreadable bodies quarantined."""
-    root = _root(spark, "venue_ingest", out)
+    root = _root(spark, "venue_ingest", out, data_dir)
     responses = I.table(spark, data_dir, "venue_responses")
     write_table(venue_json.unreadable_responses(responses), f"{root}/response_quarantine")
     return write_table(venue_json.venue_ingest(responses), f"{root}/area_venue")
@@ -87,7 +87,7 @@ def venue_ingest_job(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def poi_quarantine_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Split the POI export into a clean table and a quarantine with reasons."""
-    root = _root(spark, "poi_quarantine", out)
+    root = _root(spark, "poi_quarantine", out, data_dir)
     checked = write_table(poi_ops.with_quality(I.table(spark, data_dir, "pois")), f"{root}/poi_checked")
     write_table(checked.where(F.col("reason").isNull()).select(*poi_ops.POI_COLUMNS), f"{root}/poi_clean")
     return write_table(
@@ -98,14 +98,14 @@ def poi_quarantine_job(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def poi_upsert_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge the change feed into the POI table and write it (a rerun gives the same table)."""
-    root = _root(spark, "poi_upsert", out)
+    root = _root(spark, "poi_upsert", out, data_dir)
     merged = poi_ops.poi_upsert(I.table(spark, data_dir, "pois"), I.table(spark, data_dir, "poi_changes"))
     return write_table(merged, f"{root}/poi")
 
 
 def fit_segments_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """k-means over the venue-search areas; the centroids are saved with their numbers."""
-    root = _root(spark, "fit_segments", out)
+    root = _root(spark, "fit_segments", out, data_dir)
     vecs = write_table(I.vectors(spark, data_dir), f"{root}/area_vector")
     labels, cents = segments.fit_segments(vecs, I.N_CLUSTERS, seed=0)
     write_table(cents, f"{root}/centroids")
@@ -116,7 +116,7 @@ def segment_areas_job(
     spark: SparkSession, data_dir: str, out: str | None = None, area_price: DataFrame | None = None
 ) -> DataFrame:
     """Profile and segment every priced area; writes area_venue, area_segment and centroids."""
-    root = _root(spark, "segment_areas", out)
+    root = _root(spark, "segment_areas", out, data_dir)
     ap = area_price if area_price is not None else area_prices_job(spark, data_dir, f"{root}/prices")
     pts = ap.select("city", "area_id", "lat", "lon")
     venues = write_table(I.capped(spark, data_dir, pts), f"{root}/area_venue")
@@ -131,7 +131,7 @@ def segment_areas_job(
 
 def segment_report_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Segment the areas, then report rent, venues and areas per cluster of that run."""
-    root = _root(spark, "segment_report", out)
+    root = _root(spark, "segment_report", out, data_dir)
     seg = segment_areas_job(spark, data_dir, f"{root}/segments")
     venues = spark.read.parquet(f"{root}/segments/area_venue")
     priced = pricing.attach_prices(I.bridge(spark, data_dir), spark.read.parquet(f"{root}/segments/prices/district_price"))
@@ -144,7 +144,7 @@ def area_segmentation_run(spark: SparkSession, data_dir: str, out: str | None =
     Unreadable inputs (rent lines, POIs) are written to quarantine tables.  All
     outputs are overwritten, so a restart after a stop leaves no duplicates.
     """
-    root = _root(spark, "area_segmentation_run", out)
+    root = _root(spark, "area_segmentation_run", out, data_dir)
     sheets = I.table(spark, data_dir, "rent_sheets")
     prices = district_prices_job(spark, data_dir, f"{root}/pricing")
     geo = area_geo_job(spark, data_dir, f"{root}/geography")
@@ -162,7 +162,7 @@ def area_segmentation_run(spark: SparkSession, data_dir: str, out: str | None =
 
 def marker_features_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """GeoJSON point features of the priced areas, also written as one collection per city."""
-    root = _root(spark, "marker_features", out)
+    root = _root(spark, "marker_features", out, data_dir)
     features = write_table(segments.marker_features(I.fixed_segments(spark, data_dir)), f"{root}/marker_features")
     segments.feature_collections(features).write.mode("overwrite").partitionBy("city").text(f"{root}/map")
     return features

@@ -46,6 +46,17 @@ def job_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
     return f"{base}/{run}" if run else base
 
 
+def input_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Fixed output root of one job over one input folder.
+
+    Runs over the same input replace their outputs; runs over different
+    inputs never touch each other's tables.
+    """
+    import hashlib
+
+    return job_dir(spark, job, hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12])
+
+
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder below the job root (for one-off lineage cuts)."""
     return job_dir(spark, job, uuid.uuid4().hex)

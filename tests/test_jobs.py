@@ -88,7 +88,9 @@ def test_segment_areas_and_report_agree(spark, sf):
     prices = duck_rows(sf, R.AREA_PRICES_SQL)
     assert seg.count() == len(prices)
     rows = seg.collect()
-    venues = spark.read.parquet(jobs.job_dir(spark, "segment_areas") + "/area_venue")
+    from arealens.session import input_dir
+
+    venues = spark.read.parquet(input_dir(spark, "segment_areas", sf) + "/area_venue")
     named = {(r.city, r.area_id) for r in venues.where("category IS NOT NULL").select("city", "area_id").distinct().collect()}
     for r in rows:
         assert (r.cluster is not None) == ((r.city, r.area_id) in named)
