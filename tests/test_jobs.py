@@ -127,3 +127,11 @@ def test_k_sweep_covers_two_to_ten(spark, sf):
     rows = q.segment_k_sweep(spark, sf).orderBy("k").collect()
     assert [r.k for r in rows] == list(range(2, 11))
     assert all(r.wssse >= 0 for r in rows)
+
+
+def test_rerun_replaces_outputs(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    first = jobs.area_prices_job(spark, data).count()
+    again = jobs.area_prices_job(spark, data)
+    assert again.count() == first
+    assert again.dropDuplicates(["city", "area_id"]).count() == first
