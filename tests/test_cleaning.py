@@ -13,21 +13,21 @@ CODES = "entry_id BIGINT, city STRING, line_no INT, district STRING, postal_code
 
 def test_rules_apply_in_order_once_with_literal_replacement(spark):
     codes = spark.createDataFrame(
-        [(1, "A", 0, "Neuhausen", "1"), (2, "A", 1, "Nymphenburg", "2"), (3, "A", 2, "Cost", "3"), (4, "B", 0, "Neuhausen", "4")],
+        [(1, "A", 0, "Westfeld", "1"), (2, "A", 1, "Ostried", "2"), (3, "A", 2, "Cost", "3"), (4, "B", 0, "Westfeld", "4")],
         CODES,
     )
     rules = spark.createDataFrame(
         [
-            (11, "A", "bridge", 2, "Nymphenburg", "Neuhausen-Nymphenburg", None, None),
-            (10, "A", "bridge", 1, "Neuhausen", "Nymphenburg", None, None),
+            (11, "A", "bridge", 2, "Ostried", "Westfeld-Ostried", None, None),
+            (10, "A", "bridge", 1, "Westfeld", "Ostried", None, None),
             (12, "A", "bridge", 3, "Cost", "$1 \\ off", None, None),
-            (13, "A", "rent", 1, "Neuhausen", "other target", None, None),
+            (13, "A", "rent", 1, "Westfeld", "other target", None, None),
         ],
         RULES,
     )
     got = {r.entry_id: r.district for r in cleaning.replace_all(codes, rules).collect()}
-    # Rule 1 turns Neuhausen into Nymphenburg, which rule 2 then rewrites again.
-    assert got == {1: "Neuhausen-Nymphenburg", 2: "Neuhausen-Nymphenburg", 3: "$1 \\ off", 4: "Neuhausen"}
+    # Rule 1 turns Westfeld into Ostried, which rule 2 then rewrites again.
+    assert got == {1: "Westfeld-Ostried", 2: "Westfeld-Ostried", 3: "$1 \\ off", 4: "Westfeld"}
 
 
 def test_range_rules_cover_both_ends(spark):
@@ -53,14 +53,14 @@ def test_fold_pairs_with_odd_row_count(spark):
 
 def test_split_and_strict_cast(spark):
     recs = spark.createDataFrame(
-        [(1, 0, "Munich 48.1/11.5", "00069 48.1/11.5"), (1, 1, "Bad Tölz 47.7/11.5", "83646 x"), (1, 2, "Solo", ""), (1, 3, "X 1e3/2", "12")],
+        [(1, 0, "Velden 48.1/11.5", "00069 48.1/11.5"), (1, 1, "Bad Ölz 47.7/11.5", "83646 x"), (1, 2, "Solo", ""), (1, 3, "X 1e3/2", "12")],
         "page_id BIGINT, record_idx INT, place STRING, code STRING",
     )
     split = cleaning.split_fields(recs)
     got = [tuple(r) for r in split.orderBy("record_idx").collect()]
     assert got == [
-        (1, 0, "Munich", "48.1", "11.5", "00069"),
-        (1, 1, "Bad", "Tölz", "47.7 11.5", "83646"),
+        (1, 0, "Velden", "48.1", "11.5", "00069"),
+        (1, 1, "Bad", "Ölz", "47.7 11.5", "83646"),
         (1, 2, "Solo", None, None, ""),
         (1, 3, "X", "1e3", "2", "12"),
     ]

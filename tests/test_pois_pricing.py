@@ -70,10 +70,10 @@ def test_area_prices_keep_repeats_and_drop_unpriced(spark):
 
 
 def test_geocode_normalises_and_ranks_population(spark):
-    sheets = spark.createDataFrame([("Munich", "DE"), ("Nowhere", "DE")], "city STRING, country STRING")
+    sheets = spark.createDataFrame([("Velden", "DE"), ("Nowhere", "DE")], "city STRING, country STRING")
     gaz = spark.createDataFrame(
-        [(1, " munich ", "DE", 1.0, 1.0, None), (2, "MUNICH", "DE", 2.0, 2.0, 100), (3, "Munich", "AT", 3.0, 3.0, 999), (4, "Munich", "DE", 4.0, 4.0, 100)],
+        [(1, " velden ", "DE", 1.0, 1.0, None), (2, "VELDEN", "DE", 2.0, 2.0, 100), (3, "Velden", "AT", 3.0, 3.0, 999), (4, "Velden", "DE", 4.0, 4.0, 100)],
         "place_id BIGINT, place STRING, country STRING, lat DOUBLE, lon DOUBLE, population BIGINT",
     )
     got = {r.city: r.place_id for r in geography.geocode(sheets, gaz).collect()}
-    assert got == {"Munich": 2, "Nowhere": None}
+    assert got == {"Velden": 2, "Nowhere": None}

@@ -17,12 +17,12 @@ def test_html_skips_comments_and_scripts_and_repeats_colspan(spark):
         "<!-- <table><tr><td>old</td></tr></table> -->"
         "<TABLE class=x><TR><TH>A</TH><th>B</th></TR>"
         '<tr><td colspan="2"><small>1.5/2.5</small></td></tr></TABLE>'
-        "<table><tr><td>  M&uuml;nchen \n Nord </td><td>&#233;&#xE9;&amp;lt;</td><td><a href='#'>x</a> y</td></tr>"
+        "<table><tr><td>  Gr&uuml;nau \n Nord </td><td>&#233;&#xE9;&amp;lt;</td><td><a href='#'>x</a> y</td></tr>"
     )
     assert _tables(spark, html) == [
         (0, 0, ["A", "B"]),
         (0, 1, ["1.5/2.5", "1.5/2.5"]),
-        (1, 0, ["München Nord", "éé&lt;", "x y"]),
+        (1, 0, ["Grünau Nord", "éé&lt;", "x y"]),
     ]
 
 
