@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import uuid
+import re
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,18 +17,15 @@ def work_dir(spark: SparkSession) -> str:
     """Shared folder for written tables, stream checkpoints and lineage cuts.
 
     It is the cluster's ``spark.checkpoint.dir`` (or the folder set through
-    ``SparkContext.setCheckpointDir``).  Without either, the session's
-    warehouse folder is used, which on a cluster is shared storage as well;
-    jobs never fall back to a machine-local temporary folder.
+    ``SparkContext.setCheckpointDir``). Only a session on one machine may do without:
+    it gets a temporary folder of its own.
     """
-    conf = spark.sparkContext.getConf()
-    path = conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.sql.warehouse.dir", None)
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not path and re.fullmatch(r"local(\[.*\])?", sc.master):
+        path = tempfile.mkdtemp(prefix="arealens-")
+        sc.setCheckpointDir(path)
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "Set spark.checkpoint.dir to a folder every executor can reach; "
@@ -57,11 +55,6 @@ def input_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     return job_dir(spark, job, hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12])
 
 
-def fresh_dir(spark: SparkSession, job: str) -> str:
-    """A new, unused folder below the job root (for one-off lineage cuts)."""
-    return job_dir(spark, job, uuid.uuid4().hex)
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared work folder when nothing is set."""
     sc = spark.sparkContext
