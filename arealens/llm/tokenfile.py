@@ -123,12 +123,13 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def documents_of(table: DataFrame) -> DataFrame:
     """Read a written table of segments: ``doc_id``, ``start`` (ids of all documents before), ``n_tokens``, ``ids``.
 
-    The only global step adds up one total for each part.
+    The only global step adds up one total for each part. These totals, one for each
+    task that wrote segments, are small enough to reach all readers.
     """
     totals = table.groupBy("part").agg(F.sum("n_ids").alias("n"))
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     bases = totals.select("part", F.coalesce(before, F.lit(0)).alias("base"))
-    rows = table.join(bases, "part").select((F.col("base") + F.col("first_id")).alias("base"), "doc_ids", "lengths", "segment")
+    rows = table.join(F.broadcast(bases), "part").select((F.col("base") + F.col("first_id")).alias("base"), "doc_ids", "lengths", "segment")
     return rows.mapInArrow(_read, "doc_id long, start long, n_tokens long, ids binary")
 
 

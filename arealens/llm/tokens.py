@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
+
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use all cores
 
 BREAK, WIDE_GAP = re.compile(r"(?<=\S)(?= )"), re.compile(r"\s ")
 
@@ -32,20 +34,24 @@ def pieces(text: str) -> list[str]:
 class Encoder:
     """Encodes texts piece by piece and remembers the pieces seen first, up to ``limit``.
 
-    Natural text repeats most of its words, so few pieces reach the tokenizer.
+    Natural text repeats most of its words, so few pieces reach the tokenizer. Those made of
+    letters are one word for its split pattern, which is then left out.
     """
 
-    def __init__(self, path: str, limit: int = 300_000):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+    def __init__(self, path: str, limit: int = 600_000):
+        self.tokenizer, self.letters = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.tokenizer.encode_special_tokens = self.letters.encode_special_tokens = True
         self.limit, self.known = limit, {"": b""}
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
         cut = [pieces(text or "") for text in texts]
         new = list(set().union(*cut).difference(self.known))
-        for piece, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(got.ids, "<u4").tobytes()
+        plain = [piece for piece in new if piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha())]
+        for tokenizer, some in ((self.letters, plain), (self.tokenizer, list(set(new).difference(plain)))):
+            for piece, got in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[piece] = array("I", got.ids).tobytes()
         out = [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
         for piece in new[max(0, len(new) - max(0, len(self.known) - self.limit)):]:
             del self.known[piece]
