@@ -8,10 +8,13 @@ from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use all cores
 
+#: How a byte-level vocabulary writes bytes: printable Latin-1 characters as they are, the others from U+0100 on.
+HIDDEN = [byte for byte in range(256) if not (33 <= byte < 127 or 161 <= byte < 256 and byte != 173)]
+BYTES = {byte: 256 + n for n, byte in enumerate(HIDDEN)}
 BREAK, WIDE_GAP = re.compile(r"(?<=\S)(?= )"), re.compile(r"\s ")
 
 
@@ -31,31 +34,35 @@ def pieces(text: str) -> list[str]:
     return text.replace(" ", "\0 ").split("\0")
 
 
-class Encoder:
-    """Encodes texts piece by piece and remembers the pieces seen first, up to ``limit``.
+class Encoder(dict):
+    """Encodes texts piece by piece and remembers the ids of the first ``limit`` pieces.
 
     Natural text repeats most of its words, so few pieces reach the tokenizer. Those made of
-    letters are one word for its split pattern, which is then left out.
+    letters are one word for its split pattern and go straight to its BPE model, and a comma
+    or full stop after letters is a word of its own.
     """
 
     def __init__(self, path: str, limit: int = 600_000):
-        self.tokenizer, self.letters = Tokenizer.from_file(path), Tokenizer.from_file(path)
-        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.tokenizer.encode_special_tokens = self.letters.encode_special_tokens = True
-        self.limit, self.known = limit, {"": b""}
+        super().__init__()
+        self.limit, self.tokenizer = limit, Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+
+    def __missing__(self, piece: str) -> bytes:
+        if piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha()):
+            word = piece.encode("utf-8").decode("latin-1").translate(BYTES)
+            ids = array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
+        elif piece[-1:] in (",", ".") and piece[1:-1].isalpha():
+            ids = self[piece[:-1]] + self[piece[-1]]
+        else:
+            ids = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        if len(self) < self.limit:
+            self[piece] = ids
+        return ids
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
-        cut = [pieces(text or "") for text in texts]
-        new = list(set().union(*cut).difference(self.known))
-        plain = [piece for piece in new if piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha())]
-        for tokenizer, some in ((self.letters, plain), (self.tokenizer, list(set(new).difference(plain)))):
-            for piece, got in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[piece] = array("I", got.ids).tobytes()
-        out = [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
-        for piece in new[max(0, len(new) - max(0, len(self.known) - self.limit)):]:
-            del self.known[piece]
-        return out
+        return [b"".join(map(self.__getitem__, pieces(text or ""))) for text in texts]
 
 
 @lru_cache(maxsize=1)

@@ -34,12 +34,12 @@ def docs(spark):
 
 def test_piecewise_encoding_equals_the_tokenizer(ids):
     rng = random.Random(0)
-    texts = TEXTS + ["".join(rng.choice(" \n\tab'1.,\xa0é") for _ in range(30)) for _ in range(2000)]
+    texts = TEXTS + ["".join(rng.choice(" \n\tabs'1.,\xa0é") for _ in range(30)) for _ in range(4000)]
     for limit in (5, 10_000):
         encoder = tokens.Encoder(tokens.tokenizer_path(), limit)
         for group in tokens.in_slices(texts, 2000):
             assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(group)] == [ids(t) for t in group]
-        assert len(encoder.known) <= max(limit, 5) + 1
+        assert len(encoder) <= limit
 
 
 def test_hilbert_curve_visits_every_cell_and_moves_by_one():
