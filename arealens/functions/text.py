@@ -2,28 +2,31 @@
 
 from __future__ import annotations
 
-from html.entities import name2codepoint
+import json
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One pattern finds every character reference: decimal, hexadecimal or named.
-_ENTITY = r"&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{1,31});"
+_ENTITY = r"&(#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]{1,31});"
+
+# The rest of a tag after its name: attribute values in quotes may hold ">".
+TAG_REST = r"""(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+"""
 
 
 def _named_entities() -> Column:
-    # The HTML 4 named entities from Python's standard library plus &apos;.
-    pairs = dict(name2codepoint)
-    pairs["apos"] = 39
-    args = []
-    for name in sorted(pairs):
-        args += [F.lit(name), F.lit(chr(pairs[name]))]
-    return F.create_map(*args)
+    # The HTML 5 names that end with a semicolon, as one constant map.
+    names = {name[:-1]: text for name, text in html5.items() if name.endswith(";")}
+    return F.from_json(F.lit(json.dumps(names)), "map<string,string>")
 
 
 def _codepoint_to_text(hex_digits: Column) -> Column:
-    """Character for a code point given as hex digits (UTF-32 big endian)."""
-    return F.decode(F.unhex(F.lpad(hex_digits, 8, "0")), "utf-32")
+    """Character for a code point given as hex digits; U+FFFD where there is none."""
+    digits = F.upper(F.regexp_replace(hex_digits, "^0+", ""))
+    padded = F.lpad(digits, 6, "0")
+    known = (F.length(digits).between(1, 6)) & (padded <= "10FFFF") & ~padded.between("00D800", "00DFFF")
+    return F.decode(F.unhex(F.concat(F.lit("00"), F.when(known, padded).otherwise("00FFFD"))), "utf-32")
 
 
 def decode_entities(text: Column) -> Column:
@@ -38,9 +41,9 @@ def decode_entities(text: Column) -> Column:
     def one(ref: Column) -> Column:
         is_hex = ref.startswith("#x") | ref.startswith("#X")
         is_dec = ref.startswith("#") & ~is_hex
-        dec_hex = F.hex(F.substring(ref, 2, 8).cast("bigint"))
+        dec_hex = F.hex(F.coalesce(F.substr(ref, F.lit(2)).try_cast("bigint"), F.lit(0)))
         return (
-            F.when(is_hex, _codepoint_to_text(F.substring(ref, 3, 8)))
+            F.when(is_hex, _codepoint_to_text(F.substr(ref, F.lit(3))))
             .when(is_dec, _codepoint_to_text(dec_hex))
             .otherwise(F.coalesce(F.element_at(names, ref), F.concat(F.lit("&"), ref, F.lit(";"))))
         )
@@ -55,7 +58,7 @@ def decode_entities(text: Column) -> Column:
 
 def strip_tags(html: Column) -> Column:
     """Remove every markup tag, keeping the text between tags."""
-    return F.regexp_replace(html, r"<[^>]*>", "")
+    return F.regexp_replace(html, "<(?=[A-Za-z/!?])" + TAG_REST + ">", "")
 
 
 def squeeze_spaces(text: Column) -> Column:

@@ -83,7 +83,7 @@ def category_shares_wide(shares: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """
     cats = [r["category"] for r in vocabulary.orderBy("category_index").select("category").collect()]
     wide = shares.groupBy(*KEY).pivot("category", cats).agg(F.first("share"))
-    return wide.fillna(0.0, subset=cats)
+    return wide.fillna(0.0)
 
 
 def top_categories(shares: DataFrame, k: int = 10) -> DataFrame:

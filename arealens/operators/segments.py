@@ -91,7 +91,7 @@ def fit_segments(
     k: int = 5,
     seed: int = 0,
     max_iter: int = 20,
-    refine_iter: int = 100,
+    refine_iter: int = 1000,
     tol: float = 1e-12,
 ) -> tuple[DataFrame, DataFrame]:
     """k-means on the share vectors; returns (labels, centroids).
@@ -122,10 +122,17 @@ def fit_segments(
         labeled = assign_to(vectors, _centroid_literal(spark, centers))
         means = _means(labeled)
         new = [means.get(i, c) for i, c in enumerate(centers)]
+        empty = [i for i in range(k) if i not in means]
+        if empty:  # an emptied cluster starts again from the vector farthest from its centre
+            far = labeled.where("distance > 0").orderBy(F.desc("distance"), *KEY).limit(len(empty)).select("vec").collect()
+            for i, row in zip(empty, far):
+                new[i] = list(row["vec"])
         moved = max(abs(a - b) for c0, c1 in zip(centers, new) for a, b in zip(c0, c1))
         centers = new
         if moved <= tol:
             break
+    else:
+        raise RuntimeError(f"k-means did not settle within {refine_iter} rounds")
     labeled = assign_to(vectors, _centroid_literal(spark, centers)).select(*KEY, "cluster")
     mapping_src = labeled.groupBy("cluster").agg(F.min(F.struct(*KEY)).alias("first"))
     order = [r["cluster"] for r in mapping_src.orderBy("first").collect()]
@@ -326,7 +333,7 @@ def farthest_point_start(vectors: DataFrame, group: str, k: int) -> DataFrame:
 
 
 def fit_segments_per_group(
-    vectors: DataFrame, group: str = "city", k: int = 5, max_iter: int = 100, tol: float = 1e-12
+    vectors: DataFrame, group: str = "city", k: int = 5, max_iter: int = 1000, tol: float = 1e-12
 ) -> DataFrame:
     """k-means within every group at once; groups with fewer than k areas get a null cluster.
 
@@ -373,6 +380,8 @@ def fit_segments_per_group(
         centers = new.select(group, "cluster", F.col("new_center").alias("center"))
         if moved is None or moved <= tol:
             break
+    else:
+        raise RuntimeError(f"k-means did not settle within {max_iter} rounds")
 
     labels = assign(centers).select(group, "area_id", "cluster")
     labels = renumber(labels, key=["area_id"], by=[group])

@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arealens.functions.text import clean_cell_text
+from arealens.functions.text import TAG_REST, clean_cell_text
 
-_COMMENT = r"(?s)<!--.*?(?:-->|\z)"
-_SCRIPT = r"(?is)<script\b.*?(?:</script\s*>|\z)"
-_TABLE = r"(?is)<table\b[^>]*>(.*?)(?:</table\s*>|\z)"
-_ROW = r"(?is)<tr\b[^>]*>(.*?)(?=<tr\b|</tr\s*>|\z)"
-_CELL = r"(?is)<t[dh]\b([^>]*)>(.*?)(?=<t[dh]\b|</t[dh]\s*>|</tr\s*>|\z)"
+# Whichever of the two opens first hides the other.
+_HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script\s*>|\z)"
+_TABLE = r"(?is)<table\b" + TAG_REST + r">(.*?)(?:</table\s*>|\z)"
+_ROW = r"(?is)<tr\b" + TAG_REST + r">(.*?)(?=<tr\b|</tr\s*>|\z)"
+_CELL = r"(?is)<t[dh]\b(" + TAG_REST + r")>(.*?)(?=<t[dh]\b|</t[dh]\s*>|</tr\s*>|\z)"
 _COLSPAN = r"(?i)\bcolspan\s*=\s*[\"']?\s*([0-9]+)"
 
 
@@ -28,15 +28,14 @@ def _cells(row_html: Column) -> Column:
 
     def spanned(text: Column, attr: Column) -> Column:
         span = F.coalesce(F.regexp_extract(attr, _COLSPAN, 1).try_cast("int"), F.lit(1))
-        span = F.least(F.greatest(span, F.lit(1)), F.lit(1000))
-        return F.array_repeat(clean_cell_text(text), span)
+        return F.array_repeat(clean_cell_text(text), F.greatest(span, F.lit(1)))
 
     return F.flatten(F.zip_with(texts, attrs, spanned))
 
 
 def visible_html(html: Column) -> Column:
     """Page text with HTML comments and ``<script>`` elements removed."""
-    return F.regexp_replace(F.regexp_replace(html, _COMMENT, ""), _SCRIPT, "")
+    return F.regexp_replace(html, _HIDDEN, "")
 
 
 def table_rows(html: Column, table_index: int) -> Column:

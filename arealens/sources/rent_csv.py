@@ -33,12 +33,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``price`` (the second field as a decimal number, else null) and ``valid``
     (exactly two fields and a price).  A line without a comma outside quotes is one field: the whole line.
     """
-    unquoted = F.regexp_replace(F.col("raw_line"), r'"(?:[^"]|"")*"', "")
+    unquoted = F.regexp_replace(F.col("raw_line"), r'"[^"]*"', "")
     n_fields = F.size(F.split(unquoted, ",", -1))
     parsed = F.from_csv(F.col("raw_line"), RENT_LINE_SCHEMA, _CSV_OPTIONS)
     price_text = parsed["price"]
     price = F.when(price_text.rlike(_PRICE), F.trim(price_text).try_cast("double"))
-    district = F.when(n_fields == 1, F.col("raw_line")).otherwise(parsed["district"])
+    district = F.when(n_fields == 1, F.col("raw_line")).otherwise(F.coalesce(parsed["district"], F.lit("")))
     return lines.select(
         "*",
         n_fields.alias("n_fields"),

@@ -9,18 +9,23 @@ from pyspark.sql import functions as F
 VENUE_BODY_SCHEMA = (
     "response STRUCT<groups: ARRAY<STRUCT<items: ARRAY<STRUCT<venue: STRUCT<"
     "name: STRING, location: STRUCT<lat: DOUBLE, lng: DOUBLE>, "
-    "categories: ARRAY<STRUCT<name: STRING>>>>>>>>, _corrupt_record STRING"
+    "categories: ARRAY<STRUCT<name: STRING>>>>>>>>"
 )
 
 
 def parsed_body(body: Column) -> Column:
     """The body parsed with the explicit response schema."""
-    return F.from_json(body, VENUE_BODY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    return F.from_json(body, VENUE_BODY_SCHEMA)
 
 
-def readable(parsed: Column) -> Column:
-    """True when the body was valid JSON (an object)."""
-    return parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+def readable(body: Column) -> Column:
+    """True when the body is one valid JSON value, whatever its fields hold.
+
+    As the only element of an array it can't be followed by anything else.
+    """
+    value = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    element = lambda i: F.try_variant_get(value, f"$[{i}]", "variant")
+    return element(0).isNotNull() & element(1).isNull()
 
 
 def first_group_items(parsed: Column) -> Column:
@@ -32,7 +37,7 @@ def with_usability(responses: DataFrame) -> DataFrame:
     """Adds ``parsed`` and ``usable`` (status 200 and a readable body)."""
     parsed = responses.withColumn("parsed", parsed_body(F.col("body")))
     return parsed.withColumn(
-        "usable", (F.col("status") == 200) & F.coalesce(readable(F.col("parsed")), F.lit(False))
+        "usable", (F.col("status") == 200) & F.coalesce(readable(F.col("body")), F.lit(False))
     )
 
 

@@ -16,15 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 from arealens.session import job_dir
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Read the Parquet table ``{data_dir}/{name}.parquet`` as a file stream."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(data_dir)
-    )
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    sc = spark.sparkContext
+    at = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(sc._jsc.hadoopConfiguration()).getFileStatus(at).isDirectory()
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_trigger: int = 64 << 30) -> DataFrame:
+    """Read the Parquet table ``{data_dir}/{name}.parquet`` as a file stream.
+
+    The table is a folder of part files, to which more may be added, or one file.
+    A micro-batch takes files up to ``bytes_per_trigger``.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxBytesPerTrigger", bytes_per_trigger)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def stream_root(spark: SparkSession, job: str, source: str) -> str:

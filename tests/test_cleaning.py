@@ -12,22 +12,20 @@ CODES = "entry_id BIGINT, city STRING, line_no INT, district STRING, postal_code
 
 
 def test_rules_apply_in_order_once_with_literal_replacement(spark):
-    codes = spark.createDataFrame(
-        [(1, "A", 0, "Westfeld", "1"), (2, "A", 1, "Ostried", "2"), (3, "A", 2, "Cost", "3"), (4, "B", 0, "Westfeld", "4")],
-        CODES,
-    )
+    codes = spark.createDataFrame([(1, "A", 0, "xyx", "1"), (2, "A", 1, "cost", "3"), (3, "B", 0, "xyx", "4")], CODES)
     rules = spark.createDataFrame(
         [
-            (11, "A", "bridge", 2, "Ostried", "Westfeld-Ostried", None, None),
-            (10, "A", "bridge", 1, "Westfeld", "Ostried", None, None),
-            (12, "A", "bridge", 3, "Cost", "$1 \\ off", None, None),
-            (13, "A", "rent", 1, "Westfeld", "other target", None, None),
+            (12, "A", "bridge", 3, "^zz", "start ", None, None),
+            (10, "A", "bridge", 1, "x", "z", None, None),
+            (11, "A", "bridge", 2, "zy", "z", None, None),
+            (14, "A", "bridge", 4, "cost", "$1 \\ off", None, None),
+            (13, "A", "rent", 1, "x", "other target", None, None),
         ],
         RULES,
     )
     got = {r.entry_id: r.district for r in cleaning.replace_all(codes, rules).collect()}
-    # Rule 1 turns Westfeld into Ostried, which rule 2 then rewrites again.
-    assert got == {1: "Westfeld-Ostried", 2: "Westfeld-Ostried", 3: "$1 \\ off", 4: "Westfeld"}
+    # Each rule sees the text the one before left: xyx, zyz, zz, start.
+    assert got == {1: "start ", 2: "$1 \\ off", 3: "xyx"}
 
 
 def test_range_rules_cover_both_ends(spark):

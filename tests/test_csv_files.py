@@ -18,33 +18,19 @@ def _write(folder: str, name: str, text: str) -> str:
 
 def test_files_feed_the_price_and_bridge_jobs(spark):
     folder = tempfile.mkdtemp(prefix="arealens-csv-")
-    rent = _write(
-        folder,
-        "rent.csv",
-        "\ufeffDistrict,Monthly rent (EUR/Sq meter)\r\nAltstadt,26.57\r\n\"Nord,Nord-West\",22.46\r\nCityy,20.37\r\nNeu,20.34\r\nAlt,19.65",
-    )
-    bridge = _write(
-        folder,
-        "bridge.csv",
-        "\ufeffdistrict,Postal Code\r\nAltstadt,80331\r\nAltstadt,80335\r\nNord,80801\r\nNord-West,80801\r\nAlt-Neu,80335",
-    )
-    sheets = csv_files.rent_sheets_from_files(spark, rent, "City", "XX", "2025-01-01 00:00:00")
-    codes = csv_files.district_codes_from_files(spark, bridge, "City")
+    rent = _write(folder, "rent.csv", '\ufeffQuarter,Rent\r\n"Mill, Lower",8.5\r\nHarbor,11\r\nHarbour,12.25\r\nMoor,7.1')
+    bridge = _write(folder, "bridge.csv", "Quarter,Code\nHarbour,00017\nMoor,00017\nLower Mill,00940\nHill,00500\n")
+    sheets = csv_files.rent_sheets_from_files(spark, rent, "Aldford", "XX", "2025-01-01 00:00:00")
+    codes = csv_files.district_codes_from_files(spark, bridge, "Aldford")
     assert [(r.line_no, r.district, r.postal_code) for r in codes.orderBy("line_no").collect()] == [
-        (0, "Altstadt", "80331"), (1, "Altstadt", "80335"), (2, "Nord", "80801"), (3, "Nord-West", "80801"), (4, "Alt-Neu", "80335")
+        (0, "Harbour", "00017"), (1, "Moor", "00017"), (2, "Lower Mill", "00940"), (3, "Hill", "00500")
     ]
     rules = spark.createDataFrame(
-        [
-            (1, "City", "rent", 1, "Cityy", "City", None, None),
-            (2, "City", "rent", 2, "^Neu$", "Alt", None, None),
-            (3, "City", "rent", 3, "^Alt$", "Alt-Neu", None, None),
-            (4, "City", "bridge", 1, None, "Nord,Nord-West", 2, 3),
-        ],
+        [(1, "Aldford", "rent", 1, "bor$", "bour", None, None), (2, "Aldford", "bridge", 1, None, "Mill, Lower", 2, 2)],
         "rule_id BIGINT, city STRING, target STRING, rule_order INT, pattern STRING, replacement STRING, line_from INT, line_to INT",
     )
-    prices = {r.district: r.price for r in pricing.district_prices(sheets, rules).collect()}
-    # The two merged lines average to 19.994999999999997, which rounds to 19.99.
-    assert prices == {"Altstadt": 26.57, "Nord,Nord-West": 22.46, "City": 20.37, "Alt-Neu": 19.99}
-    priced = pricing.attach_prices(cleaning.replace_all(codes, rules), pricing.district_prices(sheets, rules))
-    labels = {r.area_id: r.districts for r in pricing.concat_labels(priced).collect()}
-    assert labels == {"80331": "Altstadt", "80335": "Alt-Neu//Altstadt", "80801": "Nord,Nord-West//Nord,Nord-West"}
+    table = pricing.district_prices(sheets, rules)
+    # (11 + 12.25) / 2 = 11.625 is exact in binary and rounds to the even digit.
+    assert {r.district: r.price for r in table.collect()} == {"Mill, Lower": 8.5, "Harbour": 11.62, "Moor": 7.1}
+    labels = pricing.concat_labels(pricing.attach_prices(cleaning.replace_all(codes, rules), table))
+    assert {r.area_id: r.districts for r in labels.collect()} == {"00017": "Harbour//Moor", "00940": "Mill, Lower"}

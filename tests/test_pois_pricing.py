@@ -56,14 +56,14 @@ def test_quarantine_reasons(spark):
 
 def test_area_prices_keep_repeats_and_drop_unpriced(spark):
     bridge = spark.createDataFrame(
-        [(1, "M", 0, "Max", "80801"), (2, "M", 1, "Schw", "80801"), (3, "M", 2, "Schw", "80801"), (4, "M", 3, "None", "80802"), (5, "M", 4, "Max", "80803")],
+        [(1, "M", 0, "Dale", "A1"), (2, "M", 1, "Fen", "A1"), (3, "M", 2, "Fen", "A1"), (4, "M", 3, "None", "A2"), (5, "M", 4, "Dale", "A3")],
         "entry_id BIGINT, city STRING, line_no INT, district STRING, postal_code STRING",
     )
-    prices = spark.createDataFrame([("M", "Max", 23.45), ("M", "Schw", 22.46), ("M", "Unused", 1.0)], "city STRING, district STRING, price DOUBLE")
-    geo = spark.createDataFrame([("M", "80801", 48.1, 11.5), ("M", "80802", 48.2, 11.6)], "city STRING, area_id STRING, lat DOUBLE, lon DOUBLE")
+    prices = spark.createDataFrame([("M", "Dale", 9.0), ("M", "Fen", 12.0), ("M", "Unused", 1.0)], "city STRING, district STRING, price DOUBLE")
+    geo = spark.createDataFrame([("M", "A1", 1.5, 2.5), ("M", "A2", 1.6, 2.6)], "city STRING, area_id STRING, lat DOUBLE, lon DOUBLE")
     priced = pricing.attach_prices(bridge, prices)
     area = {r.area_id: (r.districts, round(r.price, 10)) for r in pricing.area_prices(priced, geo).collect()}
-    assert area == {"80801": ("Max//Schw//Schw", 22.79)}
+    assert area == {"A1": ("Dale//Fen//Fen", 11.0)}
     unpriced = {(r.district): (r.n_rows, r.n_codes, r.lost_codes) for r in pricing.unpriced_districts(bridge, prices).collect()}
     assert unpriced == {"None": (1, 1, 1)}
     assert [r.district for r in pricing.unused_rent_rows(prices, bridge).collect()] == ["Unused"]
