@@ -42,7 +42,7 @@ class Encoder(dict):
     or full stop after letters is a word of its own.
     """
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, limit: int = 150_000):
         super().__init__()
         self.limit, self.tokenizer = limit, Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
