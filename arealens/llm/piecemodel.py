@@ -31,7 +31,7 @@ class PieceModel:
     log probabilities by Zipf's law. Characters without a piece are spelt in UTF-8 bytes.
     """
 
-    def __init__(self, path: str, limit: int = 300_000):
+    def __init__(self, path: str, limit: int = 200_000):
         model = ModelProto()
         with open(path, "rb") as file:
             model.ParseFromString(file.read())
@@ -43,7 +43,10 @@ class PieceModel:
         total = math.log(sum(1 / (rank + 1) for rank in range(len(normal))))
         self.pieces = {p.piece: (i, p.score if unigram else -math.log(rank + 1) - total) for rank, (i, p) in enumerate(normal)}
         self.octets = {int(p.piece[3:-1], 16): i for i, p in enumerate(model.pieces) if p.type == kinds.BYTE}
-        self.prefixes = {piece[:n] for piece in self.pieces for n in range(1, len(piece) + 1)}
+        prefixes = {piece[:n] for piece in self.pieces for n in range(1, len(piece))}
+        self.steps = dict.fromkeys(prefixes, (0, -math.inf)) | self.pieces
+        self.spelling = [bytes([int(p.piece[3:-1], 16)]) if p.type == kinds.BYTE else
+                         p.piece.replace(SPACE, " ").encode("utf-8") for p in model.pieces]
         self.longest = max(map(len, self.pieces), default=1)
         self.unknown = min((s for _, s in self.pieces.values()), default=0) - 10
         self.dummy = SPACE if model.normalizer_spec.add_dummy_prefix else ""
@@ -54,49 +57,61 @@ class PieceModel:
         """Ids of a character without a piece of its own."""
         return [self.octets.get(octet, self.processor.unk_id()) for octet in character.encode("utf-8")]
 
-    def stream(self, characters: Iterable[str]) -> Iterator[int]:
-        """Ids of the best segmentation, given out as soon as nothing that follows can change them."""
-        text, base, done = "", 0, 0  # the window, its place in the text, and the last final boundary
-        best: dict[int, tuple[float, int, tuple[int, ...]]] = {0: (0.0, 0, ())}  # boundary: score, boundary before, ids
-        at, source, more = 0, iter(characters), True
-        while more or at < base + len(text):
-            while more and base + len(text) < at + self.longest:
-                following = next(source, None)
-                more, text = following is not None, text + (following or "")
-            if at == base + len(text):
+    def stream(self, parts: Iterable[str]) -> Iterator[int]:
+        """Ids of the best segmentation of a text that arrives in parts.
+
+        Ids are given out as soon as nothing that follows can change them.
+        """
+        text, score, before, chosen = "", [0.0], [0], [0]  # the window, and for each of its boundaries the best way there
+        at, source, more, full = 0, iter(parts), True, 4 * self.longest
+        step_to, longest, unknown = self.steps.get, self.longest, self.unknown
+        while True:
+            while more and len(text) - at < longest:
+                part = next(source, None)
+                more = part is not None
+                if part:
+                    text += part
+                    score += [-math.inf] * len(part)
+                    before += [0] * len(part)
+                    chosen += [0] * len(part)
+            if at == len(text):
                 break
-            score, here = best[at][0], at - base
-            for stop in range(here + 1, min(here + self.longest, len(text)) + 1):
-                part = text[here:stop]
-                if part not in self.prefixes:
+            here = score[at]
+            for stop in range(at + 1, min(at + longest, len(text)) + 1):
+                if (step := step_to(text[at:stop])) is None:
                     break
-                if part in self.pieces:
-                    piece, gain = self.pieces[part]
-                    if base + stop not in best or score + gain > best[base + stop][0]:
-                        best[base + stop] = (score + gain, at, (piece,))
-            if at + 1 not in best or text[here] not in self.pieces and score + self.unknown > best[at + 1][0]:
-                best[at + 1] = (score + self.unknown, at, tuple(self.spelt(text[here])))
+                if (total := here + step[1]) > score[stop]:
+                    score[stop] = total
+                    before[stop] = at
+                    chosen[stop] = step[0]
+            if here + unknown > score[at + 1]:
+                score[at + 1], before[at + 1], chosen[at + 1] = here + unknown, at, -1
             at += 1
-            # Later pieces start at a boundary from here on; each of those leads back to an open boundary.
-            open_ = {b for b in best if b >= at}
-            while len(open_) > 1:
-                last = max(open_)
-                open_.remove(last)
-                open_.add(best[last][1])
-            meeting = open_.pop()
-            if meeting > done:
-                yield from self._ids(best, done, meeting)
-                best = {b: way for b, way in best.items() if b >= meeting}
-                done, text, base = meeting, text[min(meeting, at) - base:], min(meeting, at)
-        yield from self._ids(best, done, at)
+            if at >= full:
+                meeting = self._meeting(score, before, at)
+                yield from self._ids(text, before, chosen, meeting)
+                text, score, chosen = text[meeting:], score[meeting:], chosen[meeting:]
+                before, at = [b - meeting for b in before[meeting:]], at - meeting
+                full = at + 4 * longest
+        yield from self._ids(text, before, chosen, at)
 
     @staticmethod
-    def _ids(best: dict, start: int, stop: int) -> list[int]:
-        parts = []
-        while stop > start:
-            _, stop, ids = best[stop]
-            parts.append(ids)
-        return [i for ids in reversed(parts) for i in ids]
+    def _meeting(score: list[float], before: list[int], at: int) -> int:
+        """The last boundary that the best ways to all boundaries from ``at`` on share."""
+        ways = {b for b in range(at, len(score)) if score[b] > -math.inf}
+        while len(ways) > 1:
+            last = max(ways)
+            ways.remove(last)
+            ways.add(before[last])
+        return ways.pop()
+
+    def _ids(self, text: str, before: list[int], chosen: list[int], stop: int) -> list[int]:
+        """Ids of the best way from the start of the window to ``stop``."""
+        ids = []
+        while stop > 0:
+            ids += [chosen[stop]] if chosen[stop] >= 0 else self.spelt(text[stop - 1])[::-1]
+            stop = before[stop]
+        return ids[::-1]
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers; null counts as empty.
@@ -108,11 +123,11 @@ class PieceModel:
             return b""
         text = self.dummy + text.replace(" ", SPACE)
         if self.inner:
-            return np.fromiter(self.stream(text), "<u4").tobytes()
+            return np.fromiter(self.stream([text]), "<u4").tobytes()
         out = []
         for word in self._words(text):
             if (ids := self.known.get(word)) is None:
-                ids = np.fromiter(self.stream(word), "<u4").tobytes()
+                ids = np.fromiter(self.stream([word]), "<u4").tobytes()
                 if len(self.known) < self.limit and len(word) < 64:
                     self.known[word] = ids
             out.append(ids)
@@ -134,7 +149,8 @@ class PieceModel:
 
     def decode(self, ids: bytes) -> str:
         """The text of encoded ids."""
-        return self.processor.decode(np.frombuffer(ids, "<u4").tolist())
+        octets = b"".join(map(self.spelling.__getitem__, memoryview(ids).cast("I")))
+        return octets.decode("utf-8", "replace")[len(self.dummy) if ids else 0:]
 
 
 @lru_cache(maxsize=1)

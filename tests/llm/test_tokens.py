@@ -132,6 +132,7 @@ def test_streaming_search_finds_a_best_segmentation(model):
         text = "".join(rng.choice("theaion▁s") for _ in range(rng.randint(1, 60)))
         found = list(model.stream(text))
         assert "".join(model.processor.id_to_piece(i) for i in found) == text
+        assert found == list(model.stream([text]))
         assert sum(scores[i] for i in found) == pytest.approx(best_score(model, text))
 
 
@@ -150,7 +151,10 @@ def test_ids_are_given_out_before_the_text_ends(model):
     assert taken < 5000 * model.longest
 
 
-def test_pieces_decode_to_the_text(docs):
+def test_pieces_decode_to_the_text(docs, model):
+    for text in TEXTS:
+        ids = model.encode(text)
+        assert model.decode(ids) == model.processor.decode(np.frombuffer(ids, "<u4").tolist()) == (text or "")
     rows = piecemodel.encoded(docs).collect()
     assert len(rows) == docs.count() and all(r["exact"] for r in rows)
     assert {r["doc_id"]: len(r["ids"]) for r in rows}[0] == 0
