@@ -31,7 +31,7 @@ class PieceModel:
     log probabilities by Zipf's law. Characters without a piece are spelt in UTF-8 bytes.
     """
 
-    def __init__(self, path: str, limit: int = 200_000):
+    def __init__(self, path: str, limit: int = 500_000):
         model = ModelProto()
         with open(path, "rb") as file:
             model.ParseFromString(file.read())
@@ -47,6 +47,7 @@ class PieceModel:
         self.steps = dict.fromkeys(prefixes, (0, -math.inf)) | self.pieces
         self.spelling = [bytes([int(p.piece[3:-1], 16)]) if p.type == kinds.BYTE else
                          p.piece.replace(SPACE, " ").encode("utf-8") for p in model.pieces]
+        self.joined = {piece[at:at + 2] for piece in self.pieces for at in range(len(piece) - 1)}
         self.longest = max(map(len, self.pieces), default=1)
         self.unknown = min((s for _, s in self.pieces.values()), default=0) - 10
         self.dummy = SPACE if model.normalizer_spec.add_dummy_prefix else ""
@@ -124,14 +125,18 @@ class PieceModel:
         text = self.dummy + text.replace(" ", SPACE)
         if self.inner:
             return np.fromiter(self.stream([text]), "<u4").tobytes()
-        out = []
-        for word in self._words(text):
-            if (ids := self.known.get(word)) is None:
-                ids = np.fromiter(self.stream([word]), "<u4").tobytes()
-                if len(self.known) < self.limit and len(word) < 64:
-                    self.known[word] = ids
-            out.append(ids)
-        return b"".join(out)
+        return b"".join([self.known.get(word) or self._searched(word) for word in self._words(text)])
+
+    def _searched(self, word: str) -> bytes:
+        """Ids of a word; a last character that no piece joins to the one before, such as a comma, is cut off first."""
+        if 1 < len(word) < 64 and word[-2:] not in self.joined:
+            head, last = word[:-1], word[-1]
+            ids = (self.known.get(head) or self._searched(head)) + (self.known.get(last) or self._searched(last))
+        else:
+            ids = np.fromiter(self.stream([word]), "<u4").tobytes()
+        if len(self.known) < self.limit and len(word) < 64:
+            self.known[word] = ids
+        return ids
 
     @staticmethod
     def _words(text: str) -> list[str]:

@@ -133,6 +133,9 @@ def test_streaming_search_finds_a_best_segmentation(model):
         found = list(model.stream(text))
         assert "".join(model.processor.id_to_piece(i) for i in found) == text
         assert found == list(model.stream([text]))
+        words = text.replace("▁", ", ") + "."
+        ids = np.frombuffer(model.encode(words), "<u4").tolist()
+        assert sum(scores[i] for i in ids) == pytest.approx(best_score(model, model.dummy + words.replace(" ", "▁")))
         assert sum(scores[i] for i in found) == pytest.approx(best_score(model, text))
 
 
