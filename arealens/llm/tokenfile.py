@@ -28,6 +28,8 @@ from arealens.llm.tokens import encoder, in_slices, tokenizer_path
 from arealens.session import read_table
 
 BLOCK, PERCENTILE = 8192, 98
+#: Token pieces that a worker remembers while it writes segments.
+PIECES = 600_000
 SEGMENTS = "part long, first_id long, n_ids long, doc_ids array<bigint>, lengths array<bigint>, segment binary"
 
 
@@ -86,7 +88,7 @@ def _encode(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterat
     for batch in batches:
         ids, at = batch.column("doc_id").to_pylist(), 0
         for texts in in_slices(batch.column("text").to_pylist()):
-            tokens = [got + end for got in encoder(path).encode(texts)]
+            tokens = [got + end for got in encoder(path, PIECES).encode(texts)]
             lengths = [len(got) // 4 for got in tokens]
             segment = pack(np.frombuffer(b"".join(tokens), "<u4"))
             row = [[part], [before], [sum(lengths)], pa.array([ids[at:at + len(texts)]], longs), pa.array([lengths], longs), [segment]]

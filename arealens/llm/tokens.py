@@ -42,7 +42,7 @@ class Encoder(dict):
     or full stop after letters is a word of its own.
     """
 
-    def __init__(self, path: str, limit: int = 150_000):
+    def __init__(self, path: str, limit: int):
         super().__init__()
         self.limit, self.tokenizer = limit, Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -66,9 +66,9 @@ class Encoder(dict):
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
-    """One encoder for each Python worker."""
-    return Encoder(path)
+def encoder(path: str, limit: int = 150_000) -> Encoder:
+    """One encoder for each Python worker; 100,000 pieces take about 20 MB."""
+    return Encoder(path, limit)
 
 
 def in_slices(texts: Iterable[str | None], characters: int = 1 << 20) -> Iterator[list[str | None]]:
