@@ -42,6 +42,18 @@ def apply_rules(text: Column, rules: Column, line_no: Column | None = None) -> C
     return F.when(rules.isNull(), text).otherwise(F.aggregate(rules, text, step))
 
 
+def acting_rules(text: Column, rules: Column, line_no: Column) -> Column:
+    """struct(text, rule_ids): the text after the ordered rules, and the rules that changed it on the way."""
+
+    def step(acc: Column, r: Column) -> Column:
+        after = apply_rules(acc["text"], F.array(r), line_no)
+        acted = F.when(after == acc["text"], acc["rule_ids"]).otherwise(F.array_append(acc["rule_ids"], r["rule_id"]))
+        return F.struct(after.alias("text"), acted.alias("rule_ids"))
+
+    start = F.struct(text.alias("text"), F.array().cast("array<bigint>").alias("rule_ids"))
+    return F.when(rules.isNull(), start).otherwise(F.aggregate(rules, start, step))
+
+
 def apply_city_rules(
     df: DataFrame, rules: DataFrame, target: str, text_col: str, line_col: str | None = None
 ) -> DataFrame:

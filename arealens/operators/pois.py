@@ -33,11 +33,6 @@ def poi_quarantine(pois: DataFrame) -> DataFrame:
     return with_quality(pois).where(F.col("reason").isNotNull()).select("poi_id", "name", "lat", "lon", "reason")
 
 
-def clean_pois(pois: DataFrame) -> DataFrame:
-    """POIs that pass every check."""
-    return with_quality(pois).where(F.col("reason").isNull()).select(*POI_COLUMNS)
-
-
 def base_rows(pois: DataFrame) -> DataFrame:
     """The base table as merge candidates that lose to any change."""
     return pois.select(
@@ -78,7 +73,7 @@ def merge_candidates(candidates: DataFrame) -> DataFrame:
 
 def poi_upsert(pois: DataFrame, changes: DataFrame) -> DataFrame:
     """Current POI table: the export merged with the change feed."""
-    base = base_rows(poi_dedup(pois))
+    base = base_rows(pois)  # merging leaves one row per POI, so copies need no step of their own
     return merge_candidates(base.unionByName(change_rows(changes)))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealens.functions.numbers import round_half_even
-from arealens.operators.cleaning import apply_city_rules, latest_per_key
+from arealens.operators.cleaning import acting_rules, apply_city_rules, latest_per_key, rules_by_city
 from arealens.sources.rent_csv import read_rent_csv
 
 
@@ -156,3 +156,36 @@ def rent_sheet_changes(sheets: DataFrame, rules: DataFrame) -> DataFrame:
         "new_price",
         (F.col("new_price") - F.col("old_price")).alias("change"),
     )
+
+
+def district_price_coverage(district_codes: DataFrame, rules: DataFrame, prices: DataFrame) -> DataFrame:
+    """How many postal codes of each city get a price, and through which bridge rules.
+
+    One row per city and bridge rule, and one with a null rule for codes priced by a row that
+    no rule changed. The city's totals repeat in each of its rows.
+    """
+    lines = district_codes.join(rules_by_city(rules, "bridge"), "city", "left").select(
+        "city", "postal_code", acting_rules(F.col("district"), F.col("rules"), F.col("line_no")).alias("clean")
+    )
+    known = prices.select("city", "district").distinct().withColumn("priced", F.lit(True))
+    lines = lines.select("city", "postal_code", F.col("clean.text").alias("district"), "clean.rule_ids").join(
+        known, ["city", "district"], "left"
+    )
+    # One row per (city, code, rule set) is enough for everything below.
+    lines = lines.select("city", "postal_code", "rule_ids", F.coalesce("priced", F.lit(False)).alias("priced")).distinct()
+    cities = lines.groupBy("city").agg(
+        F.count_distinct("postal_code").alias("n_listed"),
+        F.count_distinct(F.when(F.col("priced"), F.col("postal_code"))).alias("n_priced"),
+    )
+    used = lines.where("priced").select("city", "postal_code", F.explode_outer("rule_ids").alias("rule_id"))
+    counts = used.groupBy("city", F.col("rule_id").alias("used_rule")).agg(F.count_distinct("postal_code").alias("n"))
+    listed = rules.where(F.col("target") == "bridge").select("city", "rule_id").distinct()
+    rows = cities.select("city", F.lit(None).cast("bigint").alias("rule_id")).unionByName(
+        listed.join(cities.select("city"), "city", "left_semi")
+    )
+    out = rows.join(counts.withColumnRenamed("city", "used_city"),
+                    (F.col("city") == F.col("used_city")) & F.col("rule_id").eqNullSafe(F.col("used_rule")), "left")
+    return out.join(cities, "city").select(
+        "city", "rule_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_codes"), "n_listed", "n_priced",
+        (F.col("n_priced") / F.col("n_listed")).alias("priced_share"),
+    )

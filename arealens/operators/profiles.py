@@ -45,6 +45,12 @@ def category_vocabulary(area_venues: DataFrame) -> DataFrame:
     return vocab.select("category", "n_pairs", "n_areas", idx.cast("int").alias("category_index"))
 
 
+def share_vocabulary(shares: DataFrame) -> DataFrame:
+    """Categories of a share table with their 0-based sorted index."""
+    idx = F.row_number().over(Window.orderBy("category")) - 1
+    return shares.select("category").distinct().select("category", idx.cast("int").alias("category_index"))
+
+
 def one_hot(area_venues: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Long-form one-hot code: each categorized venue's index and the vocabulary size."""
     size = vocabulary.agg(F.count(F.lit(1)).cast("int")).scalar()
@@ -130,3 +136,28 @@ def ranking_wide(top: DataFrame, k: int = 10) -> DataFrame:
     cols = rank_columns(k)
     aggs = [F.max(F.when(F.col("rank") == i + 1, F.col("category"))).alias(c) for i, c in enumerate(cols)]
     return top.groupBy(*KEY).agg(*aggs)
+
+
+def share_distance(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Squared Euclidean distance between two share tables per area that is in both, rounded to twelve decimals."""
+    both = left.select(*KEY, "category", F.col("share").alias("a")).join(
+        right.select(*KEY, "category", F.col("share").alias("b")), [*KEY, "category"], "full_outer"
+    )
+    gap = F.coalesce("a", F.lit(0.0)) - F.coalesce("b", F.lit(0.0))
+    sums = both.groupBy(*KEY).agg(F.sum(gap * gap).alias("d"), F.count("a").alias("n_a"), F.count("b").alias("n_b"))
+    return sums.where("n_a > 0 AND n_b > 0").select(*KEY, F.round("d", 12).alias("profile_distance"))
+
+
+def venue_source_check(areas: DataFrame, found: DataFrame, pairs: DataFrame, shares: DataFrame) -> DataFrame:
+    """Per area: venues the search returned (``found``), how many of them the POI table (``pairs``) has
+    nearby under the same name, POIs nearby, and how far apart the category shares of both are.
+    """
+    names = pairs.select(*KEY, "venue").distinct().withColumn("known", F.lit(1))
+    service = found.select(*KEY, "venue").join(names, [*KEY, "venue"], "left").groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("n_service"), F.count("known").alias("n_found")
+    )
+    near = pairs.groupBy(*KEY).agg(F.count_distinct("poi_id").alias("n_pois"))
+    out = areas.select(*KEY).distinct().join(service, KEY, "left").join(near, KEY, "left")
+    out = out.join(share_distance(shares, category_shares(found)), KEY, "left")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_service", "n_found", "n_pois")]
+    return out.select(*KEY, *counts, "profile_distance")

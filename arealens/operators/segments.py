@@ -388,3 +388,51 @@ def fit_segments_per_group(
     return vectors.select(group, "area_id").join(labels, [group, "area_id"], "left").select(
         group, "area_id", F.col("cluster").cast("int")
     )
+
+
+def rent_outliers(segments: DataFrame, limit: float = 2.0) -> DataFrame:
+    """Each clustered area's rent against the areas of its city and cluster; ``outlier`` beyond ``limit`` deviations."""
+    group = ["city", "cluster"]
+    rows = segments.where(F.col("cluster").isNotNull()).select(*KEY, "cluster", "price")
+    sd = F.stddev_pop("price")
+    stats = rows.groupBy(*group).agg(
+        F.avg("price").alias("cluster_mean"), F.when(sd < 1e-9, 0.0).otherwise(sd).alias("cluster_sd"),
+        F.count(F.lit(1)).alias("n_areas"),
+    )
+    score = F.when(F.col("cluster_sd") > 0, F.round((F.col("price") - F.col("cluster_mean")) / F.col("cluster_sd"), 6))
+    return rows.join(stats, group).withColumn("z_score", score).select(
+        *KEY, "cluster", "price", "cluster_mean", "cluster_sd", "n_areas", "z_score",
+        F.coalesce(F.abs("z_score") > limit, F.lit(False)).alias("outlier"),
+    )
+
+
+def cluster_means(shares: DataFrame, labels: DataFrame, categories: Column) -> DataFrame:
+    """Per cluster the number of areas and their mean share vector over the given array of categories."""
+    sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
+    sums = shares.join(labels, KEY).groupBy("cluster", "category").agg(F.sum("share").alias("s"))
+    entries = F.map_from_entries(F.collect_list(F.struct("category", "s")))
+    means = sums.groupBy("cluster").agg(entries.alias("m")).join(sizes, "cluster").withColumn("categories", categories)
+    mean = F.transform("categories", lambda c: F.coalesce(F.element_at("m", c) / F.col("n"), F.lit(0.0)))
+    return means.select("cluster", "n", mean.alias("mean"))
+
+
+def cluster_drift(old_shares: DataFrame, old_labels: DataFrame, new_shares: DataFrame, new_labels: DataFrame) -> DataFrame:
+    """Match every earlier cluster with the later one whose mean profile is nearest.
+
+    Gives the distance of the two means (``drift``), the areas of each and those in both. A later
+    cluster that no earlier one matches has a row of its own.
+    """
+    union = old_shares.select("category").union(new_shares.select("category"))
+    categories = union.agg(F.array_sort(F.collect_set("category"))).scalar()
+    old = cluster_means(old_shares, old_labels, categories)
+    new = cluster_means(new_shares, new_labels, categories)
+    centres = new.agg(F.collect_list(F.struct("cluster", F.col("mean").alias("center")))).scalar()
+    best = old.withColumn("centres", centres).withColumn("best", nearest(F.col("mean"), F.col("centres")))
+    matched = best.select("cluster", F.col("best.cluster").alias("new_cluster"), F.sqrt("best.distance").alias("drift"),
+                          F.col("n").alias("n_old"), F.col("mean").alias("old_mean"))
+    both = old_labels.join(new_labels.withColumnRenamed("cluster", "new_cluster"), KEY).groupBy(
+        "cluster", "new_cluster").agg(F.count(F.lit(1)).alias("n_both"))
+    later = new.select(F.col("cluster").alias("new_cluster"), F.col("n").alias("n_new"), F.col("mean").alias("new_mean"))
+    out = matched.join(later, "new_cluster", "full_outer").join(both, ["cluster", "new_cluster"], "left")
+    none = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return out.select("cluster", "new_cluster", "drift", none("n_old"), none("n_new"), none("n_both"), "old_mean", "new_mean")

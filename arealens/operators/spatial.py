@@ -19,14 +19,13 @@ from arealens.functions.geo import EARTH_RADIUS_M, chord_m, cube_cell, haversine
 
 
 def located_pois(pois: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """POIs with a position, one row per poi_id.
+    """POIs with a position.
 
-    Repeated export rows of a poi_id are exact copies, so a plain ``distinct``
-    over the needed columns removes them with a hash aggregate that combines
-    map-side.
+    Repeated export rows stay: they are exact copies, and the searches below drop them
+    from the few pairs found, so the whole POI table is never shuffled for them.
     """
     cols = columns or ["poi_id", "name", "lat", "lon", "category"]
-    return pois.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(*cols).distinct()
+    return pois.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(*cols)
 
 
 def _pairs(areas: DataFrame, pois: DataFrame, side_m: float, carry: list[str]) -> DataFrame:
@@ -53,8 +52,8 @@ def _pairs(areas: DataFrame, pois: DataFrame, side_m: float, carry: list[str]) -
     )
 
 
-def nearby_pois(areas: DataFrame, pois: DataFrame, radius_m: float = 500.0, carry: list[str] | None = None) -> DataFrame:
-    """Every (area, POI) pair within ``radius_m`` metres, with the distance.
+def within_radius(areas: DataFrame, pois: DataFrame, radius_m: float = 500.0, carry: list[str] | None = None) -> DataFrame:
+    """(area, POI row) pairs within ``radius_m`` metres, with the distance; a repeated POI row repeats its pair.
 
     ``areas`` has city, area_id, lat, lon; ``pois`` has poi_id, lat, lon and any
     ``carry`` columns, which are passed through (e.g. name and category).
@@ -66,23 +65,20 @@ def nearby_pois(areas: DataFrame, pois: DataFrame, radius_m: float = 500.0, carr
     )
 
 
+def nearby_pois(areas: DataFrame, pois: DataFrame, radius_m: float = 500.0, carry: list[str] | None = None) -> DataFrame:
+    """Every (area, POI) pair within ``radius_m`` metres once, with the distance."""
+    return within_radius(areas, pois, radius_m, carry).distinct()
+
+
 def cap_nearest(pairs: DataFrame, limit: int = 100) -> DataFrame:
-    """Keep each area's ``limit`` nearest pairs (ties to the smaller poi_id), with ``rank``.
+    """Keep each area's ``limit`` nearest POIs (ties to the smaller poi_id), with ``rank``.
 
-    The row-number filter plans as a window group limit, which also trims each
-    map task's rows to the top ``limit`` per area before the shuffle.
+    Copies of a pair share their rank and are dropped after the cut. The rank filter
+    plans as a window group limit, which also trims each map task's rows to the top
+    ``limit`` per area before the shuffle.
     """
     w = Window.partitionBy("city", "area_id").orderBy("distance_m", "poi_id")
-    return pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit)
-
-
-def nearby_pois_capped(areas: DataFrame, pois: DataFrame, radius_m: float = 500.0, limit: int = 100) -> DataFrame:
-    """The ``limit`` nearest POIs within ``radius_m`` of each area, with name and category."""
-    named = pois.select("poi_id", "lat", "lon", F.col("name").alias("venue"), "category")
-    pairs = nearby_pois(areas, named, radius_m, carry=["venue", "category"])
-    return cap_nearest(pairs, limit).select(
-        "city", "area_id", "poi_id", "distance_m", F.col("rank").cast("int"), "venue", "category"
-    )
+    return pairs.withColumn("rank", F.dense_rank().over(w)).where(F.col("rank") <= limit).distinct()
 
 
 def nearest_poi(areas: DataFrame, pois: DataFrame, first_side_m: float = 500.0, growth: float = 8.0) -> DataFrame:

@@ -57,21 +57,19 @@ def points(spark: SparkSession, data_dir: str) -> DataFrame:
     return venue_json.area_points(table(spark, data_dir, "venue_responses"))
 
 
-def usable_pois(spark: SparkSession, data_dir: str) -> DataFrame:
-    """POIs with a position, one row per poi_id."""
-    return spatial.located_pois(table(spark, data_dir, "pois"))
+def pairs(spark: SparkSession, data_dir: str, area_points: DataFrame | None = None, pois: DataFrame | None = None) -> DataFrame:
+    """(area, POI row) pairs within the search radius, with POI name and category.
 
-
-def pairs(spark: SparkSession, data_dir: str, area_points: DataFrame | None = None) -> DataFrame:
-    """Uncapped (area, POI) pairs within the search radius, with POI name and category."""
+    A POI that the export repeats is repeated here too.
+    """
     pts = area_points if area_points is not None else points(spark, data_dir)
-    named = usable_pois(spark, data_dir).withColumnRenamed("name", "venue")
-    return spatial.nearby_pois(pts, named, SEARCH_RADIUS_M, carry=["venue", "category"])
+    named = spatial.located_pois(pois if pois is not None else table(spark, data_dir, "pois"))
+    return spatial.within_radius(pts, named.withColumnRenamed("name", "venue"), SEARCH_RADIUS_M, carry=["venue", "category"])
 
 
-def capped(spark: SparkSession, data_dir: str, area_points: DataFrame | None = None) -> DataFrame:
+def capped(spark: SparkSession, data_dir: str, area_points: DataFrame | None = None, pois: DataFrame | None = None) -> DataFrame:
     """The nearest ``SEARCH_LIMIT`` venues of each area within the radius."""
-    return spatial.cap_nearest(pairs(spark, data_dir, area_points), SEARCH_LIMIT).select(
+    return spatial.cap_nearest(pairs(spark, data_dir, area_points, pois), SEARCH_LIMIT).select(
         "city", "area_id", "poi_id", "distance_m", F.col("rank").cast("int"), "venue", "category"
     )
 

@@ -112,6 +112,23 @@ def fit_segments_job(spark: SparkSession, data_dir: str, out: str | None = None)
     return write_table(labels, f"{root}/labels")
 
 
+def cluster_profile_drift_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Cluster the areas with the POI export and again with the changed POI table, then compare the clusters.
+
+    Both runs' labels and numbered centroids are written.
+    """
+    root = _root(spark, "cluster_profile_drift", out, data_dir)
+    tables = {"old": I.table(spark, data_dir, "pois"), "new": poi_upsert_job(spark, data_dir, f"{root}/new")}
+    runs = []
+    for name, pois in tables.items():
+        shares = write_table(profiles.category_shares(I.capped(spark, data_dir, pois=pois)), f"{root}/{name}/area_share")
+        vocabulary = profiles.share_vocabulary(shares)
+        labels, cents = segments.fit_segments(segments.area_vectors(shares, vocabulary), I.N_CLUSTERS, seed=0)
+        write_table(cents, f"{root}/{name}/centroids")
+        runs += [shares, write_table(labels, f"{root}/{name}/labels")]
+    return write_table(segments.cluster_drift(*runs), f"{root}/drift")
+
+
 def segment_areas_job(
     spark: SparkSession, data_dir: str, out: str | None = None, area_price: DataFrame | None = None
 ) -> DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arealens.operators import cleaning, geography, pois as poi_ops, pricing, profiles, segments, spatial
+from arealens.operators import cleaning, estimates, geography, history, pois as poi_ops, pricing, profiles, segments, spatial
 from arealens.plans import inputs as I
 from arealens.session import materialize
 from arealens.sources import html_tables, venue_json
@@ -77,6 +77,13 @@ def unused_rent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.unused_rent_rows(I.prices(spark, data_dir), I.bridge(spark, data_dir))
 
 
+def district_price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each city's postal codes that get a price, and the bridge rules that bring it."""
+    return pricing.district_price_coverage(
+        I.table(spark, data_dir, "district_codes"), I.table(spark, data_dir, "name_rules"), I.prices(spark, data_dir)
+    )
+
+
 def sorted_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` area price rows in (city, area_id) order."""
     return I.area_price_table(spark, data_dir).orderBy(*KEY).limit(n)
@@ -135,7 +142,8 @@ def latest_venue_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearby_pois(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every POI within 500 m of each area's request point, with the distance."""
-    return I.pairs(spark, data_dir).select(*KEY, "poi_id", "distance_m")
+    pois = spatial.located_pois(I.table(spark, data_dir, "pois"), ["poi_id", "lat", "lon"])
+    return spatial.nearby_pois(I.points(spark, data_dir), pois, I.SEARCH_RADIUS_M)
 
 
 def nearby_pois_capped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,12 +159,13 @@ def nearest_venue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_venue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Venues within the radius per area point, before and after the cap."""
-    within = I.pairs(spark, data_dir).groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_within"))
-    kept = I.capped(spark, data_dir).groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("n_kept"), F.count_distinct("category").alias("n_categories")
-    )
-    pts = I.points(spark, data_dir).select(*KEY)
-    out = pts.join(within, KEY, "left").join(kept, KEY, "left")
+    nearest = F.dense_rank().over(Window.partitionBy(*KEY).orderBy("distance_m", "poi_id"))
+    ranked = I.pairs(spark, data_dir).select(*KEY, "category", nearest.alias("rank"))
+    counts = ranked.groupBy(*KEY).agg(
+        F.max("rank").alias("n_within"),
+        F.count_distinct(F.when(F.col("rank") <= I.SEARCH_LIMIT, F.col("category"))).alias("n_categories"),
+    ).withColumn("n_kept", F.least("n_within", F.lit(I.SEARCH_LIMIT)))
+    out = I.points(spark, data_dir).select(*KEY).join(counts, KEY, "left")
     return out.select(
         *KEY,
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_within", "n_kept", "n_categories")],
@@ -165,7 +174,7 @@ def area_venue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct categories (HyperLogLog++, 1% standard error) near each city's areas."""
-    return I.pairs(spark, data_dir).groupBy("city").agg(
+    return I.pairs(spark, data_dir).drop("venue").distinct().groupBy("city").agg(
         F.approx_count_distinct("category", rsd=0.01).alias("approx_categories"),
         F.count(F.lit(1)).alias("n_pairs"),
     )
@@ -181,6 +190,22 @@ def approx_venue_count_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def venue_source_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's stored search results compared with the POIs around it."""
+    responses = I.table(spark, data_dir, "venue_responses")
+    found = materialize(venue_json.venue_ingest(responses).select(*KEY, "venue", "category"))
+    pairs = materialize(I.pairs(spark, data_dir))
+    shares = profiles.category_shares(spatial.cap_nearest(pairs, I.SEARCH_LIMIT))
+    return profiles.venue_source_check(responses, found, pairs, shares)
+
+
+def area_venue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Venues near each area month by month, with those that appeared and vanished."""
+    return history.area_venue_history(
+        I.points(spark, data_dir), I.table(spark, data_dir, "pois"), I.table(spark, data_dir, "poi_changes"), I.SEARCH_RADIUS_M
+    )
+
+
 # Profiles --------------------------------------------------------------------------------
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +215,8 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-form one-hot code of each kept venue's category."""
-    return profiles.one_hot(I.capped(spark, data_dir), I.vocabulary(spark, data_dir))
+    venues = materialize(I.capped(spark, data_dir))
+    return profiles.one_hot(venues, profiles.category_vocabulary(venues))
 
 
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +226,8 @@ def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_shares_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category shares as a dense area-by-category matrix."""
-    return profiles.category_shares_wide(I.shares(spark, data_dir), I.vocabulary(spark, data_dir))
+    venues = materialize(I.capped(spark, data_dir))
+    return profiles.category_shares_wide(profiles.category_shares(venues), profiles.category_vocabulary(venues))
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,7 +237,8 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_categories_padded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten categories per area over the whole vocabulary, absent ones padded with share 0."""
-    return profiles.top_categories_padded(I.shares(spark, data_dir), I.vocabulary(spark, data_dir), I.N_RANKS)
+    venues = materialize(I.capped(spark, data_dir))
+    return profiles.top_categories_padded(profiles.category_shares(venues), profiles.category_vocabulary(venues), I.N_RANKS)
 
 
 def ranking_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,6 +301,17 @@ def segment_areas_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.fit_segments_per_group(vecs, "city", I.N_CLUSTERS)
 
 
+def area_rent_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas whose rent lies far from that of their city's areas in the same cluster."""
+    return segments.rent_outliers(materialize(I.fixed_segments(spark, data_dir)))
+
+
+def area_rent_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rent of every profiled area estimated from the five most similar priced areas of its city."""
+    vecs = materialize(segments.group_vectors(I.capped(spark, data_dir), "city"))
+    return estimates.area_rent_estimates(vecs, materialize(I.area_price_table(spark, data_dir)))
+
+
 def segment_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within-cluster sum of squares for k = 2 to 10, to choose k."""
     return segments.segment_k_sweep(I.vectors(spark, data_dir))
@@ -301,14 +340,11 @@ def city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     priced = I.area_price_table(spark, data_dir).groupBy("city").agg(
         F.count(F.lit(1)).alias("n_priced"), F.avg("price").alias("mean_price")
     )
-    capped = I.capped(spark, data_dir)
-    profiled = (
-        capped.where(F.col("category").isNotNull())
-        .groupBy("city")
-        .agg(F.count_distinct("area_id").alias("n_profiled"))
+    venues = I.capped(spark, data_dir).groupBy("city").agg(
+        F.count_distinct(F.when(F.col("category").isNotNull(), F.col("area_id"))).alias("n_profiled"),
+        F.count(F.lit(1)).alias("n_pairs"),
     )
-    n_pairs = capped.groupBy("city").agg(F.count(F.lit(1)).alias("n_pairs"))
-    out = cities.join(priced, "city", "left").join(profiled, "city", "left").join(n_pairs, "city", "left")
+    out = cities.join(priced, "city", "left").join(venues, "city", "left")
     return out.select(
         "city",
         "n_codes",

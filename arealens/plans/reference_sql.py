@@ -591,3 +591,108 @@ UNION ALL SELECT 'district_prices', count(*), 3 FROM district_prices
 UNION ALL SELECT 'area_prices', count(*), 6 FROM area_prices
 UNION ALL SELECT 'nearby_pois_capped', count(*), 7 FROM capped
 UNION ALL SELECT 'category_shares', count(*), 5 FROM shares"""
+
+# -- comparisons ---------------------------------------------------------------------------
+
+AREA_RENT_OUTLIERS_SQL = "WITH seg AS (" + ATTACH_SEGMENTS_SQL + r"""),
+stats AS (
+  SELECT city, cluster, avg(price) AS m, stddev_pop(price) AS s, count(*) AS n
+  FROM seg WHERE cluster IS NOT NULL GROUP BY city, cluster),
+scored AS (
+  SELECT g.city, g.area_id, g.cluster, g.price, t.m AS cluster_mean, CASE WHEN t.s < 1e-9 THEN 0 ELSE t.s END AS cluster_sd,
+         t.n AS n_areas, CASE WHEN t.s >= 1e-9 THEN round((g.price - t.m) / t.s, 6) END AS z_score
+  FROM seg g JOIN stats t ON t.city = g.city AND t.cluster = g.cluster)
+SELECT *, coalesce(z_score > 2 OR z_score < -2, false) AS outlier FROM scored"""
+
+AREA_RENT_ESTIMATES_SQL = "WITH " + _VENUES + ", priced AS (" + AREA_PRICES_SQL + r"""),
+areas AS (SELECT DISTINCT city, area_id FROM shares),
+pairs AS (
+  SELECT a.city, a.area_id, p.area_id AS other, p.price
+  FROM areas a JOIN areas b USING (city) JOIN priced p ON p.city = b.city AND p.area_id = b.area_id
+  WHERE a.area_id <> b.area_id),
+gaps AS (
+  SELECT x.city, x.area_id, x.other, x.price,
+         round((SELECT sum(pow(coalesce(s.share, 0) - coalesce(t.share, 0), 2))
+                FROM (SELECT category, share FROM shares WHERE city = x.city AND area_id = x.area_id) s
+                FULL JOIN (SELECT category, share FROM shares WHERE city = x.city AND area_id = x.other) t USING (category)), 12) AS d
+  FROM pairs x),
+best AS (
+  SELECT * FROM gaps QUALIFY row_number() OVER (PARTITION BY city, area_id ORDER BY d, other) <= 5),
+found AS (
+  SELECT city, area_id, avg(price) AS estimate, list(other ORDER BY d, other) AS comparables FROM best GROUP BY city, area_id)
+SELECT a.city, a.area_id, p.price, f.estimate, coalesce(f.comparables, []) AS comparables
+FROM areas a LEFT JOIN priced p USING (city, area_id) LEFT JOIN found f USING (city, area_id)"""
+
+VENUE_SOURCE_CHECK_SQL = "WITH " + _VENUES + ", found AS (" + VENUE_INGEST_SQL + r"""),
+found_shares AS (
+  SELECT city, area_id, category, count(*) / sum(count(*)) OVER (PARTITION BY city, area_id) AS share
+  FROM found WHERE category IS NOT NULL GROUP BY city, area_id, category),
+gaps AS (
+  SELECT city, area_id, round(sum(pow(coalesce(s.share, 0) - coalesce(f.share, 0), 2)), 12) AS d
+  FROM shares s FULL JOIN found_shares f USING (city, area_id, category)
+  GROUP BY city, area_id HAVING count(s.share) > 0 AND count(f.share) > 0)
+SELECT a.city, a.area_id,
+       (SELECT count(*) FROM found f WHERE f.city = a.city AND f.area_id = a.area_id) AS n_service,
+       (SELECT count(*) FROM found f WHERE f.city = a.city AND f.area_id = a.area_id AND f.venue IN (
+          SELECT n.venue FROM nearby_pois n WHERE n.city = a.city AND n.area_id = a.area_id)) AS n_found,
+       (SELECT count(*) FROM nearby_pois n WHERE n.city = a.city AND n.area_id = a.area_id) AS n_pois,
+       g.d AS profile_distance
+FROM area_points a LEFT JOIN gaps g ON g.city = a.city AND g.area_id = a.area_id"""
+
+DISTRICT_PRICE_COVERAGE_SQL = "WITH " + _PRICED + r""",
+steps AS (
+  SELECT d.entry_id, d.city, d.postal_code, br.rule_ids, list_transform(range(len(br.rules) + 1), lambda n:
+           list_reduce(br.rules[1:n], lambda acc, x:
+             CASE WHEN x.pattern IS NOT NULL THEN regexp_replace(acc, x.pattern, x.replacement, 'g')
+                  WHEN d.line_no BETWEEN x.line_from AND x.line_to THEN x.replacement ELSE acc END, d.district)) AS texts
+  FROM district_codes d JOIN (
+    SELECT city, r.rules, (SELECT list(rule_id ORDER BY rule_order, rule_id) FROM name_rules n
+                           WHERE n.city = r.city AND n.target = 'bridge') AS rule_ids FROM bridge_rules r) br USING (city)),
+acted AS (
+  SELECT entry_id, city, postal_code, rule_id FROM (
+    SELECT *, unnest(rule_ids) AS rule_id, unnest(range(len(rule_ids))) AS i FROM steps) WHERE texts[i + 1] <> texts[i + 2]),
+priced AS (SELECT entry_id, city, area_id AS postal_code FROM attach_prices),
+used AS (
+  SELECT p.city, p.postal_code, a.rule_id FROM priced p LEFT JOIN acted a USING (entry_id)),
+cities AS (
+  SELECT city, count(DISTINCT d.postal_code) AS n_listed, count(DISTINCT p.postal_code) AS n_priced
+  FROM district_codes d LEFT JOIN priced p USING (city, entry_id) GROUP BY city),
+listed AS (
+  SELECT city, NULL AS rule_id FROM cities
+  UNION ALL SELECT city, rule_id FROM name_rules WHERE target = 'bridge' AND city IN (SELECT city FROM cities))
+SELECT l.city, l.rule_id,
+       (SELECT count(DISTINCT u.postal_code) FROM used u
+        WHERE u.city = l.city AND u.rule_id IS NOT DISTINCT FROM l.rule_id) AS n_codes,
+       c.n_listed, c.n_priced, c.n_priced / c.n_listed AS priced_share
+FROM listed l JOIN cities c USING (city)"""
+
+AREA_VENUE_HISTORY_SQL = r"""
+WITH changes AS (SELECT DISTINCT * FROM poi_changes),
+months AS (SELECT DISTINCT CAST(date_trunc('month', changed_at AT TIME ZONE 'UTC') AS DATE) AS month FROM changes),
+ends AS (SELECT month FROM months UNION ALL SELECT DATE '1900-01-01'),
+seen AS (
+  SELECT e.month, c.* FROM ends e JOIN changes c
+    ON CAST(date_trunc('month', c.changed_at AT TIME ZONE 'UTC') AS DATE) <= e.month
+  QUALIFY row_number() OVER (PARTITION BY e.month, c.poi_id ORDER BY changed_at DESC, change_id DESC) = 1),
+base AS (SELECT DISTINCT poi_id, lat, lon, category FROM pois),
+monthly AS (
+  SELECT e.month, b.* FROM ends e CROSS JOIN base b
+  WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.month = e.month AND s.poi_id = b.poi_id)
+  UNION ALL SELECT month, poi_id, lat, lon, category FROM seen WHERE op = 'upsert'),
+area_points AS (
+  SELECT city, area_id, arg_max(lat, (requested_at, response_id)) AS lat, arg_max(lon, (requested_at, response_id)) AS lon
+  FROM venue_responses GROUP BY city, area_id),
+near AS (
+  SELECT a.city, a.area_id, m.month, m.poi_id, m.category FROM area_points a JOIN monthly m
+    ON m.lat BETWEEN a.lat - 0.01 AND a.lat + 0.01
+  WHERE 2 * 6371008.8 * asin(sqrt(least(1.0, pow(sin((radians(m.lat) - radians(a.lat)) / 2), 2)
+        + cos(radians(a.lat)) * cos(radians(m.lat)) * pow(sin((radians(m.lon) - radians(a.lon)) / 2), 2)))) <= 500),
+pois_near AS (
+  SELECT city, area_id, month, list(poi_id) AS ids, count(DISTINCT category) AS kinds FROM near GROUP BY city, area_id, month),
+grid AS (
+  SELECT a.city, a.area_id, e.month, coalesce(p.ids, []) AS ids, coalesce(p.kinds, 0) AS kinds
+  FROM area_points a CROSS JOIN ends e LEFT JOIN pois_near p USING (city, area_id, month)),
+pairs AS (SELECT *, lag(ids) OVER (PARTITION BY city, area_id ORDER BY month) AS earlier FROM grid)
+SELECT city, area_id, month, len(ids) AS n_venues, kinds AS n_categories,
+       len(ids) - len(list_intersect(ids, earlier)) AS n_added, len(earlier) - len(list_intersect(ids, earlier)) AS n_gone
+FROM pairs WHERE earlier IS NOT NULL"""

@@ -3,6 +3,7 @@
 Rent files keep their whole text as the sheet body, so the sheet parser, its
 quarantine and the name rules apply unchanged.  Bridge files are read with an
 explicit schema after numbering their lines, so range rules can address them.
+Typed tables of any size are read by ``read_csv_table``.
 """
 
 from __future__ import annotations
@@ -58,3 +59,14 @@ def district_codes_from_files(spark: SparkSession, path: str, city: str) -> Data
         F.col("f.district").alias("district"),
         F.trim(F.col("f.postal_code")).alias("postal_code"),
     )
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Headed CSV files under ``path`` as a typed table; texts come back exactly as written.
+
+    Fields follow ``schema`` in order, and each row is one line, so Spark splits a large
+    file over many tasks. An empty text is not null.
+    """
+    table = spark.read.csv(path, schema=schema, header=True, quote='"', escape='"')
+    texts = [f.name for f in table.schema if f.dataType.typeName() == "string"]
+    return table.fillna("", subset=texts)

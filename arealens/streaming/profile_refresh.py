@@ -26,7 +26,7 @@ TOUCHED_SCHEMA = "city STRING, area_id STRING"
 
 def _profile(points: DataFrame, poi_table: DataFrame) -> DataFrame:
     named = spatial.located_pois(poi_table).withColumnRenamed("name", "venue")
-    pairs = spatial.nearby_pois(points, named, RADIUS_M, carry=["venue", "category"])
+    pairs = spatial.within_radius(points, named, RADIUS_M, carry=["venue", "category"])
     return profiles.category_shares(spatial.cap_nearest(pairs, LIMIT))
 
 

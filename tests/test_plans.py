@@ -31,12 +31,18 @@ def test_plan_has_no_python_udf_or_pair_join(spark, data_root, fn):
 
 def test_scans_read_only_needed_columns_and_push_filters(spark, data_root):
     plan = _plan(q.nearby_pois(spark, f"{data_root}/sf0.001"))
-    assert "ReadSchema: struct<poi_id:bigint,name:string,lat:double,lon:double,category:string>" in plan or "PushedFilters: [IsNotNull(lat), IsNotNull(lon)]" in plan
-    assert "updated_at" not in plan
+    assert "ReadSchema: struct<poi_id:bigint,lat:double,lon:double>" in plan
+    assert "PushedFilters: [IsNotNull(lat), IsNotNull(lon)]" in plan
     snap = _plan(q.poi_snapshot_asof(spark, f"{data_root}/sf0.001"))
     assert "LessThanOrEqual(changed_at" in snap
 
 
+@pytest.mark.parametrize("fn", [q.area_venue_counts, q.one_hot, q.top_categories_padded, q.city_summary], ids=lambda f: f.__name__)
+def test_pois_are_scanned_at_most_once(spark, data_root, fn):
+    plan = _plan(fn(spark, f"{data_root}/sf0.001"))
+    assert plan.count("pois.parquet") <= 1
+
+
 def test_top_k_uses_window_group_limit(spark, data_root):
     assert "WindowGroupLimit" in _plan(q.nearby_pois_capped(spark, f"{data_root}/sf0.001"))
     assert "WindowGroupLimit" in _plan(q.top_categories(spark, f"{data_root}/sf0.001"))

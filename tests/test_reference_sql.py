@@ -65,6 +65,11 @@ CASES = {
     "marker_label": (q.marker_label, R.MARKER_LABEL_SQL),
     "cluster_colour": (q.cluster_colour, R.CLUSTER_COLOUR_SQL),
     "city_summary": (q.city_summary, R.CITY_SUMMARY_SQL),
+    "area_rent_outliers": (q.area_rent_outliers, R.AREA_RENT_OUTLIERS_SQL),
+    "area_rent_estimates": (q.area_rent_estimates, R.AREA_RENT_ESTIMATES_SQL),
+    "venue_source_check": (q.venue_source_check, R.VENUE_SOURCE_CHECK_SQL),
+    "district_price_coverage": (q.district_price_coverage, R.DISTRICT_PRICE_COVERAGE_SQL),
+    "area_venue_history": (q.area_venue_history, R.AREA_VENUE_HISTORY_SQL),
     "table_shape": (q.table_shape, R.TABLE_SHAPE_SQL),
 }
 
