@@ -34,3 +34,13 @@ def test_files_feed_the_price_and_bridge_jobs(spark):
     assert {r.district: r.price for r in table.collect()} == {"Mill, Lower": 8.5, "Harbour": 11.62, "Moor": 7.1}
     labels = pricing.concat_labels(pricing.attach_prices(cleaning.replace_all(codes, rules), table))
     assert {r.area_id: r.districts for r in labels.collect()} == {"00017": "Harbour//Moor", "00940": "Mill, Lower"}
+
+
+def test_typed_table_keeps_texts_as_written(spark):
+    folder = tempfile.mkdtemp(prefix="arealens-csv-")
+    _write(folder, "a.csv", '\ufeffid,name,code\r\n1," Quay, ""Old"" ",007\r\n2,,null\r\n3,a\\b,')
+    _write(folder, "b.csv", '\ufeffid,name,code\r\n1," Quay, ""Old"" ",007')
+    table = csv_files.read_csv_table(spark, folder, "id BIGINT, name STRING, code STRING")
+    assert sorted(map(tuple, table.collect())) == [
+        (1, ' Quay, "Old" ', "007"), (1, ' Quay, "Old" ', "007"), (2, "", "null"), (3, "a\\b", "")
+    ]
