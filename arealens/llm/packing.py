@@ -73,17 +73,16 @@ def curve_keys(texts: pd.Series) -> pd.Series:
     return pd.Series(hilbert(cells))
 
 
-def _pack(batches: Iterator[pa.RecordBatch], path: str, length: int, end_id: int) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], path: str, length: int, end_id: int, known: int) -> Iterator[pa.RecordBatch]:
     sequence, offset = TaskContext.get().partitionId() << 32, 0
-    end, held = np.array([end_id], "<u4").tobytes(), None  # held: pieces of the open sequence
+    end, held = np.array([end_id], "<u4").tobytes(), []  # held: pieces of the open sequence
     schema = pa.schema([(n, pa.int64()) for n in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "sequence_length")]
                        + [("ids", pa.binary())])
-    held = []
     for batch in batches:
         ids, at = batch.column("doc_id").to_pylist(), 0
         for texts in in_slices(batch.column("text").to_pylist()):
             ready = []
-            for tokens in encoder(path).encode(texts):
+            for tokens in encoder(path, known).encode(texts):
                 tokens, start = tokens + end, 0
                 total = len(tokens) // 4
                 while start < total:
@@ -101,7 +100,7 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, length: int, end_id: int
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
 
-def packed(docs: DataFrame, tokenizer: str | None = None, length: int = 1024, end_id: int = 0) -> DataFrame:
+def packed(docs: DataFrame, tokenizer: str | None = None, length: int = 1024, end_id: int = 0, known: int = 600_000) -> DataFrame:
     """Pieces of documents in sequences of ``length`` tokens, similar documents side by side.
 
     One row per piece: ``doc_id``, ``start`` (the document's tokens before it),
@@ -109,13 +108,14 @@ def packed(docs: DataFrame, tokenizer: str | None = None, length: int = 1024, en
     ``sequence_length`` after padding, and ``ids`` as little-endian unsigned 32-bit
     integers. Every document ends with ``end_id``, so null and empty texts give one token.
     Only the last sequence of a partition is padded, to a power of two. Repeated
-    rows are packed each by itself, with or without a doc_id.
+    rows are packed each by itself, with or without a doc_id. A worker remembers the ids of
+    ``known`` words (about 200 bytes each); fewer save memory and cost time.
     """
     path = tokenizer or tokenizer_path()
     key = F.pandas_udf(curve_keys, "long")
     ordered = (docs.select("doc_id", "text", key("text").alias("key"))
                .repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id"))
-    return ordered.select("doc_id", "text").mapInArrow(lambda batches: _pack(batches, path, length, end_id), PIECES)
+    return ordered.select("doc_id", "text").mapInArrow(lambda batches: _pack(batches, path, length, end_id, known), PIECES)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
