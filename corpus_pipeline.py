@@ -40,7 +40,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack all documents into token sequences, similar ones side by side."""
-    return packing.packed(docs)
+    return packing.packed(docs, known=150_000)  # the workers still hold memory from the stages before
 
 
 STAGES = [
