@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,8 +50,6 @@ def neighbour_offsets() -> Column:
     )
 
 
-def chord_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Straight-line distance through the sphere, in metres."""
-    x1, y1, z1 = xyz(lat1, lon1)
-    x2, y2, z2 = xyz(lat2, lon2)
-    return F.sqrt(F.pow(x1 - x2, 2) + F.pow(y1 - y2, 2) + F.pow(z1 - z2, 2))
+def length(parts: Iterable[Column]) -> Column:
+    """Length of a vector with the given components."""
+    return F.sqrt(reduce(Column.__add__, (part * part for part in parts)))

@@ -332,6 +332,21 @@ def farthest_point_start(vectors: DataFrame, group: str, k: int) -> DataFrame:
     return centers
 
 
+def refilled(centers: DataFrame, labeled: DataFrame, group: str) -> DataFrame:
+    """Start each emptied cluster (null ``new_center``) again from a vector of its group, the one farthest from its centre first.
+
+    A group whose vectors all lie on their centres has none to give, and its centres stay.
+    """
+    order = Window.partitionBy(group, "empty").orderBy("cluster")
+    numbered = centers.withColumn("empty", F.col("new_center").isNull()).withColumn("n", F.row_number().over(order))
+    most = numbered.where("empty").agg(F.max("n")).first()[0]
+    far = labeled.where("distance > 0").withColumn(
+        "n", F.row_number().over(Window.partitionBy(group).orderBy(F.desc("distance"), "area_id"))).where(F.col("n") <= most)
+    far = far.select(group, "n", F.lit(True).alias("empty"), "vec")
+    return numbered.join(far, [group, "n", "empty"], "left").select(
+        group, "cluster", F.coalesce("new_center", "vec", "center").alias("new_center"), "center")
+
+
 def fit_segments_per_group(
     vectors: DataFrame, group: str = "city", k: int = 5, max_iter: int = 1000, tol: float = 1e-12
 ) -> DataFrame:
@@ -339,7 +354,8 @@ def fit_segments_per_group(
 
     All groups iterate together as DataFrame jobs: the centre table (group,
     cluster, center) joins the vectors on the group, each area takes its nearest
-    centre, and new centres are the cluster means (MLlib ``Summarizer``).  The
+    centre, and new centres are the cluster means (MLlib ``Summarizer``).  An emptied
+    cluster starts again from a far vector (see ``refilled``).  The
     start is a farthest-point choice per group (see ``farthest_point_start``).  Iteration stops
     when no centre moves, which makes every area's cluster the one whose mean is
     nearest.  Clusters are numbered per group by their smallest area_id.
@@ -360,7 +376,7 @@ def fit_segments_per_group(
         arr = centers_df.groupBy(group).agg(F.collect_list(F.struct("cluster", "center")).alias("centroids"))
         joined = eligible.join(arr, group, "inner")
         best = nearest(F.col("vec"), F.col("centroids"))
-        return joined.select(group, "area_id", "vec", best["cluster"].alias("cluster"))
+        return joined.select(group, "area_id", "vec", best["cluster"].alias("cluster"), best["distance"].alias("distance"))
 
     for _ in range(max_iter):
         labeled = assign(centers)
@@ -369,9 +385,11 @@ def fit_segments_per_group(
         )
         new = (
             centers.join(means, [group, "cluster"], "left")
-            .select(group, "cluster", F.coalesce(F.col("mean"), F.col("center")).alias("new_center"), "center")
+            .select(group, "cluster", F.col("mean").alias("new_center"), "center")
             .checkpoint(eager=True)
         )
+        if not new.where("new_center is null").isEmpty():
+            new = refilled(new, labeled, group).checkpoint(eager=True)
         moved = new.select(
             F.max(
                 F.array_max(F.zip_with("new_center", "center", lambda a, b: F.abs(a - b)))

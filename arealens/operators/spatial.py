@@ -2,20 +2,23 @@
 
 Spark has no spatial join, and a bare distance predicate plans as a Cartesian
 product.  Both searches therefore bucket points into 3-D cubes on the sphere
-and equi-join on cube keys: POIs keep their one cube, area points are expanded
-to the 27 cubes around them, and the haversine distance filters the candidates.
+and equi-join on cube keys.  For the radius search, POIs keep their one cube, area points
+are expanded to the 27 cubes around them, and the haversine distance filters the candidates.
 Every step is a built-in expression, so the join stays in whole-stage codegen
 and adaptive execution can split a dense cube across tasks.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from itertools import product
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arealens.session import ensure_checkpoint_dir
-from arealens.functions.geo import EARTH_RADIUS_M, chord_m, cube_cell, haversine_m, neighbour_offsets
+from arealens.session import materialize
+from arealens.functions.geo import EARTH_RADIUS_M, cube_cell, haversine_m, length, neighbour_offsets, xyz
+
+AREA, CELL = ["city", "area_id"], ["cx", "cy", "cz"]
 
 
 def located_pois(pois: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -81,57 +84,39 @@ def cap_nearest(pairs: DataFrame, limit: int = 100) -> DataFrame:
     return pairs.withColumn("rank", F.dense_rank().over(w)).where(F.col("rank") <= limit).distinct()
 
 
-def nearest_poi(areas: DataFrame, pois: DataFrame, first_side_m: float = 500.0, growth: float = 8.0) -> DataFrame:
+def nearest_poi(areas: DataFrame, pois: DataFrame, first_side_m: float = 500.0, growth: int = 8) -> DataFrame:
     """Each area's nearest POI at any distance (ties to the smaller poi_id).
 
-    Searches cubes of growing side.  When the best candidate in the 27 cubes
-    around an area lies within one side (chord), no POI outside them can be
-    nearer, so the area is settled; the others move to the next, larger cubes.
-    The last level's cubes exceed the Earth's diameter and see every POI.
-    A moderate growth factor keeps the overshoot low: an area whose nearest POI
-    lies at distance D is settled at a side below ``growth * D``, so it only
-    meets the POIs of that neighbourhood, not of a whole region.
-
-    The POI side is cached for the levels (recomputed from its lineage if an
-    executor is lost) and each level's settled areas are checkpointed, so no
-    level recomputes another.
+    Searches from large cubes down to small ones. Every occupied cube knows one of its
+    POIs, and the nearest of these is an upper bound for an area. Cubes that lie wholly
+    beyond it are dropped, and the others are replaced by the occupied cubes inside them.
+    At the end an area meets only the POIs of the small cubes that its nearest POI can be in.
     """
-    sides = []
-    s = float(first_side_m)
-    while s < 2 * EARTH_RADIUS_M:
-        sides.append(s)
-        s *= growth
-    sides.append(4 * EARTH_RADIUS_M)
-
-    ensure_checkpoint_dir(areas.sparkSession)
-    cached = pois.select("poi_id", "lat", "lon").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        pending = areas.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
-            "city", "area_id", "lat", "lon"
-        )
-        settled = []
-        for i, side in enumerate(sides):
-            pairs = _pairs(pending, cached, side, [])
-            best = pairs.groupBy("city", "area_id").agg(
-                F.min(F.struct("distance_m", "poi_id", "a_lat", "a_lon", "p_lat", "p_lon")).alias("b")
-            )
-            chord = chord_m(F.col("b.a_lat"), F.col("b.a_lon"), F.col("b.p_lat"), F.col("b.p_lon"))
-            last = i == len(sides) - 1
-            done = (best if last else best.where(chord <= F.lit(side))).select(
-                "city", "area_id", F.col("b.poi_id").alias("poi_id"), F.col("b.distance_m").alias("distance_m")
-            )
-            done = done.checkpoint(eager=True)
-            settled.append(done)
-            if last:
-                break
-            pending = pending.join(done.select("city", "area_id"), ["city", "area_id"], "left_anti").checkpoint(
-                eager=True
-            )
-            if pending.isEmpty():
-                break
-    finally:
-        cached.unpersist()
-    out = settled[0]
-    for d in settled[1:]:
-        out = out.unionByName(d)
-    return out
+    sides = [float(first_side_m)]
+    while sides[-1] < 2 * EARTH_RADIUS_M:
+        sides.append(sides[-1] * growth)
+    located = pois.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    located = located.select("poi_id", "lat", "lon", cube_cell(F.col("lat"), F.col("lon"), sides[0]).alias("cell"))
+    located = located.select("poi_id", F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"), "cell.*")
+    point = F.struct(*(v.alias(n) for n, v in zip("xyz", xyz(F.col("p_lat"), F.col("p_lon")))))
+    occupied = [materialize(located.groupBy(*CELL).agg(F.min(point).alias("one")))]
+    for _ in sides[2:]:
+        outer = (F.floor(F.col(c) / growth).alias(c) for c in CELL)
+        occupied.append(occupied[-1].groupBy(*outer).agg(F.min("one").alias("one")))
+
+    # The eight largest cubes meet in the Earth's centre and hold everything.
+    whole = F.array(*(F.struct(*(F.lit(v).cast("long").alias(c) for c, v in zip(CELL, o))) for o in product((-1, 0), repeat=3)))
+    near = areas.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+        *AREA, "lat", "lon", *(v.alias(n) for n, v in zip("xyz", xyz(F.col("lat"), F.col("lon")))), F.explode(whole).alias("cell")
+    ).select(*AREA, "lat", "lon", "x", "y", "z", "cell.*")
+    for side, cubes in zip(sides[-2::-1], occupied[::-1]):
+        inner = cubes.select("*", *(F.floor(F.col(c) / growth).alias(f"outer_{c}") for c in CELL))
+        near = near.withColumnsRenamed({c: f"outer_{c}" for c in CELL}).join(inner, [f"outer_{c}" for c in CELL])
+        to_cube = length(F.greatest(F.col(c) * side - F.col(n), F.col(n) - (F.col(c) + 1) * side, F.lit(0.0)) for c, n in zip(CELL, "xyz"))
+        to_one = length(F.col(n) - F.col(f"one.{n}") for n in "xyz")
+        bound = F.min(to_one).over(Window.partitionBy(*AREA))
+        near = near.withColumn("bound", bound).where(to_cube <= F.col("bound") + 1)  # a metre for rounding
+        near = near.select(*AREA, "lat", "lon", "x", "y", "z", *CELL)
+    distance = haversine_m(F.col("lat"), F.col("lon"), F.col("p_lat"), F.col("p_lon"))
+    best = near.join(located, CELL).groupBy(*AREA).agg(F.min(F.struct(distance.alias("distance_m"), "poi_id")).alias("b"))
+    return best.select(*AREA, "b.poi_id", "b.distance_m")

@@ -139,3 +139,14 @@ def test_concat_labels_keeps_or_drops_repeats(spark):
     )
     assert [(r.districts, r.n_rows) for r in pricing.concat_labels(priced).collect()] == [("Max//Schw//Schw", 3)]
     assert [(r.districts, r.n_rows) for r in pricing.concat_labels(priced, distinct=True).collect()] == [("Max//Schw", 2)]
+
+
+def test_emptied_clusters_start_again_from_far_vectors(spark):
+    centers = spark.createDataFrame(
+        [("C", 0, [1.0], [1.0]), ("C", 1, None, [50.0]), ("C", 2, None, [60.0]), ("D", 0, [4.0], [4.0]), ("D", 1, None, [9.0])],
+        "city STRING, cluster INT, new_center ARRAY<DOUBLE>, center ARRAY<DOUBLE>")
+    labeled = spark.createDataFrame(
+        [("C", "a", [0.0], 0, 1.0), ("C", "b", [5.0], 0, 16.0), ("C", "c", [1.0], 0, 0.0), ("D", "a", [4.0], 0, 0.0)],
+        "city STRING, area_id STRING, vec ARRAY<DOUBLE>, cluster INT, distance DOUBLE")
+    got = {(r.city, r.cluster): r.new_center[0] for r in segments.refilled(centers, labeled, "city").collect()}
+    assert got == {("C", 0): 1.0, ("C", 1): 5.0, ("C", 2): 0.0, ("D", 0): 4.0, ("D", 1): 9.0}
