@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 
 from arealens.plans import reference_sql as R
@@ -27,6 +31,22 @@ def test_stream_matches_batch_answer(spark, data_root, name, scale):
     assert_same_rows(fn(spark, data_dir).collect(), expected)
 
 
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_files_that_arrive_between_runs_are_added(spark, data_root, tmp_path, name):
+    fn, sql = STREAMS[name]
+    source = f"{data_root}/sf0.001"
+    streamed = "venue_responses" if name == "venue_ingest_stream" else "poi_changes"
+    for table in {"pois", "poi_changes", "venue_responses"} - {streamed}:
+        shutil.copy(f"{source}/{table}.parquet", tmp_path)
+    rows = pq.read_table(f"{source}/{streamed}.parquet")
+    os.mkdir(tmp_path / f"{streamed}.parquet")
+    third = -(-rows.num_rows // 3)
+    for part in range(3):
+        pq.write_table(rows.slice(part * third, third), tmp_path / f"{streamed}.parquet" / f"part-{part}.parquet")
+        got = fn(spark, str(tmp_path))
+    assert_same_rows(got.collect(), duck_rows(source, sql))
+
+
 def test_change_volume_uses_utc_days_and_exact_lateness(spark):
     import datetime as dt
 
