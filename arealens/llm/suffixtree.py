@@ -1,33 +1,36 @@
 """A probabilistic suffix tree over words, trained on the corpus and used to score texts.
 
 The tree's states are contexts of up to ``DEPTH`` preceding words. A context is a candidate
-if it makes up at least ``CONTEXT_SHARE`` of all tokens, and stays if its next-word
-distribution diverges from that of its longest retained suffix. It stores the next words
-that follow it in at least ``ENTRY_SHARE`` of all tokens; all others get the suffix's
-probability times one factor, so every distribution sums to one. The root is the
-unigram distribution with one added to each count. The shares bound the tree that reaches every task
-(at most ``1 / ENTRY_SHARE`` entries a level), while the counts behind it and the
-vocabulary grow with the corpus: words beyond the ``KNOWN`` most frequent ones get their
-exact counts from a join.
+if it occurs ``CONTEXT`` times, and stays if its next-word distribution diverges from that of its
+longest retained suffix. It stores the next words that follow it ``FOLLOWER`` times; all others
+get the suffix's probability times one factor, so every distribution sums to one. The root is
+the unigram distribution with one added to each count.
+
+A token's log probability is a sum: its root value, plus for each longer state the state's
+factor and what a stored next word changes. The tree is therefore a table of weights by word
+sequence ("gram"), and a text's score is the sum over its grams. The table grows with the corpus. Tasks
+hold the ``KNOWN`` most frequent grams, and the weights of all others come from a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from arealens.llm.counting import MIX, counted
+from arealens.llm.counting import counted
 from arealens.llm.storage import stored
 from arealens.llm.tokens import in_slices
 from arealens.session import read_table
 
-DEPTH, CONTEXT_SHARE, ENTRY_SHARE, DIVERGENCE = 2, 2e-4, 1e-6, 0.02
+DEPTH, CONTEXT, FOLLOWER, DIVERGENCE = 2, 20, 2, 0.02
 KNOWN, DISCOUNT = 1_000_000, 0.5
+#: Bits of a sieve's address; 2 ** 27 bits are 16 MiB.
+SIEVE = 27
 STEP = np.uint64(0x9E3779B97F4A7C15)
 END = xxhash.xxh64_intdigest(b"")
 
@@ -43,15 +46,34 @@ def words_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return words, np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths), lengths
 
 
-def states(words: np.ndarray, depth: int) -> np.ndarray:
-    """Hash of the ``depth`` words before each token (only valid from place ``depth`` on)."""
-    out = np.zeros_like(words)
-    for back in range(depth, 0, -1):
-        out *= STEP
-        out[back:] += words[:-back]
+def longer(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hash of the gram whose beginning is ``first`` and whose end, one word later, is ``last``."""
+    return first * STEP + last
+
+
+def grams_of(words: np.ndarray, depth: int) -> np.ndarray:
+    """Hash of each token with the ``depth`` words before it (only valid from place ``depth`` on)."""
+    for _ in range(depth):
+        words = np.concatenate([words[:1], longer(words[:-1], words[1:])])
+    return words
+
+
+def sieve(grams: DataFrame) -> np.ndarray:
+    """Bits that are set for every one of ``grams``, and for few others while these are not too many."""
+    bits = grams.groupBy(F.expr(f"shiftrightunsigned(gram, {70 - SIEVE})").alias("at")).agg(
+        F.expr(f"bit_or(shiftleft(1L, cast(shiftrightunsigned(gram, {64 - SIEVE}) & 63 as int)))").alias("bits"))
+    at, bits = _columns(bits)
+    out = np.zeros(1 << SIEVE - 6, np.uint64)
+    out[at.astype(np.int64)] = bits
     return out
 
 
+def passes(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Whether each gram may belong to the sieve's; never false for one that does."""
+    at = grams >> np.uint64(64 - SIEVE)
+    return (bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
 def found_at(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Places of ``values`` in a sorted table, -1 where they are missing."""
     if not len(table):
@@ -60,165 +82,129 @@ def found_at(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(table[at] == values, at, -1)
 
 
-@dataclass
-class Level:
-    """Contexts of one length: their state hashes (sorted) and log factors, and the stored next words."""
-    contexts: np.ndarray
-    factors: np.ndarray
-    entries: np.ndarray
-    logs: np.ndarray
-
-
-@dataclass
-class SuffixTree:
-    """Natural-log probabilities; ``words`` (sorted) are those with a known count."""
-    words: np.ndarray
-    counts: np.ndarray
-    tokens: int
-    vocabulary: int
-    levels: list[Level] = field(default_factory=list)
-
-    @property
-    def mass(self) -> int:
-        return self.tokens + self.vocabulary + 1
-
-    def root(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log probability at the root and whether the word is known; unknown words get the count 0."""
-        at = found_at(self.words, words)
-        counts = np.where(at >= 0, self.counts[at], 0) if len(self.counts) else np.zeros(len(words))
-        return np.log((counts + 1) / self.mass), at >= 0
-
-    def refine(self, logs: np.ndarray, words: np.ndarray, before: Callable[[int], tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """Turn root log probabilities into those of the longest state, in place; returns where the root's still count.
-
-        ``before(depth)`` gives the tokens that have ``depth`` words before them, and their states.
-        """
-        open_ = np.ones(len(words), bool)
-        for depth, level in enumerate(self.levels, 1):
-            at, state = before(depth)
-            context = found_at(level.contexts, state)
-            at, state, context = at[context >= 0], state[context >= 0], context[context >= 0]
-            entry = found_at(level.entries, state * MIX + words[at])
-            logs[at] = np.where(entry >= 0, level.logs[entry], logs[at] + level.factors[context]) if len(level.logs) else logs[at] + level.factors[context]
-            open_[at[entry >= 0]] = False
-        return open_
-
-
 def counted_words(docs: DataFrame) -> DataFrame:
     """Count ``n`` of every hashed word of the texts."""
     parts = docs.select("text").mapInArrow(lambda b: counted(b, lambda t: words_of(t)[0][None, :]), "word long, n long")
     return parts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def counted_followers(docs: DataFrame, depth: int, contexts: np.ndarray, words: np.ndarray) -> DataFrame:
-    """Count ``n`` of each of ``words`` after each of ``contexts``, which are ``depth`` words long."""
-    known = docs.sparkSession.sparkContext.broadcast((contexts, words))
+def counted_followers(docs: DataFrame, depth: int, contexts: np.ndarray, ends: np.ndarray) -> DataFrame:
+    """Count ``n`` of each gram of ``depth + 1`` words by its beginning ``context`` and its end ``last``.
+
+    Both are grams of ``depth`` words. Those that don't pass the sieves ``contexts`` and ``ends`` are left out.
+    """
+    sieves = docs.sparkSession.sparkContext.broadcast((contexts, ends))
 
     def pairs(texts: list) -> np.ndarray:
-        contexts, followers = known.value
-        tokens, place, _ = words_of(texts)
-        state = states(tokens, depth)
+        contexts, ends = sieves.value
+        words, place, _ = words_of(texts)
+        grams = grams_of(words, depth - 1)
         at = np.flatnonzero(place >= depth)
-        at = at[found_at(contexts, state[at]) >= 0]
-        at = at[found_at(followers, tokens[at]) >= 0]
-        return np.stack([state[at], tokens[at]])
+        at = at[passes(contexts, grams[at - 1])]
+        at = at[passes(ends, grams[at])]
+        return np.stack([grams[at - 1], grams[at]])
 
     parts = docs.select("text").mapInArrow(lambda b: counted(b, pairs), "context long, word long, n long")
-    return parts.groupBy("context", "word").agg(F.sum("n").alias("n"))
+    return parts.groupBy("context", F.col("word").alias("last")).agg(F.sum("n").alias("n"))
 
 
 def _columns(rows: DataFrame) -> list[np.ndarray]:
-    """A table of bounded size as one array per column."""
-    return [np.asarray(c.to_numpy()).view(np.uint64) for c in rows.toArrow().columns]
+    """A table of bounded size as one array per column, whole numbers without a sign."""
+    columns = [np.asarray(c.to_numpy()) for c in rows.toArrow().columns]
+    return [c.view(np.uint64) if c.dtype == np.int64 else c for c in columns]
 
 
-def frequent(vocabulary: DataFrame, most: int) -> DataFrame:
-    """The largest set of words above one count that has at most ``most`` members."""
+def frequent(grams: DataFrame, most: int) -> DataFrame:
+    """The largest set of grams above one count that has at most ``most`` members."""
     level = F.floor(4 * F.log2("n")).cast("int")
-    sizes = vocabulary.groupBy(level.alias("level")).agg(F.count("*").alias("words")).collect()
+    sizes = grams.groupBy(level.alias("level")).agg(F.count("*").alias("grams")).collect()
     least, total = 0, 0
     for row in sorted(sizes, key=lambda r: -r["level"]):
-        total += row["words"]
+        total += row["grams"]
         if total > most:
             least = row["level"] + 1
             break
-    return vocabulary.where(level >= least)
-
-
-def trained(docs: DataFrame, vocabulary: DataFrame) -> SuffixTree:
-    """Fit the tree to the texts whose counted words are ``vocabulary``."""
-    size = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-    words, counts = _columns(frequent(vocabulary, KNOWN).select("word", "n").orderBy(F.col("word") < 0, "word"))
-    tree = SuffixTree(words, counts.astype(np.int64), size["tokens"], size["words"])
-    followers = words[tree.counts >= max(2, ENTRY_SHARE * tree.tokens)]
-    common = (tree.counts >= max(2, CONTEXT_SHARE * tree.tokens)) & (words != END)
-    # Each context: its words, oldest first, and how often it occurs before another token.
-    paths, totals = words[common][:, None], tree.counts[common]
-    for depth in range(1, DEPTH + 1):
-        if not len(paths):
-            break
-        hashes = _hashes(paths)
-        order = np.argsort(hashes)
-        paths, totals, hashes = paths[order], totals[order], hashes[order]
-        least = max(2, ENTRY_SHARE * tree.tokens)
-        context, word, n = _columns(counted_followers(docs, depth, hashes, followers).where(F.col("n") >= least))
-        owner, n = found_at(hashes, context), n.astype(np.int64)
-        tree.levels.append(_level(tree, paths, totals, hashes, owner, word, n))
-        grown = (n >= max(2, CONTEXT_SHARE * tree.tokens)) & (word != END)
-        paths, totals = np.column_stack([paths[owner[grown]], word[grown]]), n[grown]
-    return tree
-
-
-def _hashes(paths: np.ndarray) -> np.ndarray:
-    out = np.zeros(len(paths), np.uint64)
-    for column in paths.T:
-        out = out * STEP + column
-    return out
+    return grams.where(level >= least)
+
 
+def trained(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Fit the tree to the texts whose counted words are ``vocabulary``.
 
-def _level(tree: SuffixTree, paths, totals, hashes, owner, word, n) -> Level:
-    """Smooth the counts of one level against the levels above and keep the diverging contexts."""
-    logs, _ = tree.root(word)
-    everyone = np.arange(len(word))
-    tree.refine(logs, word, lambda depth: (everyone, _hashes(paths[owner][:, -depth:])))
-    own, size = (n - DISCOUNT) / totals[owner], len(paths)
-    stored_, above = np.bincount(owner, own, size), np.bincount(owner, np.exp(logs), size)
-    factors = np.log(np.maximum(1 - stored_, 1e-9) / np.maximum(1 - above, 1e-9))
-    gain = np.bincount(owner, own * (np.log(own) - logs), size) + (1 - stored_) * factors
-    kept = gain >= DIVERGENCE
-    rows = kept[owner]
-    keys = hashes[owner[rows]] * MIX + word[rows]
-    order = np.argsort(keys)
-    return Level(hashes[kept], factors[kept], keys[order], np.log(own[rows])[order])
+    Returns each ``gram`` with its count ``n``, whether it is a ``known`` word, and what it adds to log
+    probabilities: to that of its last word under the root (``base``, without the common divisor),
+    to the same in the tree (``change``), and to that of the next word (``factor``). A gram that is
+    a context has a second row for it, with the same count.
+    """
+    root = F.ln(F.col("n") + 1)
+    words = vocabulary.select(F.col("word").alias("gram"), "n")
+    zero = F.lit(0.0)
+    parts = words.select("gram", "n", F.lit(1).alias("known"), root.alias("base"), zero.alias("change"), zero.alias("factor"))
+    grams = words.withColumn("log", root - F.lit(float(np.log(root_mass(vocabulary)))))
+    join = F.pandas_udf(lambda a, b: pd.Series(longer(a.to_numpy().view(np.uint64), b.to_numpy().view(np.uint64)).view(np.int64)), "long")
+    for depth in range(1, DEPTH + 1):
+        often = grams.where(F.col("n") >= CONTEXT)
+        followers = counted_followers(docs, depth, sieve(often), sieve(grams.where(F.col("n") >= FOLLOWER)))
+        followers = (followers.where(F.col("n") >= FOLLOWER)
+                     .join(often.select(F.col("gram").alias("context"), F.col("n").alias("total")), "context")
+                     .join(grams.select(F.col("gram").alias("last"), F.col("log").alias("above")), "last"))
+        own = (F.col("n") - DISCOUNT) / F.col("total")
+        followers = stored(followers, "followers").withColumn("own", own)
+        states = stored(_diverging(followers), "states")
+        rows = followers.join(states.select("context", "factor"), "context", "left")
+        grams = stored(rows.select(
+            join("context", "last").alias("gram"), "n", F.when(F.col("factor").isNull(), F.col("above")).otherwise(F.ln("own")).alias("log"),
+            (F.ln("own") - F.col("above") - F.col("factor")).alias("change")), "grams")
+        parts = parts.union(states.select("context", "n", F.lit(0), zero, zero, "factor"))
+        parts = parts.union(grams.where("change is not null").select("gram", "n", F.lit(0), zero, "change", zero))
+    return parts
+
+
+def root_mass(vocabulary: DataFrame) -> int:
+    """What the root divides by: all tokens, and one for each word and for all unknown ones."""
+    return vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)) + F.count("*") + 1).first()[0]
+
+
+def _diverging(followers: DataFrame) -> DataFrame:
+    """Contexts whose next words diverge from those of their suffix, with the log ``factor`` for words not stored."""
+    sums = followers.groupBy("context").agg(
+        F.max("total").alias("n"), F.sum("own").alias("own"), F.sum(F.exp("above")).alias("above"),
+        F.sum(F.col("own") * (F.ln("own") - F.col("above"))).alias("gain"))
+    left = lambda c: F.greatest(1 - F.col(c), F.lit(1e-9))
+    sums = sums.withColumn("factor", F.ln(left("own") / left("above")))
+    return sums.where(F.col("gain") + (1 - F.col("own")) * F.col("factor") >= DIVERGENCE).select("context", "n", "factor")
+
+
+def _rare(grams: np.ndarray, owner: np.ndarray, texts: int) -> pa.Array:
+    """Per text its different ``grams`` and how often each occurs."""
+    order = np.lexsort((grams, owner))
+    grams, owner = grams[order], owner[order]
+    first = np.flatnonzero(np.append(True, (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1]))[:len(grams)])
+    times = np.diff(np.append(first, len(grams)))
+    rows = pa.StructArray.from_arrays([pa.array(grams[first].view(np.int64)), pa.array(times.astype(np.int64))], ["gram", "times"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner[first], np.arange(texts + 1)).astype(np.int32)), rows)
 
 
 def _score(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
-    tree = model.value
-    rare_type = pa.list_(pa.struct([("word", pa.int64()), ("n", pa.int64()), ("at_root", pa.int64())]))
+    (table, *values), every = model.value
     for batch in batches:
         at = 0
         for texts in in_slices(batch.column("text").to_pylist()):
             words, place, lengths = words_of(texts)
-            base, known = tree.root(words)
-            score = base.copy()
-
-            def before(depth: int) -> tuple[np.ndarray, np.ndarray]:
-                late = np.flatnonzero(place >= depth)
-                return late, states(words, depth)[late]
-
-            root = tree.refine(score, words, before)
-            stops = np.cumsum(lengths)
-            rare = []
-            for a, b in zip(stops - lengths, stops):
-                odd = a + np.flatnonzero(~known[a:b])
-                unique, inverse, n = np.unique(words[odd], return_inverse=True, return_counts=True)
-                at_root = np.bincount(inverse, root[odd], len(unique)).astype(int)
-                rare.append([{"word": w, "n": c, "at_root": r} for w, c, r in zip(unique.view(np.int64).tolist(), n.tolist(), at_root.tolist())])
-            total = lambda x: pa.array(np.add.reduceat(x, stops - lengths))
+            owners, sums, rare = np.repeat(np.arange(len(texts)), lengths), np.zeros((3, len(texts))), []
+            for depth in range(DEPTH + 1):
+                grams = grams_of(words, depth)
+                valid = np.flatnonzero((place >= depth) & passes(every, grams))
+                grams, owner = grams[valid], owners[valid]
+                entry = found_at(table, grams)
+                here = entry >= 0
+                for total, value in zip(sums, values):
+                    total += np.bincount(owner[here], value[entry[here]], len(texts))
+                rare.append((grams[~here], owner[~here]))
+            rare = _rare(*map(np.concatenate, zip(*rare)), len(texts))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").slice(at, len(texts)), batch.column("held_out").slice(at, len(texts)), pa.array(lengths),
-                 total(known.astype(np.int64)), total(base), total(score), pa.array(rare, rare_type)],
-                ["doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare"])
+                 pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]), rare],
+                ["doc_id", "held_out", "n_tokens", "known", "base", "weight", "rare"])
             at += len(texts)
 
 
@@ -233,22 +219,21 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = docs.where("not held_out")
     vocabulary = stored(counted_words(training), "vocabulary")
-    tree = trained(training, vocabulary)
-    model = docs.sparkSession.sparkContext.broadcast(tree)
-    rare = "array<struct<word:bigint,n:bigint,at_root:bigint>>"
-    rows = docs.mapInArrow(lambda b: _score(b, model), "doc_id long, held_out boolean, n_tokens long, n_known long,"
-                                                       f" base double, score double, rare {rare}")
+    tree = trained(training, vocabulary).select("gram", "n", "known", "base", F.expr("base + change + factor").alias("weight"))
+    common = frequent(tree, KNOWN).groupBy("gram").agg(*(F.sum(F.col(c).cast("double")).alias(c) for c in ("known", "base", "weight")))
+    common = common.orderBy(F.col("gram") < 0, "gram")
+    model = docs.sparkSession.sparkContext.broadcast((_columns(common), sieve(tree)))
+    rows = docs.mapInArrow(lambda b: _score(b, model), "doc_id long, held_out boolean, n_tokens long, known long,"
+                                                       " base double, weight double, rare array<struct<gram:bigint,times:bigint>>")
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "scores")
-    odd = rows.select("row", F.explode("rare").alias("r")).select("row", "r.*")
-    more = odd.join(vocabulary.select("word", F.col("n").alias("count")), "word").withColumn("gain", F.ln(F.col("count") + 1))
-    more = more.groupBy("row").agg(F.sum("n").alias("more_known"), F.sum(F.col("n") * F.col("gain")).alias("base_gain"),
-                                   F.sum(F.col("at_root") * F.col("gain")).alias("score_gain"))
-    zero = lambda c: F.coalesce(c, F.lit(0))
-    log10 = lambda a, b: (F.col(a) + zero(b)) / F.lit(float(np.log(10)))
+    more = rows.select("row", F.explode("rare").alias("r")).select("row", "r.*").join(tree, "gram")
+    more = more.groupBy("row").agg(*(F.sum(F.col("times") * F.col(c)).alias(f"more_{c}") for c in ("known", "base", "weight")))
+    total = lambda c: F.col(c) + F.coalesce(f"more_{c}", F.lit(0))
+    log10 = lambda c: (total(c) - F.col("n_tokens") * F.lit(float(np.log(root_mass(vocabulary))))) / F.lit(float(np.log(10)))
+    tokens = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     return rows.drop("rare").join(more, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + zero("more_known")).alias("n_known"),
-        F.lit(tree.tokens).cast("long").alias("train_tokens"),
-        log10("base", "base_gain").alias("base_score"), log10("score", "score_gain").alias("score"))
+        "doc_id", "held_out", "n_tokens", total("known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        log10("base").alias("base_score"), log10("weight").alias("score"))
 
 
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:

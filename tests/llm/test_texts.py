@@ -220,12 +220,19 @@ def test_every_state_is_a_distribution(spark):
 
     docs = spark.createDataFrame([(" ".join(random.Random(i).choice("abcab") for _ in range(90)),) for i in range(20)], "text string")
     vocabulary = suffixtree.counted_words(docs)
-    tree = suffixtree.trained(docs, vocabulary)
-    everything = np.append(tree.words, np.uint64(1))  # one word that was never seen
-    for state in tree.words:
-        logs, _ = tree.root(everything)
-        tree.refine(logs, everything, lambda depth: (np.arange(4 if depth > 1 else len(everything))[:0] if depth > 1 else np.arange(len(everything)),
-                                                     np.full(0 if depth > 1 else len(everything), state)))
+    rows = suffixtree.trained(docs, vocabulary).groupBy("gram").agg(*(F.sum(c).alias(c) for c in ("base", "change", "factor")))
+    tree = {r["gram"] % 2**64: r for r in rows.collect()}
+    words = [r["word"] % 2**64 for r in vocabulary.collect()]
+    mass = np.log(suffixtree.root_mass(vocabulary))
+
+    def adds(path: tuple, depth: int, *columns: str) -> float:
+        row = tree.get(int(suffixtree.grams_of(np.array(path, np.uint64), depth)[-1]))
+        return sum(row[c] for c in columns) if row else 0
+
+    for state in [(), *((a,) for a in words), *((a, b) for a in words for b in words)]:
+        factors = sum(adds(state, depth, "factor") for depth in range(len(state)))
+        everything = [*words, 1]  # one word that was never seen
+        logs = [factors - mass + sum(adds((*state, word), depth, "base", "change") for depth in range(len(state) + 1)) for word in everything]
         assert abs(np.exp(logs).sum() - 1) < 1e-9
 
 
@@ -237,5 +244,15 @@ def test_rare_words_get_exact_counts_from_the_join(spark, monkeypatch):
     for a, b in zip(want, got):
         assert a["n_known"] == b["n_known"] == a["n_tokens"]
         assert b["base_score"] == pytest.approx(a["base_score"], rel=1e-9)
+        assert b["score"] == pytest.approx(a["score"], rel=1e-9)
+
+
+def test_contexts_count_however_large_the_corpus_is(spark):
+    # "left" comes before "right" 30 times among 300,000 other words, and "right" is seldom elsewhere.
+    rows = [(i, prose(i, 10_000, 500), False) for i in range(30)] + [(100 + i, "so left right", False) for i in range(30)]
+    rows += [(200 + i, f"right w{i}", False) for i in range(30)] + [(300, "so left right", True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, test boolean")
+    row = suffixtree.scored(docs, F.col("test")).where("doc_id = 300").first()
+    assert row["score"] > row["base_score"] + 8
 
 
