@@ -3,7 +3,7 @@
 Documents start in shards of equal size. In every round, groups of linked documents look
 up where most of their members are, and members elsewhere ask to move there. A move from
 one shard to another takes place only if another document comes back for it: one that asks
-for the opposite move, or one without links that doesn't mind. Shard sizes therefore never
+for the opposite move or closes a ring of moves, or one without links that doesn't mind. Shard sizes therefore never
 change, and links between shards become fewer until no move is possible. All steps are built-in column functions.
 """
 
@@ -30,6 +30,34 @@ def with_number(rows: DataFrame, name: str, *group: str) -> DataFrame:
         name, F.col("_before") + F.col("_at") - 1).drop("_before", "_at")
 
 
+def _rings(left: dict[tuple[int, int], int]) -> dict[tuple[int, int], int]:
+    """Take moves that form closed rings of shards out of ``left`` and return them."""
+    moves, onward = defaultdict(int), defaultdict(list)
+    for (a, b), n in sorted(left.items()):
+        if n:
+            onward[a].append(b)
+    for start in list(onward):
+        path = [start]
+        while path:
+            if not onward[path[-1]]:
+                path.pop()
+                if path:
+                    onward[path[-1]].pop()
+            elif (there := onward[path[-1]][-1]) not in path:
+                path.append(there)
+            else:
+                ring = path[path.index(there):]
+                steps = list(zip(ring, ring[1:] + ring[:1]))
+                n = min(left[step] for step in steps)
+                for step in steps:
+                    moves[step] += n
+                    left[step] -= n
+                    if not left[step]:
+                        onward[step[0]].pop()
+                path = path[:path.index(there) + 1]
+    return moves
+
+
 def exchanges(wanted: dict[tuple[int, int], int], free: dict[int, int]) -> tuple[dict, dict]:
     """Moves allowed between each two shards: of documents that want to, and of free ones in return.
 
@@ -39,6 +67,8 @@ def exchanges(wanted: dict[tuple[int, int], int], free: dict[int, int]) -> tuple
     for (a, b), n in wanted.items():
         moves[a, b] = min(n, wanted.get((b, a), 0))
         left[a, b] -= moves[a, b]
+    for step, n in _rings(left).items():
+        moves[step] += n
     for (a, b), n in sorted(left.items(), key=lambda x: (-x[1], x[0])):
         back = min(n, free.get(b, 0))
         moves[a, b] += back
@@ -47,17 +77,24 @@ def exchanges(wanted: dict[tuple[int, int], int], free: dict[int, int]) -> tuple
     return dict(moves), dict(returns)
 
 
-def _targets(linked: DataFrame, free: dict[int, int]) -> DataFrame:
+def _targets(linked: DataFrame, free: dict[int, int], turn: int) -> DataFrame:
     """Per group its ``home`` shards, and those of them that can still take in members (``homes``).
 
     A group needs the fewest shards, those with most of its members first, whose members and
-    free rows together make up the group.
+    room together make up the group. Room is made by rows without links, and in every other ``turn``
+    also by members of other groups that are away from most of their own: they may swap places, but
+    can't always leave. Equal shards take a new order every turn.
     """
     group = Window.partitionBy("group")
-    order = group.orderBy(F.desc("members"), F.xxhash64("group", "shard"))
-    room = F.create_map(*(F.lit(int(x)) for item in free.items() for x in item)) if free else F.lit(None).cast("map<int,int>")
+    order = group.orderBy(F.desc("members"), F.xxhash64("group", "shard", F.lit(turn)))
     sizes = linked.groupBy("group", "shard").agg(F.count("*").alias("members"))
-    ranked = sizes.withColumn("room", F.coalesce(F.try_element_at(room, F.col("shard")), F.lit(0))).withColumns({
+    away = F.when(F.row_number().over(order) > 1, F.col("members")).otherwise(0) if turn % 2 == 0 else F.lit(0)
+    sizes = materialize(sizes.withColumn("away", away))
+    room = defaultdict(int, free)
+    for row in sizes.groupBy("shard").agg(F.sum("away").alias("away")).collect():
+        room[row["shard"]] += row["away"]
+    room = F.create_map(*(F.lit(int(x)) for item in room.items() for x in item)) if room else F.lit(None).cast("map<int,int>")
+    ranked = sizes.withColumn("room", F.coalesce(F.try_element_at(room, F.col("shard")), F.lit(0)) - F.col("away")).withColumns({
         "size": F.sum("members").over(group),
         "earlier": F.coalesce(F.sum(F.col("members") + F.col("room")).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))})
     return ranked.where("earlier < size").groupBy("group").agg(
@@ -66,21 +103,23 @@ def _targets(linked: DataFrame, free: dict[int, int]) -> DataFrame:
 
 def propagated(rows: DataFrame, rounds: int) -> DataFrame:
     """Move rows ``(part, row, group, shard)`` between shards; ``group`` is null for rows without links."""
-    rows = materialize(rows)
-    for _ in range(rounds):
+    rows, idle = materialize(rows), 0
+    for turn in range(rounds):
         free = {r["shard"]: r["count"] for r in rows.where("group is null").groupBy("shard").count().collect()}
         linked = rows.where("group is not null")
-        targets = _targets(linked, free)
+        targets = _targets(linked, free, turn)
         pick = F.get("homes", F.pmod(F.xxhash64("row"), F.size("homes")).cast("int"))
         asked = rows.join(targets, "group", "left").withColumn(
             "to", F.when((F.size("homes") > 0) & ~F.array_contains("home", F.col("shard")), pick)).drop("home", "homes")
         asked = materialize(asked.withColumn("to", F.coalesce("to", F.when(F.col("group").isNull(), F.lit(-1)), F.col("shard"))))
         wanted = {(r["shard"], r["to"]): r["count"] for r in
                   asked.where("to >= 0 and to <> shard").groupBy("shard", "to").count().collect()}
+        idle = 0 if wanted else idle + 1
+        if idle == 2:
+            break
         moves, returns = exchanges(wanted, free)
-        if not sum(moves.values()):
-            return asked.drop("to")
-        rows = materialize(_moved(asked, moves, returns))
+        if sum(moves.values()):
+            rows = materialize(_moved(asked, moves, returns))
     return rows
 
 

@@ -184,6 +184,21 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sharding.balanced(docs.limit(0)).count() == 0
 
 
+def test_copies_meet_where_every_text_has_one(spark):
+    docs = spark.createDataFrame([(i, f"text {i % 600}") for i in range(1200)], "doc_id long, text string").repartition(5)
+    places, sizes = defaultdict(set), Counter()
+    for r in sharding.balanced(docs, shards=7).collect():
+        places[r["doc_id"] % 600].add(r["shard"])
+        sizes[r["shard"]] += 1
+    assert max(sizes.values()) - min(sizes.values()) <= 1
+    assert sum(len(p) == 1 for p in places.values()) >= 580
+
+
+def test_moves_in_a_ring_take_place():
+    moves, returns = sharding.exchanges({(0, 1): 3, (1, 2): 2, (2, 0): 4, (2, 3): 1}, {})
+    assert {k: n for k, n in moves.items() if n} == {(0, 1): 2, (1, 2): 2, (2, 0): 2} and not any(returns.values())
+
+
 def test_moves_keep_every_shard_size():
     moves, returns = sharding.exchanges({(0, 1): 5, (1, 0): 2, (2, 1): 4}, {1: 4, 2: 9})
     change = Counter()
