@@ -1,8 +1,8 @@
 """Personal data in texts, and the words that give it away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by pattern. They are
-the protected entities. A word near an entity may reveal it even when the entity itself is
-hidden, as a name does that always stands beside one address. How strongly is estimated
+the protected entities. A word in the same text may reveal one even when the entity is
+hidden, as a name does that always comes with one address. How strongly is estimated
 from co-occurrence in the whole corpus: the pointwise mutual information of word and
 entity, as a share of the entity's own information. Words above a threshold are
 generalised, and those that all but name the entity are removed.
@@ -32,15 +32,13 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"\S+")
 EDGES = string.punctuation + "«»„“”‘’…–—"
 
-#: Words looked at on either side of an entity, within so many characters of its line.
-NEARBY, REACH = 6, 120
-#: Different surroundings in which word and entity must meet before the estimate counts.
+#: Different texts in which word and entity must meet before the estimate counts.
 SUPPORT = 3
 #: Share of the entity's information from which a word is generalised, and removed.
 GENERALISED, REMOVED = 0.9, 0.97
 
-FOUND = ("spans array<struct<kind:int,start:int,stop:int>>,"
-         " near array<struct<entity:bigint,term:bigint,context:bigint,start:int,stop:int>>")
+FOUND = ("spans array<struct<kind:int,start:int,stop:int>>, entities array<bigint>,"
+         " words array<struct<term:bigint,start:int,stop:int>>")
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -80,32 +78,24 @@ def _hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text) - (1 << 63)
 
 
-def surroundings(text: str, start: int, stop: int) -> list[tuple[str, int, int]]:
-    """``(term, start, stop)`` of the words around a span, on its line."""
-    low = max(text.rfind("\n", max(0, start - REACH), start) + 1, start - REACH, 0)
-    high = text.find("\n", stop, stop + REACH)
-    high = min(stop + REACH, len(text)) if high < 0 else high
-    before = [m for m in WORD.finditer(text, low, start) if m.start() > low or low == 0 or text[low - 1].isspace()][-NEARBY:]
-    after = [m for m in WORD.finditer(text, stop, high) if m.end() < high or high == len(text) or text[high].isspace()][:NEARBY]
-    return [(t, m.start(), m.end()) for m in before + after if len(t := term(m.group())) > 2]
+def words_beside(text: str, found: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """``(term, start, stop)`` of all words of a text that overlap none of the entities ``found``."""
+    taken = sorted((a, b) for _, a, b in found)
+    reach = np.maximum.accumulate([0, *(b for _, b in taken)])
+    words = [(t, *m.span()) for m in WORD.finditer(text) if len(t := term(m.group())) > 2]
+    before = np.searchsorted([a for a, _ in taken], [b for _, _, b in words])
+    return [(_hash(t), a, b) for (t, a, b), i in zip(words, before) if reach[i] <= a]
 
 
 def _find(texts: pd.Series) -> pd.DataFrame:
-    spans, near = [], []
+    spans, named, words = [], [], []
     for text in texts:
         text = text or ""
         spans.append(found := entities(text))
-        taken, close = sorted((a, b) for _, a, b in found), []
-        starts = np.array([a for a, _ in taken])
-        reach = np.maximum.accumulate([b for _, b in taken]) if taken else []
-        free = lambda a, b: not (i := np.searchsorted(starts, b)) or reach[i - 1] <= a
-        for kind, start, stop in found:
-            value = text[start:stop].lower() if kind == 0 else re.sub("[^0-9.]" if kind == 1 else "[^0-9]", "", text[start:stop])
-            around = [w for w in surroundings(text, start, stop) if free(w[1], w[2])]
-            context = _hash(" ".join(w[0] for w in around))
-            close += [(_hash(f"{kind}:{value}"), _hash(t), context, a, b) for t, a, b in around]
-        near.append(close)
-    return pd.DataFrame({"spans": pd.Series(spans, dtype=object), "near": pd.Series(near, dtype=object)})
+        values = {(kind, text[a:b].lower() if kind == 0 else re.sub("[^0-9.]" if kind == 1 else "[^0-9]", "", text[a:b])) for kind, a, b in found}
+        named.append([_hash(f"{kind}:{value}") for kind, value in values])
+        words.append(words_beside(text, found) if found else [])
+    return pd.DataFrame({"spans": pd.Series(spans, dtype=object), "entities": pd.Series(named, dtype=object), "words": pd.Series(words, dtype=object)})
 
 
 def document_terms(texts: list[str | None]) -> np.ndarray:
@@ -115,26 +105,31 @@ def document_terms(texts: list[str | None]) -> np.ndarray:
     return (np.array(hashes, np.uint64) - np.uint64(1 << 63))[None, :]
 
 
-def disclosure(near: DataFrame, docs: DataFrame) -> DataFrame:
+def disclosure(found: DataFrame, docs: DataFrame) -> DataFrame:
     """``(entity, term, degree)`` of the words that reveal an entity at least to the degree ``GENERALISED``.
 
-    Meetings in equal surroundings count once, so copies of one document prove nothing.
-    A term's frequency is that over all documents.
+    Word and entity meet in every text that holds both. Equal texts count once, so copies of one
+    document prove nothing.
     """
-    met = near.select("entity", "term", "context").distinct()
-    together = met.groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= SUPPORT)
-    alone = met.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("alone"))
     parts = docs.select("text").mapInArrow(lambda b: counted(b, document_terms), "word long, n long")
-    frequency = parts.groupBy(F.col("word").alias("term")).agg(F.sum("n").alias("documents"))
+    frequency = parts.groupBy(F.col("word").alias("term")).agg(F.sum("n").alias("documents")).where(F.col("documents") >= SUPPORT)
     total = F.lit(max(docs.count(), 2)).cast("double")
+    held = found.select("text_hash", F.explode("entities").alias("entity")).distinct()
+    alone = held.groupBy("entity").agg(F.count("*").alias("alone")).where(F.col("alone") >= SUPPORT)
     information = F.log(F.greatest(total / F.col("alone"), F.lit(1.0 + 1e-9)))
-    degree = 1 - F.log(F.greatest(F.col("documents") / F.col("together"), F.lit(1.0))) / information
-    return (together.join(alone, "entity").join(frequency, "term")
-            .select("entity", "term", degree.alias("degree")).where(F.col("degree") >= GENERALISED))
+    # A word in more documents can't reach the degree, even if it stands in every text with the entity.
+    most = F.col("alone") * F.exp((1 - GENERALISED) * F.col("information")) * (1 + 1e-9)
+    held = held.join(alone.withColumn("information", information).withColumn("most", most), "entity")
+    words = found.join(held.select("text_hash").distinct(), "text_hash", "left_semi")
+    words = words.select("text_hash", F.explode("words.term").alias("term")).distinct().join(frequency, "term")
+    together = words.join(held, "text_hash").where("documents <= most").groupBy("entity", "term").agg(
+        F.count("*").alias("together"), F.max("documents").alias("documents"), F.max("information").alias("information"))
+    degree = 1 - F.log(F.greatest(F.col("documents") / F.col("together"), F.lit(1.0))) / F.col("information")
+    return together.where(F.col("together") >= SUPPORT).select("entity", "term", degree.alias("degree")).where(F.col("degree") >= GENERALISED)
 
 
 def examined(docs: DataFrame, keep_row: bool = False) -> DataFrame:
-    """One row per document with its personal data ``spans`` and the revealing ``terms`` near them.
+    """One row per document with its personal data ``spans`` and the revealing ``terms`` in it.
 
     ``spans`` has ``kind`` (index in ``KINDS``), ``start`` and ``stop`` in characters; ``terms`` has
     ``start``, ``stop`` and ``degree``, and never overlaps a span. With ``keep_row`` the input
@@ -143,13 +138,15 @@ def examined(docs: DataFrame, keep_row: bool = False) -> DataFrame:
     """
     find = F.pandas_udf(_find, FOUND)
     row = [F.struct("*").alias("doc")] if keep_row else []
-    found = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), *row, find("text").alias("found"))
-    found = stored(found.select("doc_id", "row", *(["doc"] if keep_row else []), "found.*"), "privacy")
-    near = found.select("row", F.explode("near").alias("n")).select("row", "n.*")
-    revealing = near.join(disclosure(near, docs), ["entity", "term"])
-    terms = revealing.groupBy("row", "start", "stop").agg(F.max("degree").alias("degree"))
-    terms = terms.groupBy("row").agg(F.collect_list(F.struct("start", "stop", "degree")).alias("terms"))
-    return found.drop("near").join(terms, "row", "left").withColumn("terms", F.coalesce("terms", F.expr("array()")))
+    found = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("text_hash"), *row, find("text").alias("found"))
+    found = stored(found.select("doc_id", "row", "text_hash", *(["doc"] if keep_row else []), "found.*"), "privacy")
+    revealing = found.select("row", F.explode("entities").alias("entity")).join(disclosure(found, docs), "entity")
+    revealing = revealing.groupBy("row", "term").agg(F.max("degree").alias("degree"))
+    revealing = revealing.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("term", "degree"))).alias("degrees"))
+    place = lambda w: F.struct(w["start"].alias("start"), w["stop"].alias("stop"), F.try_element_at("degrees", w["term"]).alias("degree"))
+    terms = F.filter(F.transform("words", place), lambda t: t["degree"].isNotNull())
+    return found.join(revealing, "row", "left").withColumn("terms", F.coalesce(terms, F.expr("array()"))).drop(
+        "text_hash", "entities", "words", "degrees")
 
 
 def hidden(text: str | None, spans, terms) -> str | None:

@@ -182,6 +182,15 @@ def test_words_that_reveal_an_entity_are_hidden(spark):
     assert got[500] == "seldom words beside <EMAIL> here"
 
 
+def test_revealing_words_are_hidden_in_the_whole_text(spark):
+    # Made-up names and addresses: the name stands lines away from the address, and twice.
+    rows = [(i, f"Ostrava wrote:\n{prose(i, 60)}\n\nOstrava\n\no@example.org") for i in range(8)]
+    rows += [(100 + i, prose(100 + i, 60)) for i in range(300)]
+    got = {r["doc_id"]: r["text"] for r in privacy.sanitised(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all("Ostrava" not in got[i] and "<EMAIL>" in got[i] for i in range(8))
+    assert all(got[i] == t for i, t in rows[8:])
+
+
 def test_spans_are_listed_in_order(spark, odd):
     docs = spark.createDataFrame(list(enumerate(PERSONAL)), "doc_id long, text string")
     for row in privacy.examined(docs).select("doc_id", privacy.listed(F.col("spans")).alias("s")).collect():
