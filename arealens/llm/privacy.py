@@ -108,16 +108,16 @@ def document_terms(texts: list[str | None]) -> np.ndarray:
 def disclosure(found: DataFrame, docs: DataFrame) -> DataFrame:
     """``(entity, term, degree)`` of the words that reveal an entity at least to the degree ``GENERALISED``.
 
-    Word and entity meet in every text that holds both. Equal texts count once, so copies of one
-    document prove nothing.
+    Word and entity meet in every text that holds both. Equal texts count once on all sides, so copies of one
+    document prove nothing and hide nothing.
     """
-    parts = docs.select("text").mapInArrow(lambda b: counted(b, document_terms), "word long, n long")
+    parts = docs.select("text").distinct().mapInArrow(lambda b: counted(b, document_terms), "word long, n long")
     frequency = parts.groupBy(F.col("word").alias("term")).agg(F.sum("n").alias("documents")).where(F.col("documents") >= SUPPORT)
-    total = F.lit(max(docs.count(), 2)).cast("double")
+    total = F.lit(max(docs.select(F.xxhash64("text")).distinct().count(), 2)).cast("double")
     held = found.select("text_hash", F.explode("entities").alias("entity")).distinct()
     alone = held.groupBy("entity").agg(F.count("*").alias("alone")).where(F.col("alone") >= SUPPORT)
     information = F.log(F.greatest(total / F.col("alone"), F.lit(1.0 + 1e-9)))
-    # A word in more documents can't reach the degree, even if it stands in every text with the entity.
+    # A word in more texts can't reach the degree, even if it stands in every text with the entity.
     most = F.col("alone") * F.exp((1 - GENERALISED) * F.col("information")) * (1 + 1e-9)
     held = held.join(alone.withColumn("information", information).withColumn("most", most), "entity")
     words = found.join(held.select("text_hash").distinct(), "text_hash", "left_semi")

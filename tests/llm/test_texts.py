@@ -191,6 +191,16 @@ def test_revealing_words_are_hidden_in_the_whole_text(spark):
     assert all(got[i] == t for i, t in rows[8:])
 
 
+def test_copies_neither_hide_nor_prove_a_revealing_word(spark):
+    # Made-up names and addresses. Three texts are copied 100 times each; one contact line stands in eight different texts.
+    rows = [(i, f"{prose(i % 3, 30)} Ostrava o@example.org") for i in range(300)]
+    rows += [(300 + i, f"{prose(300 + i, 30)}\nwrite to Zagreb at z@example.org today") for i in range(8)]
+    rows += [(1000 + i, prose(1000 + i, 30)) for i in range(300)]
+    got = {r["doc_id"]: r["text"] for r in privacy.sanitised(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any("Ostrava" in t or "Zagreb" in t for t in got.values())
+    assert all(got[i] == t for i, t in rows[308:])
+
+
 def test_spans_are_listed_in_order(spark, odd):
     docs = spark.createDataFrame(list(enumerate(PERSONAL)), "doc_id long, text string")
     for row in privacy.examined(docs).select("doc_id", privacy.listed(F.col("spans")).alias("s")).collect():
