@@ -34,7 +34,7 @@ def sentences(text: str) -> list[tuple[int, int, list[str]]]:
     return [s for s in found if s[2]]
 
 
-def runs(text: str | None, least: int = 3, least_words: int = 20, long_words: int = 50) -> Iterator[tuple[int, int, int]]:
+def runs(text: str | None, least: int = 2, least_words: int = 20, long_words: int = 50) -> Iterator[tuple[int, int, int]]:
     """``(hash, start, stop)`` of the shortest runs that begin or end at each sentence.
 
     A run has ``least`` sentences and ``least_words`` words, or ``long_words`` words, so that

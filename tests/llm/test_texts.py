@@ -140,6 +140,17 @@ def test_repeated_passages_stay_once(spark):
     assert got[13] == got[14] == texts[13]
 
 
+def test_two_whole_sentences_of_a_passage_cut_off_inside_others_are_found(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    passage = f"{words('a', 15)}. {words('b', 12)}. {words('c', 12)}. {words('d', 15)}"
+    own = [f"{words(f'x{i}', 9)} {passage} {words(f'y{i}', 9)}." for i in range(2)]
+    short = "Two short sentences. They stay everywhere."
+    docs = spark.createDataFrame([*enumerate(own), (2, short), (3, short)], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in spans.without_repeats(docs).collect()}
+    assert got[0] == own[0] and got[2] == got[3] == short
+    assert got[1] == own[1].replace(f"{words('b', 12)}. {words('c', 12)}. ", "")
+
+
 def test_cuts_leave_odd_rows_whole(odd):
     got = sorted(spans.without_repeats(odd).select("doc_id", "text", "row").collect(), key=str)
     assert len(got) == odd.count()
