@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from arealens.functions.geo import haversine_m
 from arealens.operators.cleaning import apply_rules, page_records, point_from_text
+from arealens.session import materialize
 
 
 def global_rules(rules: DataFrame, target: str):
@@ -24,19 +25,22 @@ def place_rows(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
     city is the first row's Place cell after the place rules of all cities;
     area_id is its Code cell; lat and lon come from the second row's
-    ``lat/lon`` cell and are both null when anything is missing.
+    ``lat/lon`` cell and are both null when anything is missing. The rules run
+    once for each different Place text, not for each record.
     """
     recs = page_records(pages, 2)
     lat, lon = point_from_text(F.get(F.col("second_row"), 0))
-    with_rules = recs.withColumn("place_rules", global_rules(rules, "place"))
-    return with_rules.select(
+    read = materialize(recs.select(
         "page_id",
         F.col("record_idx").cast("int"),
-        apply_rules(F.get(F.col("first_row"), 1), F.col("place_rules")).alias("city"),
+        F.get(F.col("first_row"), 1).alias("place"),
         F.get(F.col("first_row"), 2).alias("area_id"),
         lat.alias("lat"),
         lon.alias("lon"),
-    )
+    ))
+    names = read.select("place").distinct().withColumn("place_rules", global_rules(rules, "place"))
+    cities = names.select("place", apply_rules(F.col("place"), F.col("place_rules")).alias("city"))
+    return read.join(cities, "place", "left").select("page_id", "record_idx", "city", "area_id", "lat", "lon")
 
 
 def place_quarantine(pages: DataFrame, rules: DataFrame) -> DataFrame:

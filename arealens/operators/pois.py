@@ -80,3 +80,10 @@ def poi_upsert(pois: DataFrame, changes: DataFrame) -> DataFrame:
 def poi_snapshot_asof(pois: DataFrame, changes: DataFrame, at) -> DataFrame:
     """The POI table as it stood at ``at``: only changes with changed_at <= at count."""
     return poi_upsert(pois, changes.where(F.col("changed_at") <= F.lit(at)))
+
+
+def located_changes(changes: DataFrame, pois: DataFrame) -> DataFrame:
+    """Changes with a position: their own, or that of their POI in the export where they have none."""
+    own = changes.where("lat is not null and lon is not null")
+    at = pois.where("lat is not null and lon is not null").select("poi_id", "lat", "lon").dropDuplicates(["poi_id"])
+    return own.unionByName(changes.where("lat is null or lon is null").drop("lat", "lon").join(at, "poi_id").select(changes.columns))

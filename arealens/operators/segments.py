@@ -118,11 +118,17 @@ def fit_segments(
     )
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(data)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
+    while len(centers) < k:  # MLlib returns fewer where many areas share a profile; far vectors fill up
+        labeled = assign_to(vectors, _centroid_literal(spark, centers))
+        far = labeled.where("distance > 0").orderBy(F.desc("distance"), *KEY).select("vec").first()
+        if far is None:  # fewer than k different vectors
+            break
+        centers.append(list(far["vec"]))
     for _ in range(refine_iter):
         labeled = assign_to(vectors, _centroid_literal(spark, centers))
         means = _means(labeled)
         new = [means.get(i, c) for i, c in enumerate(centers)]
-        empty = [i for i in range(k) if i not in means]
+        empty = [i for i in range(len(centers)) if i not in means]
         if empty:  # an emptied cluster starts again from the vector farthest from its centre
             far = labeled.where("distance > 0").orderBy(F.desc("distance"), *KEY).limit(len(empty)).select("vec").collect()
             for i, row in zip(empty, far):

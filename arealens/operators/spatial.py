@@ -10,6 +10,7 @@ and adaptive execution can split a dense cube across tasks.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, Window
@@ -84,6 +85,33 @@ def cap_nearest(pairs: DataFrame, limit: int = 100) -> DataFrame:
     return pairs.withColumn("rank", F.dense_rank().over(w)).where(F.col("rank") <= limit).distinct()
 
 
+def nearest_others(points: DataFrame, k: int, first_radius_m: float = 1000.0) -> DataFrame:
+    """The ``k`` nearest other areas of each area in its city: ``city, area_id, near_id, distance_m``.
+
+    Searches small circles first. Only areas with too few others inside go on to larger ones, so dense
+    cities never compare all their areas. Ties go to the smaller id; a small city gives all it has.
+    """
+    located = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(*AREA, "lat", "lon")
+    size = located.groupBy("city").agg(F.least(F.count("*") - 1, F.lit(k)).alias("wanted"))
+    left = materialize(located.join(size, "city").where("wanted > 0"))
+    others = left.select("city", F.col("area_id").alias("near_id"), F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"))
+    radius, found = first_radius_m, []
+    while not left.isEmpty():
+        around = left.select("*", cube_cell(F.col("lat"), F.col("lon"), radius).alias("c")).select("*", F.explode(neighbour_offsets()).alias("o")).select(
+            *left.columns, *((F.col(f"c.{c}") + F.col(f"o.d{c[1]}")).alias(c) for c in CELL))
+        cells = others.select("*", cube_cell(F.col("p_lat"), F.col("p_lon"), radius).alias("c")).select(*others.columns, "c.*")
+        distance = haversine_m(F.col("lat"), F.col("lon"), F.col("p_lat"), F.col("p_lon"))
+        pairs = around.join(cells, ["city", *CELL]).where("area_id <> near_id").withColumn("distance_m", distance).where(
+            (F.col("distance_m") <= radius) | (radius > 2 * EARTH_RADIUS_M))
+        order = Window.partitionBy(*AREA).orderBy("distance_m", "near_id")
+        near = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        near = materialize(near.select(*AREA, "near_id", "distance_m", "wanted"))
+        done = near.groupBy(*AREA).agg(F.count("*").alias("n"), F.max("wanted").alias("most")).where("n >= most").select(*AREA)
+        found.append(near.join(done, AREA, "left_semi").drop("wanted"))
+        left, radius = materialize(left.join(done, AREA, "left_anti")), radius * 4
+    return reduce(DataFrame.union, found) if found else left.select(*AREA, F.col("area_id").alias("near_id"), F.col("lat").alias("distance_m"))
+
+
 def nearest_poi(areas: DataFrame, pois: DataFrame, first_side_m: float = 500.0, growth: int = 8) -> DataFrame:
     """Each area's nearest POI at any distance (ties to the smaller poi_id).
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arealens.operators import cleaning, geography, pois as poi_ops, pricing, profiles, segments
+from arealens.operators import (cleaning, geography, hotspots, pois as poi_ops, pricing, profiles, regions, segments, spatial, totals,
+                                validity)
 from arealens.plans import inputs as I
 from arealens.session import input_dir
 from arealens.sources import rent_csv, venue_json
@@ -183,3 +184,59 @@ def marker_features_job(spark: SparkSession, data_dir: str, out: str | None = No
     features = write_table(segments.marker_features(I.fixed_segments(spark, data_dir)), f"{root}/marker_features")
     segments.feature_collections(features).write.mode("overwrite").partitionBy("city").text(f"{root}/map")
     return features
+
+
+def clean_pois(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable POIs, one row per id."""
+    return poi_ops.with_quality(I.table(spark, data_dir, "pois")).where("reason is null").drop("reason")
+
+
+def rent_regions_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Connected regions of similar rent in each city."""
+    return write_table(regions.rent_regions(I.area_price_table(spark, data_dir)), f"{_root(spark, 'rent_regions', out, data_dir)}/region")
+
+
+def rent_spatial_test_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Test per city whether areas with similar rents lie together."""
+    return write_table(regions.rent_spatial_test(I.area_price_table(spark, data_dir)), f"{_root(spark, 'rent_spatial_test', out, data_dir)}/test")
+
+
+def venue_hotspots_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Dense venue districts; each member POI's district is written too."""
+    root = _root(spark, "venue_hotspots", out, data_dir)
+    members = write_table(hotspots.hotspot_members(clean_pois(spark, data_dir)), f"{root}/poi_hotspot")
+    return write_table(hotspots.hotspots(members), f"{root}/hotspot")
+
+
+def venue_duplicates_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """POIs listed under several ids; the POI table without the surplus ids is written too."""
+    root = _root(spark, "venue_duplicates", out, data_dir)
+    found = write_table(hotspots.venue_duplicates(clean_pois(spark, data_dir)), f"{root}/duplicate")
+    rest = poi_ops.poi_dedup(I.table(spark, data_dir, "pois")).join(found.where("not keep").select("poi_id"), "poi_id", "left_anti")
+    write_table(rest, f"{root}/poi")
+    return found
+
+
+def search_time_rents_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The rent that each venue search's area had at that time; the dated area rents are written too."""
+    root = _root(spark, "search_time_rents", out, data_dir)
+    sheets, rules = I.table(spark, data_dir, "rent_sheets"), I.table(spark, data_dir, "name_rules")
+    rents = write_table(validity.area_rents(sheets, rules, I.bridge(spark, data_dir)), f"{root}/area_rent")
+    found = validity.search_time_rents(I.table(spark, data_dir, "venue_responses"), validity.sheet_periods(sheets), rents)
+    return write_table(found, f"{root}/search_rent")
+
+
+def market_totals_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Venues, areas and rents with totals per city, cluster and category."""
+    root = _root(spark, "market_totals", out, data_dir)
+    venues = write_table(I.capped(spark, data_dir), f"{root}/area_venue")
+    segments_table = write_table(I.fixed_segments(spark, data_dir, venues), f"{root}/area_segment")
+    return write_table(totals.market_totals(venues, segments_table), f"{root}/total")
+
+
+def changed_pois_by_period_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Changed POIs near a city's areas in every span of months, from stored monthly summaries."""
+    root = _root(spark, "changed_pois_by_period", out, data_dir)
+    changes = poi_ops.located_changes(I.table(spark, data_dir, "poi_changes").drop("name", "category"), I.table(spark, data_dir, "pois"))
+    near = spatial.within_radius(I.points(spark, data_dir), changes, I.SEARCH_RADIUS_M, carry=["change_id", "changed_at"])
+    return write_table(totals.changes_by_period(write_table(totals.monthly_changes(near), f"{root}/month")), f"{root}/period")

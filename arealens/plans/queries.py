@@ -7,10 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arealens.operators import cleaning, estimates, geography, history, pois as poi_ops, pricing, profiles, segments, spatial
+from arealens.operators import cleaning, estimates, geography, history, names, pois as poi_ops, pricing, profiles, segments, spatial
 from arealens.plans import inputs as I
 from arealens.session import materialize
-from arealens.sources import html_tables, venue_json
+from arealens.sources import html_tables, rent_csv, venue_json
 
 KEY = ["city", "area_id"]
 
@@ -382,3 +382,21 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Place names and addresses ------------------------------------------------------------------
+
+def used_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every use of a place name that may be misspelt: directory records, and priced districts the bridge lacks."""
+    pages = I.latest_pages(spark, data_dir)
+    places = cleaning.page_records(pages, 2).select("page_id", F.get("first_row", 1).alias("name")).join(pages.select("page_id", "country"), "page_id")
+    sheets = I.table(spark, data_dir, "rent_sheets")
+    lines = rent_csv.read_rent_csv(sheets).where("valid").select("sheet_id", "city", "district")
+    lines = lines.join(I.table(spark, data_dir, "district_codes").select("city", "district"), ["city", "district"], "left_anti")
+    districts = lines.join(sheets.select("sheet_id", "country"), "sheet_id").select("country", F.col("district").alias("name"))
+    return places.select("country", "name").union(districts)
+
+
+def name_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A known place for every unknown place name, where one is at most two letters away."""
+    return names.name_repairs(used_names(spark, data_dir), I.table(spark, data_dir, "gazetteer"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,3 +72,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new folder below the work folder and read it back.
+
+    For loops that feed each round's table into the next. A checkpoint hands on what Spark has
+    inferred about its columns, which can double with every self-join; a written table starts afresh.
+    """
+    path = f"{work_dir(df.sparkSession)}/arealens/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

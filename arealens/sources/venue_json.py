@@ -19,13 +19,14 @@ def parsed_body(body: Column) -> Column:
 
 
 def readable(body: Column) -> Column:
-    """True when the body is one valid JSON value, whatever its fields hold.
+    """True when the body is one valid JSON value, whatever its fields hold and however often they are named.
 
-    As the only element of an array it can't be followed by anything else.
+    The value is read as text, both as an object's field and as the only element of an array.
+    No text can close both of these early, so nothing may follow the value.
     """
-    value = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    element = lambda i: F.try_variant_get(value, f"$[{i}]", "variant")
-    return element(0).isNotNull() & element(1).isNull()
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
+    field = F.from_json(F.concat(F.lit('{"value":'), body, F.lit("}")), "value STRING, broken STRING", strict)
+    return field["broken"].isNull() & F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
 
 
 def first_group_items(parsed: Column) -> Column:
