@@ -120,3 +120,20 @@ def geocode(sheets: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return wanted.join(best, ["key", "country"], "left").select(
         "city", "country", F.col("g.place_id").alias("place_id"), F.col("g.lat").alias("lat"), F.col("g.lon").alias("lon")
     )
+
+
+def geocode_addresses(addresses: DataFrame, area_geo: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Find the point of each different address text: ``address, level, lat, lon``.
+
+    An address reads ``TOWN, COUNTRY`` or ``12345 TOWN, COUNTRY``, and the country follows the last comma. With a known
+    postal code its area's point counts and ``level`` is ``area``. Otherwise it is that of the town in the
+    gazetteer (see ``geocode``) and ``level`` is ``place``. All three are null where neither is known.
+    """
+    part = lambda pattern, group: F.regexp_extract("address", pattern, group)
+    pattern = r"(?s)^(?:([0-9]{5}) )?(.*), (.*?)$"
+    read = addresses.select("address").distinct().select(
+        "address", part(pattern, 1).alias("area_id"), part(pattern, 2).alias("city"), part(pattern, 3).alias("country"))
+    areas = area_geo.where("lat is not null and lon is not null").select("city", "area_id", F.struct(F.lit("area").alias("level"), "lat", "lon").alias("area"))
+    towns = geocode(read, gazetteer).where("place_id is not null").select("city", "country", F.struct(F.lit("place").alias("level"), "lat", "lon").alias("town"))
+    found = read.join(areas, ["city", "area_id"], "left").join(towns, ["city", "country"], "left")
+    return found.select("address", F.coalesce("area", "town").alias("at")).select("address", "at.level", "at.lat", "at.lon")

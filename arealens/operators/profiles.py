@@ -161,3 +161,39 @@ def venue_source_check(areas: DataFrame, found: DataFrame, pairs: DataFrame, sha
     out = out.join(share_distance(shares, category_shares(found)), KEY, "left")
     counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_service", "n_found", "n_pois")]
     return out.select(*KEY, *counts, "profile_distance")
+
+
+def district_profiles(bridge: DataFrame, prices: DataFrame, pairs: DataFrame, k: int = 10) -> DataFrame:
+    """One row per city and district: rent, postal areas, nearby venues and main categories.
+
+    ``pairs`` holds the POIs near each area with their category. One near two areas of a district counts once.
+    """
+    own = bridge.select("city", "district", F.col("postal_code").alias("area_id")).distinct()
+    areas = own.groupBy("city", "district").agg(F.count("*").alias("n_areas"))
+    venues = own.join(pairs.select(*KEY, "poi_id", "category"), KEY).groupBy("city", "district", "poi_id").agg(F.max("category").alias("category"))
+    counts = venues.groupBy("city", "district", "category").agg(F.count("*").alias("n"))
+    ranked = F.array_sort(F.collect_list(F.when(F.col("category").isNotNull(), F.struct((-F.col("n")).alias("n"), "category"))))
+    tops = counts.groupBy("city", "district").agg(F.sum("n").alias("n_venues"), F.transform(F.slice(ranked, 1, k), lambda x: x["category"]).alias("top"))
+    rows = areas.join(prices, ["city", "district"], "left").join(tops, ["city", "district"], "left")
+    none = F.array().cast("array<string>")
+    return rows.select("city", "district", "price", "n_areas", F.coalesce("n_venues", F.lit(0)).cast("long").alias("n_venues"), F.coalesce("top", none).alias("top_categories"))
+
+
+def category_rent_links(area_prices: DataFrame, shares: DataFrame) -> DataFrame:
+    """How each city's rents go along with the share of each venue category.
+
+    An area without the category counts with share 0. Sums over the areas that have it are enough for that, so no row is made for the others.
+    """
+    keys = shares.select(*KEY).distinct()
+    areas = area_prices.select(*KEY, "price").join(keys, KEY)
+    mean = areas.groupBy("city").agg(F.avg("price").alias("mean"))
+    rows = areas.join(mean, "city").withColumn("z", F.col("price") - F.col("mean"))
+    city = rows.groupBy("city").agg(F.count("*").alias("n"), F.sum("price").alias("total"), F.sum(F.col("z") ** 2).alias("zz"))
+    of = rows.join(shares.select(*KEY, "category", "share"), KEY).groupBy("city", "category").agg(
+        F.count("*").alias("n_with"), F.sum("price").alias("with"), F.sum("share").alias("s"), F.sum(F.col("share") ** 2).alias("ss"), F.sum(F.col("share") * F.col("z")).alias("sz"))
+    spread = F.col("ss") - F.col("s") ** 2 / F.col("n")
+    enough = (F.col("n") >= 3) & (F.col("zz") / F.col("n") >= 1e-12) & (spread / F.col("n") >= 1e-12)
+    return of.join(city, "city").select(
+        "city", "category", F.col("n").alias("n_areas"), "n_with", (F.col("with") / F.col("n_with")).alias("mean_with"),
+        F.when(F.col("n") > F.col("n_with"), (F.col("total") - F.col("with")) / F.nullif(F.col("n") - F.col("n_with"), F.lit(0))).alias("mean_without"),
+        F.when(enough, F.round(F.col("sz") / F.sqrt(F.col("zz") * F.when(spread > 0, spread)), 6)).alias("correlation"))

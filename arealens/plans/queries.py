@@ -400,3 +400,15 @@ def used_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A known place for every unknown place name, where one is at most two letters away."""
     return names.name_repairs(used_names(spark, data_dir), I.table(spark, data_dir, "gazetteer"))
+
+
+# Rents and venues together ------------------------------------------------------------------
+
+def district_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rent, postal areas, venues and main categories of every district."""
+    return profiles.district_profiles(materialize(I.bridge(spark, data_dir)), I.prices(spark, data_dir), I.pairs(spark, data_dir))
+
+
+def category_rent_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which venue categories go along with high or low rents in each city."""
+    return profiles.category_rent_links(materialize(I.area_price_table(spark, data_dir)), materialize(I.shares(spark, data_dir)))

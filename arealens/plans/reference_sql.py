@@ -696,3 +696,24 @@ pairs AS (SELECT *, lag(ids) OVER (PARTITION BY city, area_id ORDER BY month) AS
 SELECT city, area_id, month, len(ids) AS n_venues, kinds AS n_categories,
        len(ids) - len(list_intersect(ids, earlier)) AS n_added, len(earlier) - len(list_intersect(ids, earlier)) AS n_gone
 FROM pairs WHERE earlier IS NOT NULL"""
+
+DISTRICT_PROFILES_SQL = f"""
+WITH bridge AS ({REPLACE_ALL_SQL}), price AS ({DISTRICT_PRICES_SQL}), near AS ({NEARBY_POIS_SQL}),
+category_of AS (SELECT DISTINCT poi_id, category FROM pois),
+venue AS (SELECT DISTINCT b.city, b.district, n.poi_id, c.category FROM bridge b JOIN near n ON n.city = b.city AND n.area_id = b.postal_code JOIN category_of c USING (poi_id)),
+counted AS (SELECT city, district, category, count(*) AS n FROM venue GROUP BY ALL),
+top AS (SELECT city, district, sum(n)::BIGINT AS n_venues, coalesce((list(category ORDER BY n DESC, category) FILTER (category IS NOT NULL))[1:10], []) AS tops FROM counted GROUP BY ALL)
+SELECT d.city, d.district, p.price, d.n_areas, coalesce(t.n_venues, 0) AS n_venues, coalesce(t.tops, []) AS top_categories
+FROM (SELECT city, district, count(DISTINCT postal_code) AS n_areas FROM bridge GROUP BY ALL) d
+LEFT JOIN price p ON p.city = d.city AND p.district = d.district LEFT JOIN top t ON t.city = d.city AND t.district = d.district
+"""
+
+CATEGORY_RENT_LINKS_SQL = f"""
+WITH price AS ({AREA_PRICES_SQL}), share AS ({CATEGORY_SHARES_SQL}),
+area AS (SELECT city, area_id, price FROM price SEMI JOIN share USING (city, area_id)),
+pair AS (SELECT a.city, c.category, a.price, coalesce(s.share, 0) AS share, s.share IS NOT NULL AS has
+         FROM area a JOIN (SELECT DISTINCT city, category FROM share SEMI JOIN area USING (city, area_id)) c USING (city) LEFT JOIN share s ON s.city = a.city AND s.area_id = a.area_id AND s.category = c.category)
+SELECT city, category, count(*) AS n_areas, count(*) FILTER (has) AS n_with, avg(price) FILTER (has) AS mean_with, avg(price) FILTER (NOT has) AS mean_without,
+       CASE WHEN count(*) >= 3 AND var_pop(price) >= 1e-12 AND var_pop(share) >= 1e-12 THEN round(corr(price, share), 6) END AS correlation
+FROM pair GROUP BY city, category
+"""

@@ -70,6 +70,8 @@ CASES = {
     "venue_source_check": (q.venue_source_check, R.VENUE_SOURCE_CHECK_SQL),
     "district_price_coverage": (q.district_price_coverage, R.DISTRICT_PRICE_COVERAGE_SQL),
     "area_venue_history": (q.area_venue_history, R.AREA_VENUE_HISTORY_SQL),
+    "district_profiles": (q.district_profiles, R.DISTRICT_PROFILES_SQL),
+    "category_rent_links": (q.category_rent_links, R.CATEGORY_RENT_LINKS_SQL),
     "table_shape": (q.table_shape, R.TABLE_SHAPE_SQL),
 }
 
