@@ -102,17 +102,19 @@ def nearest(vectors: DataFrame, is_query: str, most: int = 5, trees: int = TREES
 
     ``vectors`` has ``vec_id`` and ``vector`` (an array of numbers of one length), and ``is_query``
     is a condition on its rows. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
-    ``score``; ties go to the smaller vec_id. Equal vectors are indexed once, with
-    their smallest ids. Vectors that are null, zero or hold a null or non-finite number take
+    ``score``; ties go to the smaller vec_id. Vectors of one direction have the
+    same neighbours and are indexed once, with their smallest ids. Vectors that are null, zero or hold a null or non-finite number take
     no part, nor do rows without vec_id. Repeated rows count once.
     """
     usable = F.expr("vec_id is not null and size(vector) > 0 and forall(vector, x -> x is not null and not isnan(x)"
                     " and abs(x) < double('infinity')) and exists(vector, x -> x <> 0)")
     rows = vectors.select("vec_id", F.col("vector").cast("array<double>").alias("vector"), F.expr(is_query).alias("asks")).where(usable)
-    rows = stored(rows.withColumn("key", F.xxhash64("vector")), "vectors")
+    largest = F.array_max(F.transform("vector", F.abs))
+    direction = F.transform("vector", lambda x: F.round(x / F.col("largest"), 12) + 0.0)  # + 0.0: no negative zeros
+    rows = stored(rows.withColumn("largest", largest).withColumn("key", F.xxhash64(direction)).drop("largest"), "vectors")
     ids = rows.select("key", "vec_id").distinct().withColumn(
         "n", F.row_number().over(Window.partitionBy("key").orderBy("vec_id"))).where(F.col("n") <= most + 1).drop("n")
-    points = stored(rows.groupBy("key").agg(F.first("vector").alias("vector")), "points")
+    points = stored(rows.groupBy("key").agg(F.min_by("vector", F.struct("vec_id", "vector")).alias("vector")), "points")
     depth = min(max(math.ceil(math.log2(max(points.count(), 1) / BLOCK)), 0), 30)
     index = points.mapInPandas(lambda f: _blocks(f, trees, depth), "tree int, block long, key long, vector array<double>")
     index = stored(_packed(index, BLOCK).drop("pack"), "forest")
