@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from arealens.llm.counting import counted
 from arealens.llm.storage import stored
+from arealens.llm.suffixtree import passes, sieve
 from arealens.session import read_table
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -82,7 +83,7 @@ def words_beside(text: str, found: list[tuple[int, int, int]]) -> list[tuple[int
     """``(term, start, stop)`` of all words of a text that overlap none of the entities ``found``."""
     taken = sorted((a, b) for _, a, b in found)
     reach = np.maximum.accumulate([0, *(b for _, b in taken)])
-    words = [(t, *m.span()) for m in WORD.finditer(text) if len(t := term(m.group())) > 2]
+    words = [(t, *m.span()) for m in WORD.finditer(text) if (t := term(m.group()))]
     before = np.searchsorted([a for a, _ in taken], [b for _, _, b in words])
     return [(_hash(t), a, b) for (t, a, b), i in zip(words, before) if reach[i] <= a]
 
@@ -105,13 +106,25 @@ def document_terms(texts: list[str | None]) -> np.ndarray:
     return (np.array(hashes, np.uint64) - np.uint64(1 << 63))[None, :]
 
 
+def different_texts(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``work`` to a table ``text`` that holds every different text once.
+
+    Only texts that may have a copy are shuffled to find it. The others are worked on where they are.
+    """
+    hashes = docs.select(F.xxhash64("text").alias("gram")).groupBy("gram").agg(F.count("*").alias("n"))
+    bits = docs.sparkSession.sparkContext.broadcast(sieve(hashes.where("n > 1")))  # of fixed size
+    may_repeat = F.pandas_udf(lambda h: pd.Series(passes(bits.value, h.to_numpy().view(np.uint64))), "boolean")
+    marked = docs.select("text", may_repeat(F.xxhash64("text")).alias("repeats"))
+    return work(marked.where(~F.col("repeats")).select("text")).union(work(marked.where("repeats").select("text").distinct()))
+
+
 def disclosure(found: DataFrame, docs: DataFrame) -> DataFrame:
     """``(entity, term, degree)`` of the words that reveal an entity at least to the degree ``GENERALISED``.
 
     Word and entity meet in every text that holds both. Equal texts count once on all sides, so copies of one
     document prove nothing and hide nothing.
     """
-    parts = docs.select("text").distinct().mapInArrow(lambda b: counted(b, document_terms), "word long, n long")
+    parts = different_texts(docs, lambda texts: texts.mapInArrow(lambda b: counted(b, document_terms), "word long, n long"))
     frequency = parts.groupBy(F.col("word").alias("term")).agg(F.sum("n").alias("documents")).where(F.col("documents") >= SUPPORT)
     total = F.lit(max(docs.select(F.xxhash64("text")).distinct().count(), 2)).cast("double")
     held = found.select("text_hash", F.explode("entities").alias("entity")).distinct()
