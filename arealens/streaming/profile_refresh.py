@@ -22,6 +22,13 @@ RADIUS_M = 500.0
 LIMIT = 100
 SHARES_SCHEMA = "city STRING, area_id STRING, category STRING, n BIGINT, share DOUBLE"
 TOUCHED_SCHEMA = "city STRING, area_id STRING"
+INPUTS_SCHEMA = "pois STRING, points STRING"
+
+
+def _fingerprint(base: DataFrame, points: DataFrame) -> DataFrame:
+    """One row that changes with any row of the two tables."""
+    total = lambda table: table.agg(F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)")).cast("string")).scalar()
+    return base.sparkSession.range(1).select(total(base).alias("pois"), total(points).alias("points"))
 
 
 def _profile(points: DataFrame, poi_table: DataFrame) -> DataFrame:
@@ -55,7 +62,10 @@ def _near_ids(points: DataFrame, base: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def profile_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Category shares of every area point, refreshed by the POI change stream."""
+    """Category shares of every area point, refreshed by the POI change stream.
+
+    After a new POI export, a restart profiles all areas again.
+    """
     root = stream_root(spark, "profile_refresh_stream", data_dir)
     poi_ops.poi_dedup(read_table(spark, data_dir, "pois")).write.mode("overwrite").parquet(f"{root}/base")
     venue_json.area_points(read_table(spark, data_dir, "venue_responses")).write.mode("overwrite").parquet(
@@ -97,6 +107,15 @@ def profile_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = stream_table(spark, data_dir, "poi_changes")
     run_available(changes.writeStream.foreachBatch(refresh), f"{root}/checkpoint")
 
+    # Earlier batches saw other POIs or area points: put all areas right as of the last one.
+    seen, now = read_log(spark, f"{root}/inputs_seen", INPUTS_SCHEMA).first(), _fingerprint(base, points)
+    log = read_log(spark, change_log, CHANGE_LOG_SCHEMA, with_batch=True)
+    newest = log.agg(F.max("batch_id")).first()[0]
+    if seen is not None and seen != now.first() and newest is not None:
+        write_batch(_profile(points, merged_table(base, log.drop("batch_id"))), shares_log, newest)
+        write_batch(points.select("city", "area_id"), touched_log, newest)
+    write_batch(now, f"{root}/inputs_seen", 0)
+
     last = read_log(spark, touched_log, TOUCHED_SCHEMA, with_batch=True).groupBy("city", "area_id").agg(
         F.max("batch_id").alias("batch_id")
     )

@@ -47,6 +47,16 @@ def test_files_that_arrive_between_runs_are_added(spark, data_root, tmp_path, na
     assert_same_rows(got.collect(), duck_rows(source, sql))
 
 
+def test_profiles_follow_a_new_poi_export(spark, data_root, tmp_path):
+    source = f"{data_root}/sf0.001"
+    for table in ("pois", "poi_changes", "venue_responses"):
+        shutil.copy(f"{source}/{table}.parquet", tmp_path)
+    profile_refresh.profile_refresh_stream(spark, str(tmp_path))
+    pois = pq.read_table(f"{source}/pois.parquet")
+    pq.write_table(pois.slice(0, pois.num_rows // 2), tmp_path / "pois.parquet")  # the new export lacks half of the POIs
+    assert_same_rows(profile_refresh.profile_refresh_stream(spark, str(tmp_path)).collect(), duck_rows(str(tmp_path), R.PROFILE_REFRESH_STREAM_SQL))
+
+
 def test_change_volume_uses_utc_days_and_exact_lateness(spark):
     import datetime as dt
 
