@@ -21,13 +21,13 @@ _ROW = r"(?is)<tr\b" + TAG_REST + r">(.*?)(?=<tr\b|</tr\s*>|\z)"
 _CELL = r"(?is)<t[dh]\b(" + TAG_REST + r")>(.*?)(?=<t[dh]\b|</t[dh]\s*>|</tr\s*>|\z)"
 # A number attribute of a tag, looked for outside the quoted values of the others.
 _NUMBER = r"""(?i)^(?:[^"'\s]++|\s|"[^"]*+"|'[^']*+')*?(?<=[\s"'])%s\s*=\s*["']?\s*([0-9]+)"""
-# Browsers read no wider or longer cells than these.
-MAX_COLSPAN, MAX_ROWSPAN = 1000, 65534
+# Larger spans are taken for this one, so that a slip of the pen can't fill the memory.
+MAX_SPAN = 65534
 
 
-def _number(attributes: Column, name: str, most: int) -> Column:
+def _number(attributes: Column, name: str) -> Column:
     digits = F.regexp_extract(attributes, _NUMBER % name, 1)
-    return F.when(digits != "", F.least(F.coalesce(digits.try_cast("int"), F.lit(most)), F.lit(most)))
+    return F.when(digits != "", F.least(F.coalesce(digits.try_cast("int"), F.lit(MAX_SPAN)), F.lit(MAX_SPAN)))
 
 
 def _cells(row_html: Column) -> Column:
@@ -35,7 +35,7 @@ def _cells(row_html: Column) -> Column:
     texts = F.regexp_extract_all(row_html, F.lit(_CELL), 2)
 
     def spanned(text: Column, attr: Column) -> Column:
-        span = F.coalesce(_number(attr, "colspan", MAX_COLSPAN), F.lit(1))
+        span = F.coalesce(_number(attr, "colspan"), F.lit(1))
         return F.array_repeat(clean_cell_text(text), F.greatest(span, F.lit(1)))
 
     return F.flatten(F.zip_with(texts, attrs, spanned))
@@ -47,9 +47,9 @@ def _open_cells(row_html: Column) -> Column:
     texts = F.regexp_extract_all(row_html, F.lit(_CELL), 2)
 
     def spanned(text: Column, attr: Column) -> Column:
-        wide = F.greatest(F.coalesce(_number(attr, "colspan", MAX_COLSPAN), F.lit(1)), F.lit(1))
-        rows = F.coalesce(_number(attr, "rowspan", MAX_ROWSPAN), F.lit(1))
-        left = F.when(rows == 0, MAX_ROWSPAN).otherwise(rows)  # 0: down to the end of the table
+        wide = F.greatest(F.coalesce(_number(attr, "colspan"), F.lit(1)), F.lit(1))
+        rows = F.coalesce(_number(attr, "rowspan"), F.lit(1))
+        left = F.when(rows == 0, MAX_SPAN).otherwise(rows)  # 0: down to the end of the table
         return F.array_repeat(F.struct(clean_cell_text(text).alias("text"), left.alias("left")), wide)
 
     return F.flatten(F.zip_with(texts, attrs, spanned))

@@ -45,7 +45,7 @@ def test_only_real_span_attributes_count(spark):
     assert rows(False) == [["a", "b", "c", "c", "d"], ["e", "f"], ["g"], ["h"]]
     assert rows(True) == [["a", "b", "c", "c", "d"], ["e", "f"], ["e", "g"], ["e", "h"]]
     wide = spark.createDataFrame([(1, "<table><tr><td colspan=99999999999>a</table>")], "page_id long, html string")
-    assert len(html_tables.extract_html_tables(wide).first()["cells"]) == html_tables.MAX_COLSPAN
+    assert len(html_tables.extract_html_tables(wide).first()["cells"]) == html_tables.MAX_SPAN
 
 
 def test_bodies_that_name_a_key_twice_are_readable(spark):
