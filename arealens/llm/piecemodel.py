@@ -9,19 +9,41 @@ therefore doesn't grow with the text.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+import re
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from sys import getsizeof
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from arealens.llm.tokens import tokenizer_path
+from arealens.llm.tokens import in_slices, tokenizer_path
 from arealens.session import read_table
 
 SPACE = "▁"
+BREAK = re.compile("(?<=[^ ])(?= )")
+#: Bytes that a dictionary needs for an entry, besides its key and value.
+SLOT = 100
+
+
+class Remembered(dict):
+    """Keeps what ``work`` gives for the first words, until they fill ``room`` bytes."""
+
+    def __init__(self, work: Callable[[str], bytes], room: int):
+        super().__init__()
+        self.work, self.room = work, room
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.work(word)
+        size = getsizeof(word) + getsizeof(ids) + SLOT
+        if size <= self.room:
+            self[word] = ids
+            self.room -= size
+        return ids
 
 
 class PieceModel:
@@ -31,7 +53,7 @@ class PieceModel:
     log probabilities by Zipf's law. Characters without a piece are spelt in UTF-8 bytes.
     """
 
-    def __init__(self, path: str, limit: int = 500_000):
+    def __init__(self, path: str, room: int = 64 << 20):
         model = ModelProto()
         with open(path, "rb") as file:
             model.ParseFromString(file.read())
@@ -52,7 +74,7 @@ class PieceModel:
         self.unknown = min((s for _, s in self.pieces.values()), default=0) - 10
         self.dummy = SPACE if model.normalizer_spec.add_dummy_prefix else ""
         self.inner = any(a != SPACE and b == SPACE for piece in self.pieces for a, b in zip(piece, piece[1:]))
-        self.limit, self.known = limit, {}
+        self.known = Remembered(self._searched, room)
 
     def spelt(self, character: str) -> list[int]:
         """Ids of a character without a piece of its own."""
@@ -65,9 +87,8 @@ class PieceModel:
         """
         text, score, before, chosen = "", [0.0], [0], [0]  # the window, and for each of its boundaries the best way there
         at, source, more, full = 0, iter(parts), True, 4 * self.longest
-        step_to, longest, unknown = self.steps.get, self.longest, self.unknown
         while True:
-            while more and len(text) - at < longest:
+            while more and len(text) < full + self.longest:
                 part = next(source, None)
                 more = part is not None
                 if part:
@@ -75,26 +96,31 @@ class PieceModel:
                     score += [-math.inf] * len(part)
                     before += [0] * len(part)
                     chosen += [0] * len(part)
-            if at == len(text):
+            stop = min(full, len(text))
+            self._search(text, score, before, chosen, at, stop)
+            if stop == len(text):
                 break
+            meeting = self._meeting(score, before, stop)
+            yield from self._ids(text, before, chosen, meeting)
+            text, score, chosen = text[meeting:], score[meeting:], chosen[meeting:]
+            before, at = [b - meeting for b in before[meeting:]], stop - meeting
+            full = at + 4 * self.longest
+        yield from self._ids(text, before, chosen, stop)
+
+    def _search(self, text: str, score: list[float], before: list[int], chosen: list[int], start: int, stop: int) -> None:
+        """Extend the best ways to the boundaries ``start`` to ``stop - 1`` by every piece that fits there."""
+        step_to, longest, unknown, size = self.steps.get, self.longest, self.unknown, len(text)
+        for at in range(start, stop):
             here = score[at]
-            for stop in range(at + 1, min(at + longest, len(text)) + 1):
-                if (step := step_to(text[at:stop])) is None:
+            for end in range(at + 1, min(at + longest, size) + 1):
+                if (step := step_to(text[at:end])) is None:
                     break
-                if (total := here + step[1]) > score[stop]:
-                    score[stop] = total
-                    before[stop] = at
-                    chosen[stop] = step[0]
+                if (total := here + step[1]) > score[end]:
+                    score[end] = total
+                    before[end] = at
+                    chosen[end] = step[0]
             if here + unknown > score[at + 1]:
                 score[at + 1], before[at + 1], chosen[at + 1] = here + unknown, at, -1
-            at += 1
-            if at >= full:
-                meeting = self._meeting(score, before, at)
-                yield from self._ids(text, before, chosen, meeting)
-                text, score, chosen = text[meeting:], score[meeting:], chosen[meeting:]
-                before, at = [b - meeting for b in before[meeting:]], at - meeting
-                full = at + 4 * longest
-        yield from self._ids(text, before, chosen, at)
 
     @staticmethod
     def _meeting(score: list[float], before: list[int], at: int) -> int:
@@ -122,35 +148,22 @@ class PieceModel:
         """
         if not text:
             return b""
-        text = self.dummy + text.replace(" ", SPACE)
+        text = " " * len(self.dummy) + text
         if self.inner:
-            return np.fromiter(self.stream([text]), "<u4").tobytes()
-        return b"".join([self.known.get(word) or self._searched(word) for word in self._words(text)])
+            return array("I", self.stream([text.replace(" ", SPACE)])).tobytes()
+        words = BREAK.split(text) if "\0" in text or "  " in text else text.replace(" ", "\0 ").split("\0")
+        return b"".join(map(self.known.__getitem__, words))
 
     def _searched(self, word: str) -> bytes:
         """Ids of a word; a last character that no piece joins to the one before, such as a comma, is cut off first."""
-        if 1 < len(word) < 64 and word[-2:] not in self.joined:
-            head, last = word[:-1], word[-1]
-            ids = (self.known.get(head) or self._searched(head)) + (self.known.get(last) or self._searched(last))
-        else:
-            ids = np.fromiter(self.stream([word]), "<u4").tobytes()
-        if len(self.known) < self.limit and len(word) < 64:
-            self.known[word] = ids
-        return ids
-
-    @staticmethod
-    def _words(text: str) -> list[str]:
-        """Words with all the spaces before them."""
-        words, spaces = [], ""
-        first, *rest = text.split(SPACE)
-        if first:
-            words.append(first)
-        for word in rest:
-            spaces += SPACE
-            if word:
-                words.append(spaces + word)
-                spaces = ""
-        return words + [spaces] if spaces else words
+        text, size = word.replace(" ", SPACE), len(word)
+        if size > 4 * self.longest:
+            return array("I", self.stream([text])).tobytes()
+        if size > 1 and text[-2:] not in self.joined:
+            return self.known[word[:-1]] + self.known[word[-1]]
+        score, before, chosen = [0.0] + [-math.inf] * size, [0] * (size + 1), [0] * (size + 1)
+        self._search(text, score, before, chosen, 0, size)
+        return array("I", self._ids(text, before, chosen, size)).tobytes()
 
     def decode(self, ids: bytes) -> str:
         """The text of encoded ids."""
@@ -172,14 +185,21 @@ def encoded(docs: DataFrame, model: str | None = None) -> DataFrame:
     """
     path = model or tokenizer_path("piece_bpe_32k.model")
 
-    def run(texts: pd.Series) -> pd.DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = piece_model(path)
-        ids = [pieces.encode(text) for text in texts]
-        return pd.DataFrame({"ids": [np.frombuffer(i, "<i4") for i in ids],
-                             "exact": [pieces.decode(i) == (text or "") for i, text in zip(ids, texts)]})
-
-    out = F.pandas_udf(run, "ids array<int>, exact boolean")
-    return docs.select("doc_id", out("text").alias("out")).select("doc_id", "out.ids", "out.exact")
+        for batch in batches:
+            at = 0
+            for texts in in_slices(batch.column("text").to_pylist()):
+                ids = [pieces.encode(text) for text in texts]
+                exact = [pieces.decode(i) == (text or "") for i, text in zip(ids, texts)]
+                stops = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(stops), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(texts)), lists, pa.array(exact)],
+                                                 ["doc_id", "ids", "exact"])
+                at += len(texts)
+
+    key = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {key}, ids array<int>, exact boolean")
 
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
