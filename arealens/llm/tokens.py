@@ -27,7 +27,7 @@ def pieces(text: str) -> list[str]:
     """Cut a text where a space follows another character than white space.
 
     No token of a byte-level BPE reaches over such a place, so the pieces can be
-    encoded one by one.
+    encoded one by one. Special tokens hold no space and stay whole.
     """
     if "\0" in text or WIDE_GAP.search(text):
         return BREAK.split(text)
@@ -45,7 +45,6 @@ class Encoder(dict):
     def __init__(self, path: str, limit: int):
         super().__init__()
         self.limit, self.tokenizer = limit, Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
 
     def __missing__(self, piece: str) -> bytes:
