@@ -20,6 +20,8 @@ from arealens.llm.tokens import encoder, in_slices, tokenizer_path
 from arealens.session import read_table
 
 FEATURES, DIMENSIONS, DEPTH = 1024, 3, 20
+#: Documents looked at for each partition, to cut the curve into even stretches.
+SAMPLE = 40
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
           " sequence_length long, ids binary")
 
@@ -73,6 +75,28 @@ def curve_keys(texts: pd.Series) -> pd.Series:
     return pd.Series(hilbert(cells))
 
 
+def curve_bounds(docs: DataFrame, parts: int) -> np.ndarray:
+    """Up to ``parts - 1`` keys that cut the curve into stretches with about as much text each.
+
+    They come from the keys of about ``SAMPLE`` documents a part, weighted by length. The sample only
+    decides where a partition ends, never which documents are packed.
+    """
+    share = min(1.0, SAMPLE * parts / max(docs.count(), 1))
+    sample = docs.select("text").sample(share, seed=0).select(
+        F.pandas_udf(curve_keys, "long")("text").alias("key"), F.coalesce(F.octet_length("text"), F.lit(0)).alias("size")).toPandas()
+    sample = sample.sort_values("key")
+    reached = (sample["size"] + 1).cumsum().to_numpy()
+    if not len(reached):
+        return np.array([], "int64")
+    return sample["key"].to_numpy()[np.searchsorted(reached, reached[-1] * np.arange(1, parts) / parts)]
+
+
+def _stretches(bounds: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Partition of every key. A key that several bounds share is dealt out evenly to the partitions around them."""
+    first, last = np.searchsorted(bounds, keys), np.searchsorted(bounds, keys, "right")
+    return first + np.arange(len(keys)) % (last - first + 1)
+
+
 def _pack(batches: Iterator[pa.RecordBatch], path: str, length: int, end_id: int, known: int) -> Iterator[pa.RecordBatch]:
     sequence, offset = TaskContext.get().partitionId() << 32, 0
     end, held = np.array([end_id], "<u4").tobytes(), []  # held: pieces of the open sequence
@@ -107,18 +131,26 @@ def packed(docs: DataFrame, tokenizer: str | None = None, length: int = 1024, en
     ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence,
     ``sequence_length`` after padding, and ``ids`` as little-endian unsigned 32-bit
     integers. Every document ends with ``end_id``, so null and empty texts give one token.
-    Only the last sequence of a partition is padded, to a power of two. Repeated
+    Only the last sequence of a partition is padded, to a power of two; ``spark.sql.shuffle.partitions``
+    sets their number. Repeated
     rows are packed each by itself, with or without a doc_id. A worker remembers the ids of
     ``known`` words (about 200 bytes each); fewer save memory and cost time.
     """
     path = tokenizer or tokenizer_path()
-    key = F.pandas_udf(curve_keys, "long")
-    ordered = (docs.select("doc_id", "text", key("text").alias("key"))
-               .repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = curve_bounds(docs, parts)
+
+    def place(texts: pd.Series) -> pd.DataFrame:
+        keys = curve_keys(texts)
+        return pd.DataFrame({"key": keys, "part": _stretches(bounds, keys.to_numpy())})
+
+    place = F.pandas_udf(place, "key long, part int")
+    ordered = (docs.select("doc_id", "text", place("text").alias("at")).select("doc_id", "text", "at.key", "at.part")
+               .repartitionById(parts, "part").sortWithinPartitions("key", "doc_id"))
     return ordered.select("doc_id", "text").mapInArrow(lambda batches: _pack(batches, path, length, end_id, known), PIECES)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies, with a checksum of its tokens."""
     pieces = packed(read_table(spark, data_dir, "documents"))
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "sequence_length")

@@ -16,13 +16,12 @@ from arealens.llm import nearest, packing, piecemodel, sharding, tokenfile, toke
 from arealens.llm.storage import stored
 
 TEXTS = ["", None, "a  b \n c\n\nd\t\te  ", "\x1c a\x1cb", "  ", "x\xa0 y", " '", "'s it's  ok", "\r\n\r\nq", "a　　b", "nul\0 nul", "é ü 中文 😀",
-         "<|endoftext|> is text", "word " * 3000, "z" * 5000]
+         "<|endoftext|> begins", "a <|endoftext|> b  <|endoftext|>c<|endoftext|><|endoftext|>, \n <|endoftext|>", "word " * 3000, "z" * 5000]
 
 
 @pytest.fixture(scope="module")
 def ids():
     tokenizer = Tokenizer.from_file(tokens.tokenizer_path())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -245,3 +244,19 @@ def test_forest_recall(spark, monkeypatch):
         near[ids == q] = -2
         hits += len(got & set(ids[np.argsort(-near)[:5]].tolist()))
     assert len(found) == sum(i % 50 == 0 for i in rows) and hits >= 0.9 * 5 * len(found)
+
+
+def test_stretches_of_the_curve_follow_its_order_and_split_frequent_keys():
+    bounds = np.array([10, 20, 20, 20, 35])
+    keys = np.array([5, 11, *[20] * 400, 21, 35, 90])
+    parts = packing._stretches(bounds, keys)
+    assert parts[0] == 0 and parts[1] == 1 and parts[-3] == 4 and parts[-1] == 5
+    assert Counter(parts[2:402].tolist()) == {1: 100, 2: 100, 3: 100, 4: 100}
+    assert all(max(parts[keys == a]) <= min(parts[keys == b]) for a, b in zip(sorted(set(keys)), sorted(set(keys))[1:]))
+
+
+def test_remembered_words_stay_within_their_room():
+    path, texts = tokens.tokenizer_path("piece_bpe_32k.model"), [f"some word{i}, and  more{i * 7} ▁ " for i in range(500)]
+    little, much = piecemodel.PieceModel(path, room=3000), piecemodel.PieceModel(path)
+    assert [little.encode(t) for t in texts] == [much.encode(t) for t in texts]
+    assert len(little.known) < 25 < len(much.known)
