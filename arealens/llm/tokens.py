@@ -7,6 +7,7 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from string import punctuation
 
 from tokenizers import Tokenizer
 
@@ -38,8 +39,8 @@ class Encoder(dict):
     """Encodes texts piece by piece and remembers the ids of the first ``limit`` pieces.
 
     Natural text repeats most of its words, so few pieces reach the tokenizer. Those made of
-    letters are one word for its split pattern and go straight to its BPE model, and a comma
-    or full stop after letters is a word of its own.
+    letters or digits are one word for its split pattern and go straight to its BPE model, and
+    punctuation after letters is a word of its own.
     """
 
     def __init__(self, path: str, limit: int):
@@ -48,11 +49,13 @@ class Encoder(dict):
         self.model = self.tokenizer.model
 
     def __missing__(self, piece: str) -> bytes:
-        if piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha()):
+        bare = piece[1:] if piece[:1] == " " else piece
+        if bare.isalpha() or bare.isdecimal():
             word = piece.encode("utf-8").decode("latin-1").translate(BYTES)
             ids = array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
-        elif piece[-1:] in (",", ".") and piece[1:-1].isalpha():
-            ids = self[piece[:-1]] + self[piece[-1]]
+        elif (word := bare.rstrip(punctuation)) != bare and word.isalpha():
+            tail = len(word) - len(bare)
+            ids = self[piece[:tail]] + self[piece[tail:]]
         else:
             ids = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
         if len(self) < self.limit:

@@ -33,7 +33,7 @@ def docs(spark):
 
 def test_piecewise_encoding_equals_the_tokenizer(ids):
     rng = random.Random(0)
-    texts = TEXTS + ["".join(rng.choice(" \n\tabs'1.,\xa0é") for _ in range(30)) for _ in range(4000)]
+    texts = TEXTS + ["".join(rng.choice(" \n\tabs'1.,!$\xa0é٣²") for _ in range(30)) for _ in range(4000)]
     for limit in (5, 10_000):
         encoder = tokens.Encoder(tokens.tokenizer_path(), limit)
         for group in tokens.in_slices(texts, 2000):
