@@ -36,9 +36,10 @@ def pieces(text: str) -> list[str]:
 
 
 class Encoder(dict):
-    """Encodes texts piece by piece and remembers the ids of the first ``limit`` pieces.
+    """Encodes texts piece by piece and remembers the ids of up to ``limit`` pieces.
 
-    Natural text repeats most of its words, so few pieces reach the tokenizer. Those made of
+    Natural text repeats most of its words, so few pieces reach the tokenizer. Once half of the memory
+    is full, only pieces that come a second time are added. Those made of
     letters or digits are one word for its split pattern and go straight to its BPE model, and
     punctuation after letters is a word of its own.
     """
@@ -46,6 +47,7 @@ class Encoder(dict):
     def __init__(self, path: str, limit: int):
         super().__init__()
         self.limit, self.tokenizer = limit, Tokenizer.from_file(path)
+        self.seen = bytearray(1 << 23)
         self.model = self.tokenizer.model
 
     def __missing__(self, piece: str) -> bytes:
@@ -59,7 +61,10 @@ class Encoder(dict):
         else:
             ids = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
         if len(self) < self.limit:
-            self[piece] = ids
+            mark = hash(piece) % len(self.seen)
+            if self.seen[mark] or 2 * len(self) < self.limit:
+                self[piece] = ids
+            self.seen[mark] = 1
         return ids
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
