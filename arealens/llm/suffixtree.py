@@ -9,7 +9,8 @@ the unigram distribution with one added to each count.
 A token's log probability is a sum: its root value, plus for each longer state the state's
 factor and what a stored next word changes. The tree is therefore a table of weights by word
 sequence ("gram"), and a text's score is the sum over its grams. The table grows with the corpus. Tasks
-hold the ``KNOWN`` most frequent grams, and the weights of all others come from a join.
+hold most of its ``KNOWN`` most frequent grams, one per slot of a table of fixed size, and the weights of
+all others come from a join.
 """
 
 from __future__ import annotations
@@ -23,15 +24,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from arealens.llm.counting import counted
-from arealens.llm.storage import stored
+from arealens.llm.storage import passing, stored
 from arealens.llm.tokens import in_slices
 from arealens.session import read_table
 
 DEPTH, CONTEXT, FOLLOWER, DIVERGENCE = 2, 20, 2, 0.02
-KNOWN, DISCOUNT = 1_000_000, 0.5
+KNOWN, DISCOUNT = 3_000_000, 0.5
+#: Bits of a slot's address in the table that tasks hold; 2 ** 22 slots are 96 MiB.
+SLOTS = 22
 #: Bits of a sieve's address; 2 ** 27 bits are 16 MiB.
 SIEVE = 27
-STEP = np.uint64(0x9E3779B97F4A7C15)
+STEP, HALF = np.uint64(0x9E3779B97F4A7C15), np.uint64(32)
 END = xxhash.xxh64_intdigest(b"")
 
 
@@ -74,12 +77,26 @@ def passes(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return (bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def found_at(table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Places of ``values`` in a sorted table, -1 where they are missing."""
-    if not len(table):
-        return np.full(len(values), -1)
-    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
-    return np.where(table[at] == values, at, -1)
+def swapped(grams: DataFrame) -> DataFrame:
+    """The grams with their halves swapped, for a second sieve that errs on other grams."""
+    return grams.select(F.expr("shiftleft(gram, 32) | shiftrightunsigned(gram, 32)").alias("gram"))
+
+
+def slots(grams: np.ndarray) -> np.ndarray:
+    """Each gram's place in the table that tasks hold."""
+    return (grams >> np.uint64(64 - SLOTS)).astype(np.int64)
+
+
+def slot_table(grams: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """One gram per slot with its values; of several, the last one stays."""
+    at = slots(grams)
+    last = np.full(1 << SLOTS, -1)
+    np.maximum.at(last, at, np.arange(len(at)))
+    used = np.flatnonzero(last >= 0)
+    table = [np.zeros(1 << SLOTS, column.dtype) for column in (grams, *values)]
+    for slot, column in zip(table, (grams, *values)):
+        slot[used] = column[last[used]]
+    return table
 
 
 def counted_words(docs: DataFrame) -> DataFrame:
@@ -148,12 +165,13 @@ def trained(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
                      .join(often.select(F.col("gram").alias("context"), F.col("n").alias("total")), "context")
                      .join(grams.select(F.col("gram").alias("last"), F.col("log").alias("above")), "last"))
         own = (F.col("n") - DISCOUNT) / F.col("total")
-        followers = stored(followers, "followers").withColumn("own", own)
-        states = stored(_diverging(followers), "states")
-        rows = followers.join(states.select("context", "factor"), "context", "left")
-        grams = stored(rows.select(
-            join("context", "last").alias("gram"), "n", F.when(F.col("factor").isNull(), F.col("above")).otherwise(F.ln("own")).alias("log"),
-            (F.ln("own") - F.col("above") - F.col("factor")).alias("change")), "grams")
+        with passing(followers, "followers") as followers:
+            followers = followers.withColumn("own", own)
+            states = stored(_diverging(followers), "states")
+            rows = followers.join(states.select("context", "factor"), "context", "left")
+            grams = stored(rows.select(
+                join("context", "last").alias("gram"), "n", F.when(F.col("factor").isNull(), F.col("above")).otherwise(F.ln("own")).alias("log"),
+                (F.ln("own") - F.col("above") - F.col("factor")).alias("change")), "grams")
         parts = parts.union(states.select("context", "n", F.lit(0), zero, zero, "factor"))
         parts = parts.union(grams.where("change is not null").select("gram", "n", F.lit(0), zero, "change", zero))
     return parts
@@ -185,7 +203,7 @@ def _rare(grams: np.ndarray, owner: np.ndarray, texts: int) -> pa.Array:
 
 
 def _score(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
-    (table, *values), every = model.value
+    (table, bases, weights), every, again = model.value
     for batch in batches:
         at = 0
         for texts in in_slices(batch.column("text").to_pylist()):
@@ -193,13 +211,17 @@ def _score(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]
             owners, sums, rare = np.repeat(np.arange(len(texts)), lengths), np.zeros((3, len(texts))), []
             for depth in range(DEPTH + 1):
                 grams = grams_of(words, depth)
-                valid = np.flatnonzero((place >= depth) & passes(every, grams))
-                grams, owner = grams[valid], owners[valid]
-                entry = found_at(table, grams)
-                here = entry >= 0
-                for total, value in zip(sums, values):
-                    total += np.bincount(owner[here], value[entry[here]], len(texts))
-                rare.append((grams[~here], owner[~here]))
+                valid = place >= depth
+                slot = slots(grams)
+                here = np.flatnonzero(valid & (table[slot] == grams))
+                base = bases[slot[here]]
+                for total, value in zip(sums, (base > 0, base, weights[slot[here]])):
+                    total += np.bincount(owners[here], value, len(texts))
+                valid[here] = False
+                other = np.flatnonzero(valid)
+                other = other[passes(every, grams[other])]
+                other = other[passes(again, grams[other] << HALF | grams[other] >> HALF)]
+                rare.append((grams[other], owners[other]))
             rare = _rare(*map(np.concatenate, zip(*rare)), len(texts))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").slice(at, len(texts)), batch.column("held_out").slice(at, len(texts)), pa.array(lengths),
@@ -220,9 +242,9 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
     training = docs.where("not held_out")
     vocabulary = stored(counted_words(training), "vocabulary")
     tree = trained(training, vocabulary).select("gram", "n", "known", "base", F.expr("base + change + factor").alias("weight"))
-    common = frequent(tree, KNOWN).groupBy("gram").agg(*(F.sum(F.col(c).cast("double")).alias(c) for c in ("known", "base", "weight")))
-    common = common.orderBy(F.col("gram") < 0, "gram")
-    model = docs.sparkSession.sparkContext.broadcast((_columns(common), sieve(tree)))
+    common = frequent(tree, KNOWN).groupBy("gram").agg(F.max("n").alias("n"), F.sum("base").alias("base"), F.sum("weight").alias("weight"))
+    common = slot_table(*_columns(common.orderBy("n", "gram").drop("n")))
+    model = docs.sparkSession.sparkContext.broadcast((common, sieve(tree), sieve(swapped(tree))))
     rows = docs.mapInArrow(lambda b: _score(b, model), "doc_id long, held_out boolean, n_tokens long, known long,"
                                                        " base double, weight double, rare array<struct<gram:bigint,times:bigint>>")
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "scores")
