@@ -29,9 +29,9 @@ from arealens.llm.tokens import in_slices
 from arealens.session import read_table
 
 DEPTH, CONTEXT, FOLLOWER, DIVERGENCE = 2, 20, 2, 0.02
-KNOWN, DISCOUNT = 3_000_000, 0.5
-#: Bits of a slot's address in the table that tasks hold; 2 ** 22 slots are 96 MiB.
-SLOTS = 22
+KNOWN, DISCOUNT = 2_000_000, 0.5
+#: Most bits of a slot's address in the table that tasks hold; 2 ** 21 slots are 48 MiB.
+SLOTS = 21
 #: Bits of a sieve's address; 2 ** 27 bits are 16 MiB.
 SIEVE = 27
 STEP, HALF = np.uint64(0x9E3779B97F4A7C15), np.uint64(32)
@@ -82,21 +82,18 @@ def swapped(grams: DataFrame) -> DataFrame:
     return grams.select(F.expr("shiftleft(gram, 32) | shiftrightunsigned(gram, 32)").alias("gram"))
 
 
-def slots(grams: np.ndarray) -> np.ndarray:
-    """Each gram's place in the table that tasks hold."""
-    return (grams >> np.uint64(64 - SLOTS)).astype(np.int64)
+def slots(grams: np.ndarray, size: int) -> np.ndarray:
+    """Each gram's place in a table of ``size`` slots, a power of two."""
+    return (grams >> np.uint64(65 - size.bit_length())).astype(np.int64)
 
 
 def slot_table(grams: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
     """One gram per slot with its values; of several, the last one stays."""
-    at = slots(grams)
-    last = np.full(1 << SLOTS, -1)
-    np.maximum.at(last, at, np.arange(len(at)))
-    used = np.flatnonzero(last >= 0)
-    table = [np.zeros(1 << SLOTS, column.dtype) for column in (grams, *values)]
-    for slot, column in zip(table, (grams, *values)):
-        slot[used] = column[last[used]]
-    return table
+    size = 1 << min(max(len(grams).bit_length(), 1), SLOTS)
+    last = np.full(size, -1)
+    np.maximum.at(last, slots(grams, size), np.arange(len(grams)))
+    return [np.where(last >= 0, column[last], 0).astype(column.dtype) if len(column) else np.zeros(size, column.dtype)
+            for column in (grams, *values)]
 
 
 def counted_words(docs: DataFrame) -> DataFrame:
@@ -192,14 +189,12 @@ def _diverging(followers: DataFrame) -> DataFrame:
     return sums.where(F.col("gain") + (1 - F.col("own")) * F.col("factor") >= DIVERGENCE).select("context", "n", "factor")
 
 
-def _rare(grams: np.ndarray, owner: np.ndarray, texts: int) -> pa.Array:
-    """Per text its different ``grams`` and how often each occurs."""
+def _rare(grams: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different ``grams`` of each owner, the owner and how often each occurs."""
     order = np.lexsort((grams, owner))
     grams, owner = grams[order], owner[order]
     first = np.flatnonzero(np.append(True, (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1]))[:len(grams)])
-    times = np.diff(np.append(first, len(grams)))
-    rows = pa.StructArray.from_arrays([pa.array(grams[first].view(np.int64)), pa.array(times.astype(np.int64))], ["gram", "times"])
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner[first], np.arange(texts + 1)).astype(np.int32)), rows)
+    return grams[first], owner[first], np.diff(np.append(first, len(grams)))
 
 
 def _score(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
@@ -212,7 +207,7 @@ def _score(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]
             for depth in range(DEPTH + 1):
                 grams = grams_of(words, depth)
                 valid = place >= depth
-                slot = slots(grams)
+                slot = slots(grams, len(table))
                 here = np.flatnonzero(valid & (table[slot] == grams))
                 base = bases[slot[here]]
                 for total, value in zip(sums, (base > 0, base, weights[slot[here]])):
@@ -222,21 +217,33 @@ def _score(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]
                 other = other[passes(every, grams[other])]
                 other = other[passes(again, grams[other] << HALF | grams[other] >> HALF)]
                 rare.append((grams[other], owners[other]))
-            rare = _rare(*map(np.concatenate, zip(*rare)), len(texts))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(at, len(texts)), batch.column("held_out").slice(at, len(texts)), pa.array(lengths),
-                 pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]), rare],
-                ["doc_id", "held_out", "n_tokens", "known", "base", "weight", "rare"])
+            rows = batch.slice(at, len(texts))
+            ids = rows.column("row").to_numpy()
+            yield _lookups(ids.view(np.uint64) * STEP, ids, np.zeros(len(ids), np.int64), [
+                rows.column("doc_id"), rows.column("held_out"), pa.array(lengths), *map(pa.array, sums)])
+            grams, owner, times = _rare(*map(np.concatenate, zip(*rare)))
+            yield _lookups(grams, ids[owner], times, [pa.nulls(len(grams), field.type) for field in LOOKUP[3:]])
             at += len(texts)
 
 
+LOOKUP = [pa.field(name, kind) for name, kind in (
+    ("gram", pa.int64()), ("row", pa.int64()), ("times", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()),
+    ("n_tokens", pa.int64()), ("own_known", pa.float64()), ("own_base", pa.float64()), ("own_weight", pa.float64()))]
+
+
+def _lookups(grams: np.ndarray, rows: np.ndarray, times: np.ndarray, text: list[pa.Array]) -> pa.RecordBatch:
+    """Grams to look up for texts. A text's own values travel in a row of their own, under a gram that counts zero times."""
+    return pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(rows), pa.array(times), *text], schema=pa.schema(LOOKUP))
+
+
 def scored(docs: DataFrame, held_out: Column) -> DataFrame:
     """Log10 probability of every text, under the root alone (``base_score``) and under the tree (``score``).
 
     Learns from the rows where ``held_out`` is false or null. Returns ``doc_id``,
     ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens`` and both scores.
     Null and empty texts hold one token, the end. Repeated rows are counted and
-    scored one by one. Without training texts every word is equally unlikely.
+    scored one by one. Without training texts every word is equally unlikely. Rows are told apart by their
+    place in ``docs``, so pass a written table, whose rows keep their places if an executor is lost.
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = docs.where("not held_out")
@@ -245,16 +252,18 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
     common = frequent(tree, KNOWN).groupBy("gram").agg(F.max("n").alias("n"), F.sum("base").alias("base"), F.sum("weight").alias("weight"))
     common = slot_table(*_columns(common.orderBy("n", "gram").drop("n")))
     model = docs.sparkSession.sparkContext.broadcast((common, sieve(tree), sieve(swapped(tree))))
-    rows = docs.mapInArrow(lambda b: _score(b, model), "doc_id long, held_out boolean, n_tokens long, known long,"
-                                                       " base double, weight double, rare array<struct<gram:bigint,times:bigint>>")
-    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "scores")
-    more = rows.select("row", F.explode("rare").alias("r")).select("row", "r.*").join(tree, "gram")
-    more = more.groupBy("row").agg(*(F.sum(F.col("times") * F.col(c)).alias(f"more_{c}") for c in ("known", "base", "weight")))
-    total = lambda c: F.col(c) + F.coalesce(f"more_{c}", F.lit(0))
+    rows = docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+        lambda b: _score(b, model), "gram long, row long, times long, doc_id long, held_out boolean, n_tokens long,"
+                                    " own_known double, own_base double, own_weight double")
+    own = ("doc_id", "held_out", "n_tokens", "own_known", "own_base", "own_weight")
+    found = rows.join(tree.drop("n"), "gram", "left").groupBy("row").agg(
+        *(F.max(c).alias(c) for c in own),
+        *(F.coalesce(F.sum(F.col("times") * F.col(c)), F.lit(0)).alias(c) for c in ("known", "base", "weight")))
+    total = lambda c: F.col(f"own_{c}") + F.col(c)
     log10 = lambda c: (total(c) - F.col("n_tokens") * F.lit(float(np.log(root_mass(vocabulary))))) / F.lit(float(np.log(10)))
     tokens = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    return rows.drop("rare").join(more, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", total("known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+    return found.select(
+        "doc_id", "held_out", "n_tokens", total("known").cast("long").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
         log10("base").alias("base_score"), log10("weight").alias("score"))
 
 
