@@ -18,6 +18,9 @@ def counted(batches: Iterator[pa.RecordBatch], keys: Callable[[list], np.ndarray
         rows = np.concatenate(pending, axis=1)
         mixed = rows[0] * MIX + rows[-1] if len(rows) > 1 else rows[0]
         _, first, n = np.unique(mixed, return_index=True, return_counts=True)
+        if len(rows) > 1:  # equal first keys side by side compress well in the shuffle
+            order = np.argsort(rows[0][first])
+            first, n = first[order], n[order]
         return pa.RecordBatch.from_arrays(
             [pa.array(row[first].view(np.int64)) for row in rows] + [pa.array(n)], ["context", "word", "n"][-len(rows) - 1:])
 

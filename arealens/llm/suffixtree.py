@@ -29,11 +29,11 @@ from arealens.llm.tokens import in_slices
 from arealens.session import read_table
 
 DEPTH, CONTEXT, FOLLOWER, DIVERGENCE = 2, 20, 2, 0.02
-KNOWN, DISCOUNT = 2_000_000, 0.5
-#: Most bits of a slot's address in the table that tasks hold; 2 ** 21 slots are 48 MiB.
-SLOTS = 21
-#: Bits of a sieve's address; 2 ** 27 bits are 16 MiB.
-SIEVE = 27
+KNOWN, DISCOUNT = 1_000_000, 0.5
+#: Most bits of a slot's address in the table that tasks hold; 2 ** 20 slots are 24 MiB.
+SLOTS = 20
+#: Bits of a sieve's address; 2 ** 26 bits are 8 MiB.
+SIEVE = 26
 STEP, HALF = np.uint64(0x9E3779B97F4A7C15), np.uint64(32)
 END = xxhash.xxh64_intdigest(b"")
 
