@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arealens.operators import cleaning, estimates, geography, history, names, pois as poi_ops, pricing, profiles, segments, spatial
+from arealens.operators import cleaning, estimates, geography, history, names, pois as poi_ops, pricing, profiles, segments, shortlist, spatial
 from arealens.plans import inputs as I
 from arealens.session import materialize
 from arealens.sources import html_tables, rent_csv, venue_json
@@ -172,6 +172,13 @@ def area_venue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def best_value_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Priced areas that no other area of their city beats on rent, venues and variety together."""
+    prices = materialize(I.area_price_table(spark, data_dir).select(*KEY, "price"))
+    counts = materialize(area_venue_counts(spark, data_dir).drop("n_kept"))
+    return shortlist.unbeaten_areas(prices.join(counts, KEY))
+
+
 def approx_distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct categories (HyperLogLog++, 1% standard error) near each city's areas."""
     return I.pairs(spark, data_dir).drop("venue").distinct().groupBy("city").agg(

@@ -717,3 +717,11 @@ SELECT city, category, count(*) AS n_areas, count(*) FILTER (has) AS n_with, avg
        CASE WHEN count(*) >= 3 AND var_pop(price) >= 1e-12 AND var_pop(share) >= 1e-12 THEN round(corr(price, share), 6) END AS correlation
 FROM pair GROUP BY city, category
 """
+
+BEST_VALUE_AREAS_SQL = "WITH price AS (" + AREA_PRICES_SQL + "), venue AS (" + AREA_VENUE_COUNTS_SQL + r"""),
+area AS (SELECT city, area_id, price, round(price, 6) AS p, n_within AS w, n_categories AS c FROM price JOIN venue USING (city, area_id)),
+beats AS (SELECT a.city, a.area_id AS winner, b.area_id AS loser FROM area a JOIN area b
+          ON a.city = b.city AND a.p <= b.p AND a.w >= b.w AND a.c >= b.c AND (a.p < b.p OR a.w > b.w OR a.c > b.c))
+SELECT city, area_id, price, w AS n_within, c AS n_categories,
+       (SELECT count(*) FROM beats x WHERE x.city = a.city AND x.winner = a.area_id) AS n_beaten
+FROM area a WHERE NOT EXISTS (SELECT 1 FROM beats x WHERE x.city = a.city AND x.loser = a.area_id)"""

@@ -35,6 +35,7 @@ CASES = {
     "nearby_pois_capped": (q.nearby_pois_capped, R.NEARBY_POIS_CAPPED_SQL),
     "nearest_venue": (q.nearest_venue, R.NEAREST_VENUE_SQL),
     "area_venue_counts": (q.area_venue_counts, R.AREA_VENUE_COUNTS_SQL),
+    "best_value_areas": (q.best_value_areas, R.BEST_VALUE_AREAS_SQL),
     "category_shares": (q.category_shares, R.CATEGORY_SHARES_SQL),
     "category_vocabulary": (q.category_vocabulary, R.CATEGORY_VOCABULARY_SQL),
     "one_hot": (q.one_hot, R.ONE_HOT_SQL),
