@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from arealens.llm import privacy, quality, simhash, spans, suffixtree
+from arealens.llm import privacy, quality, simhash, spans, storage, suffixtree
 
 SCHEMA = "doc_id long, text string, source string, row int, doc string"
 
@@ -246,7 +248,6 @@ def test_scores_sum_to_one_and_beat_single_words(spark):
 
 
 def test_every_state_is_a_distribution(spark):
-    import numpy as np
 
     docs = spark.createDataFrame([(" ".join(random.Random(i).choice("abcab") for _ in range(90)),) for i in range(20)], "text string")
     vocabulary = suffixtree.counted_words(docs)
@@ -286,3 +287,20 @@ def test_contexts_count_however_large_the_corpus_is(spark):
     assert row["score"] > row["base_score"] + 8
 
 
+
+
+def test_slot_table_keeps_the_last_of_each_slot(monkeypatch):
+    monkeypatch.setattr(suffixtree, "SLOTS", 4)
+    grams = np.random.default_rng(5).integers(1, 2**64, 40, np.uint64)
+    table, values = suffixtree.slot_table(grams, np.arange(40.0))
+    last = {int(g) >> 60: (int(g), float(i)) for i, g in enumerate(grams)}
+    assert {s: (int(table[s]), values[s]) for s in range(16) if table[s]} == last
+    empty, none = suffixtree.slot_table(grams[:0], np.zeros(0))
+    assert not empty.any() and not none.any() and (suffixtree.slots(grams, len(empty)) < len(empty)).all()
+
+
+def test_passing_table_is_removed_with_its_folder(spark):
+    with storage.passing(spark.range(5).toDF("x"), "five") as table:
+        folder = table.inputFiles()[0].removeprefix("file:").rsplit("/", 1)[0]
+        assert table.count() == 5 and os.path.isdir(folder)
+    assert not os.path.exists(folder)
