@@ -248,7 +248,6 @@ def test_scores_sum_to_one_and_beat_single_words(spark):
 
 
 def test_every_state_is_a_distribution(spark):
-
     docs = spark.createDataFrame([(" ".join(random.Random(i).choice("abcab") for _ in range(90)),) for i in range(20)], "text string")
     vocabulary = suffixtree.counted_words(docs)
     rows = suffixtree.trained(docs, vocabulary).groupBy("gram").agg(*(F.sum(c).alias(c) for c in ("base", "change", "factor")))
