@@ -1,7 +1,8 @@
 """Groups of POIs that lie close together: dense venue districts, and venues listed several times.
 
 The Earth is cut into cubes so small that all POIs of one cube lie within the radius of each other. A crowded
-cube is one group from the start, and no pairs inside it are compared.
+cube is one group from the start, and no pairs inside it are compared. Joins deal the rows out by blocks of many cubes, so that few
+rows are needed in more than one block.
 """
 
 from __future__ import annotations
@@ -14,7 +15,11 @@ from pyspark.sql import functions as F
 from arealens.functions.geo import cube_cell, haversine_m
 from arealens.operators.graphs import connected
 from arealens.operators.spatial import CELL
-from arealens.session import materialize
+from arealens.session import materialize, written
+
+#: Cubes along the side of a block.
+BLOCK = 16
+BLOCK_CELL = ["bx", "by", "bz"]
 
 
 def _side(radius_m: float) -> float:
@@ -22,41 +27,69 @@ def _side(radius_m: float) -> float:
     return 0.9999 * radius_m / 3 ** 0.5
 
 
-def _around(steps: list[tuple]) -> Column:
-    return F.explode(F.array(*(F.struct(*(F.lit(d).alias(f"d{c}") for c, d in zip(CELL, step))) for step in steps)))
+def with_cell(points: DataFrame, radius_m: float) -> DataFrame:
+    return points.select("*", cube_cell(F.col("lat"), F.col("lon"), _side(radius_m)).alias("cell")).select(*points.columns, "cell.*")
 
 
-def _shifted(points: DataFrame, steps: list[tuple]) -> DataFrame:
-    """Each point once for every cube that lies one of the steps from its own."""
-    kept = [c for c in points.columns if c not in CELL]
-    return points.select("*", _around(steps).alias("s")).select(*kept, *((F.col(c) + F.col(f"s.d{c}")).alias(c) for c in CELL))
+def _distance() -> Column:
+    return haversine_m(F.col("lat"), F.col("lon"), F.col("near_lat"), F.col("near_lon"))
 
 
-STEPS = list(product(range(-2, 3), repeat=3))
+def _reached_blocks(cubes: DataFrame) -> DataFrame:
+    """Each cube once for every block with cubes up to two places from it."""
+    for block, c in zip(BLOCK_CELL, CELL):
+        cubes = cubes.withColumn(block, F.explode(F.sequence(F.floor((F.col(c) - 2) / BLOCK), F.floor((F.col(c) + 2) / BLOCK))))
+    return cubes
 
 
-def with_cell(points: DataFrame, radius_m: float) -> DataFrame:
-    return points.select("*", cube_cell(F.col("lat"), F.col("lon"), _side(radius_m)).alias("cell")).select(*points.columns, "cell.*")
+def _cube_pairs(cubes: DataFrame, by: list[str]) -> DataFrame:
+    """Each pair of occupied cubes up to two places apart once; the columns of the second one begin with ``near_``."""
+    near = cubes.select(*by, *(F.floor(F.col(c) / BLOCK).alias(block) for block, c in zip(BLOCK_CELL, CELL)),
+                        *(F.col(c).alias(f"near_{c}") for c in cubes.columns if c not in by))
+    beside = [F.abs(F.col(c) - F.col(f"near_{c}")) <= 2 for c in CELL]
+    return _reached_blocks(cubes).join(near, [*by, *BLOCK_CELL]).where((F.col("head") < F.col("near_head")) & beside[0] & beside[1] & beside[2])
 
 
 def chained(points: DataFrame, radius_m: float, by: list[str] | None = None) -> DataFrame:
     """Group points that chains of steps up to ``radius_m`` connect: adds ``group``, its smallest ``poi_id``.
 
-    Only points with equal ``by`` columns connect. A cube counts as one node, and between cubes each different position is compared once.
+    Only points with equal ``by`` columns connect. A cube counts as one node. One position of each cube connects most of them, and
+    all different positions are compared only between cubes that are still apart.
     """
     by = by or []
-    cells = materialize(with_cell(points, radius_m))
-    heads = materialize(cells.groupBy(*by, *CELL).agg(F.min("poi_id").alias("head")))
-    spots = materialize(cells.select(*by, *CELL, "lat", "lon").distinct().join(heads, [*by, *CELL]))
-    half = [step for step in STEPS if step > (0, 0, 0)]
-    near = spots.withColumnsRenamed({"lat": "near_lat", "lon": "near_lon", "head": "near_head"})
-    pairs = _shifted(spots, half).join(near, [*by, *CELL]).where(
-        haversine_m(F.col("lat"), F.col("lon"), F.col("near_lat"), F.col("near_lon")) <= radius_m)
-    found = connected(pairs.select(F.col("head").alias("a"), F.col("near_head").alias("b")).distinct())
-    groups = materialize(heads.join(found.withColumnRenamed("node", "head"), "head", "left").select(*by, *CELL, F.coalesce("root", "head").alias("group")))
+    cells = written(with_cell(points, radius_m))
+    spot = F.struct("lat", "lon")
+    cubes = written(cells.groupBy(*by, *CELL).agg(F.min("poi_id").alias("head"), F.min(spot).alias("one"), (F.min(spot) < F.max(spot)).alias("wide")))
+    near = haversine_m(F.col("one.lat"), F.col("one.lon"), F.col("near_one.lat"), F.col("near_one.lon")) <= radius_m
+    pairs = _cube_pairs(cubes, by).select("head", "near_head", near.alias("near"), (F.col("wide") | F.col("near_wide")).alias("wide"))
+    pairs = written(pairs.where("near or wide"))
+    parts = connected(pairs.where("near").select(F.col("head").alias("a"), F.col("near_head").alias("b")))
+    apart = pairs.where("not near")
+    for end in ("head", "near_head"):
+        apart = apart.join(parts.select(F.col("node").alias(end), F.col("root").alias(f"{end}_part")), end, "left").withColumn(f"{end}_part", F.coalesce(f"{end}_part", end))
+    apart = written(apart.where("head_part <> near_head_part").select("head", "near_head", "head_part", "near_head_part"))
+    ends = apart.select("head").union(apart.select("near_head")).distinct()
+    spots = written(cells.join(cubes.join(ends, "head", "left_semi").select(*by, *CELL, "head"), [*by, *CELL]).select("head", "lat", "lon").distinct())
+    links = apart.join(spots, "head").join(spots.withColumnsRenamed({c: f"near_{c}" for c in spots.columns}), "near_head").where(_distance() <= radius_m)
+    joined = connected(links.select(F.col("head_part").alias("a"), F.col("near_head_part").alias("b")).distinct())
+    groups = cubes.select(*by, *CELL, "head").join(parts.select(F.col("node").alias("head"), F.col("root").alias("part")), "head", "left").withColumn("part", F.coalesce("part", "head"))
+    groups = groups.join(joined.withColumnRenamed("node", "part"), "part", "left").select(*by, *CELL, F.coalesce("root", "part").alias("group"))
     return cells.join(groups, [*by, *CELL]).drop(*CELL)
 
 
+def _around(steps: list[tuple]) -> Column:
+    return F.explode(F.array(*(F.struct(*(F.lit(d).alias(f"d{c}") for c, d in zip(CELL, step))) for step in steps)))
+
+
+def _shifted(points: DataFrame, steps: list[tuple]) -> DataFrame:
+    """Each point once for every cube that lies one of the steps from its own."""
+    kept = [c for c in points.columns if c not in CELL]
+    return points.select("*", _around(steps).alias("s")).select(*kept, *((F.col(c) + F.col(f"s.d{c}")).alias(c) for c in CELL))
+
+
+STEPS = list(product(range(-2, 3), repeat=3))
+
+
 def hotspot_members(pois: DataFrame, radius_m: float = 100.0, least: int = 30) -> DataFrame:
     """The POIs of every dense district: ``poi_id, lat, lon, category, dense, hotspot_id``.
 
@@ -94,7 +127,7 @@ def venue_duplicates(pois: DataFrame, radius_m: float = 50.0) -> DataFrame:
     Equal names, but for outer spaces and case, within the radius are one venue, also through a chain. The POI with the latest change is kept.
     """
     named = pois.select("poi_id", "lat", "lon", "updated_at", F.lower(F.trim("name")).alias("name"))
-    groups = materialize(chained(named, radius_m, ["name"]))
+    groups = written(chained(named, radius_m, ["name"]).drop("name", "lat", "lon"))
     order = F.struct("updated_at", -F.col("poi_id"))
-    venues = materialize(groups.groupBy("group").agg(F.count("*").alias("n_ids"), F.max_by("poi_id", order).alias("kept")).where("n_ids > 1"))
+    venues = groups.groupBy("group").agg(F.count("*").alias("n_ids"), F.max_by("poi_id", order).alias("kept")).where("n_ids > 1")
     return groups.join(venues, "group").select("poi_id", F.col("group").alias("venue_id"), "n_ids", (F.col("poi_id") == F.col("kept")).alias("keep"))

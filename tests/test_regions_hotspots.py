@@ -145,3 +145,13 @@ def test_venue_duplicates_equal_comparing_all_pois(spark):
     want = {i: (v, sizes[v], i == -keep[v]) for i, v in root.items() if sizes[v] > 1}
     got = hotspots.venue_duplicates(spark.createDataFrame(rows, POI)).collect()
     assert {r["poi_id"]: (r["venue_id"], r["n_ids"], r["keep"]) for r in got} == want
+
+
+def test_near_cubes_are_paired_once_from_few_rows(spark):
+    rng = random.Random(6)
+    cubes = sorted({tuple(rng.randint(-10, 10) for _ in range(3)) for _ in range(600)})
+    table = spark.createDataFrame([(i, *c) for i, c in enumerate(cubes)], "head long, cx long, cy long, cz long")
+    assert hotspots._reached_blocks(table).count() < 2 * len(cubes)
+    got = [(r["head"], r["near_head"]) for r in hotspots._cube_pairs(table, []).collect()]
+    want = {(i, j) for i, a in enumerate(cubes) for j, b in enumerate(cubes) if i < j and all(abs(p - q) <= 2 for p, q in zip(a, b))}
+    assert len(got) == len(want) > 1000 and set(got) == want
