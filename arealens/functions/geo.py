@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Mean Earth radius in metres used for all great-circle distances.
@@ -53,3 +53,16 @@ def neighbour_offsets() -> Column:
 def length(parts: Iterable[Column]) -> Column:
     """Length of a vector with the given components."""
     return F.sqrt(reduce(Column.__add__, (part * part for part in parts)))
+
+
+def reached_cubes(points: DataFrame, lat: str, lon: str, radius_m: float, side_m: float) -> DataFrame:
+    """Each point once for every cube of side ``side_m`` that may hold points within ``radius_m`` of it: adds ``cx, cy, cz``.
+
+    The larger the cubes, the fewer a point reaches. Cubes that lie wholly above or below the ground are left out.
+    """
+    cells = ("cx", "cy", "cz")
+    out = points.select("*", *(v.alias(f"at_{c}") for c, v in zip(cells, xyz(F.col(lat), F.col(lon)))))
+    for c in cells:
+        out = out.select("*", F.explode(F.sequence(*(F.floor((F.col(f"at_{c}") + r) / side_m) for r in (-radius_m, radius_m)))).alias(c)).drop(f"at_{c}")
+    height = length((F.col(c) + 0.5) * side_m for c in cells) - EARTH_RADIUS_M
+    return out.where(F.abs(height) <= 0.8661 * side_m)

@@ -7,15 +7,15 @@ rows are needed in more than one block.
 
 from __future__ import annotations
 
-from itertools import product
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arealens.functions.geo import cube_cell, haversine_m
+from arealens.functions.geo import EARTH_RADIUS_M, cube_cell, haversine_m, reached_cubes
 from arealens.operators.graphs import connected
 from arealens.operators.spatial import CELL
-from arealens.session import materialize, written
+from arealens.session import written
 
 #: Cubes along the side of a block.
 BLOCK = 16
@@ -77,17 +77,13 @@ def chained(points: DataFrame, radius_m: float, by: list[str] | None = None) ->
     return cells.join(groups, [*by, *CELL]).drop(*CELL)
 
 
-def _around(steps: list[tuple]) -> Column:
-    return F.explode(F.array(*(F.struct(*(F.lit(d).alias(f"d{c}") for c, d in zip(CELL, step))) for step in steps)))
-
-
-def _shifted(points: DataFrame, steps: list[tuple]) -> DataFrame:
-    """Each point once for every cube that lies one of the steps from its own."""
-    kept = [c for c in points.columns if c not in CELL]
-    return points.select("*", _around(steps).alias("s")).select(*kept, *((F.col(c) + F.col(f"s.d{c}")).alias(c) for c in CELL))
-
-
-STEPS = list(product(range(-2, 3), repeat=3))
+def _near(points: DataFrame, others: DataFrame, radius_m: float) -> DataFrame:
+    """Points with the others (``near_lat``, ``near_lon``) within the radius, and their ``distance_m``."""
+    side = 3 * radius_m
+    own = points.select("*", cube_cell(F.col("lat"), F.col("lon"), side).alias("cell")).select(*points.columns, "cell.*")
+    pairs = own.join(reached_cubes(others, "near_lat", "near_lon", radius_m, side), CELL)
+    return pairs.where(F.abs(F.col("lat") - F.col("near_lat")) <= math.degrees(1.001 * radius_m / EARTH_RADIUS_M)).withColumn("distance_m", _distance()).where(
+        F.col("distance_m") <= radius_m).drop(*CELL)
 
 
 def hotspot_members(pois: DataFrame, radius_m: float = 100.0, least: int = 30) -> DataFrame:
@@ -97,19 +93,17 @@ def hotspot_members(pois: DataFrame, radius_m: float = 100.0, least: int = 30) -
     those in reach, and others join that of their nearest dense POI. Only POIs in cubes of fewer than ``least`` POIs are
     compared with those around them.
     """
-    cells = materialize(with_cell(pois.select("poi_id", "lat", "lon", "category"), radius_m))
-    full = materialize(cells.groupBy(*CELL).agg(F.count("*").alias("n")))
-    cells = cells.join(full, CELL).withColumn("full", F.col("n") >= least).drop("n")
-    near = cells.select(*CELL, F.col("poi_id").alias("near_id"), F.col("lat").alias("near_lat"), F.col("lon").alias("near_lon"), F.col("full").alias("near_full"))
-    pairs = _shifted(cells.where("not full").select("poi_id", "lat", "lon", *CELL), STEPS).join(near, CELL)
-    distance = haversine_m(F.col("lat"), F.col("lon"), F.col("near_lat"), F.col("near_lon"))
-    pairs = materialize(pairs.select("poi_id", "near_id", "near_full", distance.alias("distance_m")).where(F.col("distance_m") <= radius_m))
-    sparse = pairs.groupBy("poi_id").agg((F.count("*") >= least).alias("dense"))
-    rated = materialize(cells.join(sparse, "poi_id", "left").select("poi_id", "lat", "lon", "category", (F.col("full") | F.coalesce("dense", F.lit(False))).alias("dense")))
-    groups = chained(rated.where("dense"), radius_m).withColumnRenamed("group", "hotspot_id")
-    to_dense = pairs.join(groups.select(F.col("poi_id").alias("near_id"), "hotspot_id"), "near_id")
-    joined = to_dense.groupBy("poi_id").agg(F.min(F.struct("distance_m", "near_id", "hotspot_id")).alias("best")).select("poi_id", "best.hotspot_id")
-    return groups.unionByName(rated.where("not dense").join(joined, "poi_id"))
+    cells = written(with_cell(pois.select("poi_id", "lat", "lon", "category"), radius_m))
+    full = cells.groupBy(*CELL).agg((F.count("*") >= least).alias("full"))
+    cells = written(cells.join(full, CELL).drop(*CELL))
+    spots = cells.groupBy(F.col("lat").alias("near_lat"), F.col("lon").alias("near_lon")).agg(F.count("*").alias("n"))
+    crowd = _near(cells.where("not full").select("poi_id", "lat", "lon"), spots, radius_m).groupBy("poi_id").agg((F.sum("n") >= least).alias("dense"))
+    rated = written(cells.join(crowd.where("dense"), "poi_id", "left").select("poi_id", "lat", "lon", "category", (F.col("full") | F.coalesce("dense", F.lit(False))).alias("dense")))
+    groups = written(chained(rated.where("dense"), radius_m).withColumnRenamed("group", "hotspot_id"))
+    spots = groups.groupBy(F.col("lat").alias("near_lat"), F.col("lon").alias("near_lon")).agg(F.min("poi_id").alias("near_id"), F.min("hotspot_id").alias("hotspot_id"))
+    others = rated.where("not dense")
+    best = _near(others.select("poi_id", "lat", "lon"), spots, radius_m).groupBy("poi_id").agg(F.min(F.struct("distance_m", "near_id", "hotspot_id")).alias("best"))
+    return groups.unionByName(others.join(best.select("poi_id", "best.hotspot_id"), "poi_id"))
 
 
 def hotspots(members: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import math
 import random
 from collections import Counter
 
+from arealens.functions.geo import reached_cubes
 from arealens.operators import hotspots, regions
 from tests.test_spatial import _hav
 
@@ -155,3 +156,14 @@ def test_near_cubes_are_paired_once_from_few_rows(spark):
     got = [(r["head"], r["near_head"]) for r in hotspots._cube_pairs(table, []).collect()]
     want = {(i, j) for i, a in enumerate(cubes) for j, b in enumerate(cubes) if i < j and all(abs(p - q) <= 2 for p, q in zip(a, b))}
     assert len(got) == len(want) > 1000 and set(got) == want
+
+
+def test_points_reach_few_cubes_and_miss_no_neighbour(spark):
+    rng = random.Random(7)
+    rows = [(i, lat + rng.uniform(-0.003, 0.003), (lon + rng.uniform(-0.003, 0.003) + 180) % 360 - 180) for i, (lat, lon) in enumerate([(48.0, 11.0), (0.0, 180.0), (-33.0, 70.0)] * 100)]
+    points = spark.createDataFrame(rows, "poi_id long, lat double, lon double")
+    others = points.toDF("near_id", "near_lat", "near_lon")
+    assert reached_cubes(others, "near_lat", "near_lon", 100.0, 300.0).count() < 5 * len(rows)
+    got = [(r["poi_id"], r["near_id"]) for r in hotspots._near(points, others, 100.0).collect()]
+    want = {(a[0], b[0]) for a in rows for b in rows if _hav(*a[1:], *b[1:]) <= 100}
+    assert len(got) == len(want) > 2 * len(rows) and set(got) == want
