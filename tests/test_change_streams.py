@@ -82,6 +82,15 @@ def test_changes_meet_the_searches_of_the_next_thirty_days(spark, tmp_path):
     assert len(got) == len(want) > 20 and set(map(tuple, got)) == want
 
 
+def test_changes_enter_the_join_once(spark):
+    """There are many more changes than searches, so only searches may be repeated for the cubes around them."""
+    _, changes, searches = tables()
+    wanted = {c[0] for c in changes if c[2] == "upsert" and c[6] is not None and c[4] - c[3] <= 2 * DAY}
+    assert change_check.dated_changes(spark.createDataFrame(changes, CHANGE)).count() == len(wanted)
+    usable = sum(s[7] == 200 and s[8] != "{" for s in searches)
+    assert usable <= change_check.usable_searches(spark.createDataFrame(searches, RESPONSE)).count() < 8 * usable
+
+
 def test_addresses_fall_back_to_their_town(spark):
     geo = spark.createDataFrame([("Au, Alt", "01234", 1.0, 2.0), ("Au, Alt", "01235", None, 2.0)], "city string, area_id string, lat double, lon double")
     places = spark.createDataFrame([(1, " AU, alt", "XA", 5.0, 6.0, None), (2, "au, alt", "XA", 7.0, 8.0, 9)], "place_id long, place string, country string, lat double, lon double, population long")
