@@ -17,6 +17,7 @@ nothing to a score. Queries are taken in groups of bounded size, each with an in
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -99,7 +100,10 @@ def _table(row: dict, size: int) -> np.ndarray:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], queries: Queries) -> Iterator[pa.RecordBatch]:
-    """One row for each neighbourhood: its documents, and the summaries of its blocks."""
+    """One row for each neighbourhood: its documents, and the summaries of its blocks.
+
+    Most of a summary is zero. The arrays are compressed, so that tasks can read many rows at once in little memory.
+    """
     names = ["doc_ids", "lengths", "terms", "values", "summary"]
     types = [pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()]
     for batch in batches:
@@ -114,12 +118,13 @@ def _blocks(batches: Iterator[pa.RecordBatch], queries: Queries) -> Iterator[pa.
                 if len(beside := queries.beside[term]):
                     holding = np.flatnonzero(table[:, term])
                     summary[queries.starts[term]:queries.starts[term + 1]] = table[np.ix_(holding, beside)].max(0)
-            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip((row | {"summary": summary.tobytes()}).values(), types)], names)
+            row |= {name: zlib.compress(v, 1) for name, v in (("terms", row["terms"]), ("values", row["values"]), ("summary", summary))}
+            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), types)], names)
 
 
 def _bounds(summary: bytes, queries: Queries, weights: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """For each query the best score that a document of each of its terms' blocks can have."""
-    summary = np.frombuffer(summary, "<i4")
+    summary = np.frombuffer(zlib.decompress(summary), "<i4")
     for q, (found, places) in enumerate(zip(queries.terms, queries.places)):
         bounds = summary[places] @ weights[found]
         yield q, np.where(summary[found] > 0, bounds, 0)
@@ -140,13 +145,14 @@ def _scored(batches: Iterator[pa.RecordBatch], queries: Queries, weights: np.nda
     """The best documents for each query in every neighbourhood, out of the blocks whose bound reaches ``least``."""
     least = least.copy()
     for batch in batches:
-        for row in batch.to_pylist():
-            table, found = None, []
+        for at in range(len(batch)):
+            (row,), table, found = batch.slice(at, 1).to_pylist(), None, []
             for q, bounds in _bounds(row["summary"], queries, weights):
                 lists = queries.terms[q][bounds >= max(least[q], 1)]
                 if not len(lists):
                     continue
                 if table is None:
+                    row |= {name: zlib.decompress(row[name]) for name in ("terms", "values")}
                     table, ids = _table(row, len(queries.vocabulary)), np.array(row["doc_ids"])
                 able = np.flatnonzero(table[:, lists].any(1))
                 scores = table[np.ix_(able, queries.terms[q])] @ weights[queries.terms[q]]

@@ -78,6 +78,17 @@ def test_bounds_are_never_below_a_score():
             assert all(bounds[row[found] > 0] >= row[found] @ weights[found])
 
 
+def test_index_rows_take_little_room():
+    """Long queries have large summaries, which are nearly empty for most neighbourhoods."""
+    import pyarrow as pa
+
+    queries = lexical.Queries([(q, [f"{q}-{n}".encode() for n in range(200)]) for q in range(20)])
+    ids, values = np.arange(5, dtype="<i4").tobytes(), np.full(5, 9, "<i4").tobytes()
+    batch = pa.RecordBatch.from_arrays([pa.array(range(100)), pa.array([ids] * 100), pa.array([values] * 100)], ["doc_id", "terms", "values"])
+    (block,) = lexical._blocks(iter([batch]), queries)
+    assert block.nbytes < queries.starts[-1] * 4 / 50
+
+
 # Vector codes ----------------------------------------------------------------------------
 
 def test_ball_search_equals_comparing_with_every_entry():
