@@ -50,7 +50,7 @@ def test_files_that_arrive_between_runs_are_added(spark, data_root, tmp_path, na
 def test_profiles_follow_a_new_poi_export(spark, data_root, tmp_path):
     source = f"{data_root}/sf0.001"
     for table in ("pois", "poi_changes", "venue_responses"):
-        shutil.copy(f"{source}/{table}.parquet", tmp_path)
+        shutil.copyfile(f"{source}/{table}.parquet", tmp_path / f"{table}.parquet")  # the copy must be writable
     profile_refresh.profile_refresh_stream(spark, str(tmp_path))
     pois = pq.read_table(f"{source}/pois.parquet")
     pq.write_table(pois.slice(0, pois.num_rows // 2), tmp_path / "pois.parquet")  # the new export lacks half of the POIs
