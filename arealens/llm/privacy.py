@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from arealens.llm.counting import counted
 from arealens.llm.storage import stored
-from arealens.llm.suffixtree import passes, sieve
+from arealens.llm.suffixtree import SIEVE, sieve_rows
 from arealens.session import read_table
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -109,12 +109,14 @@ def document_terms(texts: list[str | None]) -> np.ndarray:
 def different_texts(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``work`` to a table ``text`` that holds every different text once.
 
-    Only texts that may have a copy are shuffled to find it. The others are worked on where they are.
+    Only texts that may have a copy are shuffled to find it. The others are worked on where they are. Spark tells
+    them apart without Python, so that ``work`` doesn't need a second Python process for each task.
     """
-    hashes = docs.select(F.xxhash64("text").alias("gram")).groupBy("gram").agg(F.count("*").alias("n"))
-    bits = docs.sparkSession.sparkContext.broadcast(sieve(hashes.where("n > 1")))  # of fixed size
-    may_repeat = F.pandas_udf(lambda h: pd.Series(passes(bits.value, h.to_numpy().view(np.uint64))), "boolean")
-    marked = docs.select("text", may_repeat(F.xxhash64("text")).alias("repeats"))
+    hashed = docs.select("text", F.xxhash64("text").alias("gram"))
+    copied = stored(sieve_rows(hashed.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")), "copied")
+    marked = hashed.withColumn("at", F.expr(f"shiftrightunsigned(gram, {70 - SIEVE})")).join(F.broadcast(copied), "at", "left")
+    bit = F.expr(f"shiftrightunsigned(bits, cast(shiftrightunsigned(gram, {64 - SIEVE}) & 63 as int)) & 1")
+    marked = marked.select("text", F.coalesce(bit == 1, F.lit(False)).alias("repeats"))
     return work(marked.where(~F.col("repeats")).select("text")).union(work(marked.where("repeats").select("text").distinct()))
 
 

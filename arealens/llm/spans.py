@@ -97,7 +97,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     find = F.pandas_udf(_spans, SPANS)
     key = ["doc_id", "text_hash"]
     found = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), find("text").alias("s"))
-    found = stored(found.where(F.size("s") > 0), "spans").select(*key, F.explode("s").alias("s")).select(*key, "s.*")
+    # Texts without runs go when the runs are exploded. A filter before that would make Spark look for all runs twice.
+    found = stored(found, "spans").select(*key, F.explode("s").alias("s")).select(*key, "s.*")
     found = found.withColumn("rank", F.coalesce("doc_id", F.lit((1 << 63) - 1)))
     single = found.where("not again")
     shared = single.groupBy("hash").agg(F.min("rank").alias("owner"), F.max("rank").alias("last")).where("last > owner")

@@ -61,11 +61,15 @@ def grams_of(words: np.ndarray, depth: int) -> np.ndarray:
     return words
 
 
+def sieve_rows(grams: DataFrame) -> DataFrame:
+    """The words of a sieve that have a bit set: ``at`` and ``bits``, at most ``2 ** (SIEVE - 6)`` rows."""
+    return grams.groupBy(F.expr(f"shiftrightunsigned(gram, {70 - SIEVE})").alias("at")).agg(
+        F.expr(f"bit_or(shiftleft(1L, cast(shiftrightunsigned(gram, {64 - SIEVE}) & 63 as int)))").alias("bits"))
+
+
 def sieve(grams: DataFrame) -> np.ndarray:
     """Bits that are set for every one of ``grams``, and for few others while these are not too many."""
-    bits = grams.groupBy(F.expr(f"shiftrightunsigned(gram, {70 - SIEVE})").alias("at")).agg(
-        F.expr(f"bit_or(shiftleft(1L, cast(shiftrightunsigned(gram, {64 - SIEVE}) & 63 as int)))").alias("bits"))
-    at, bits = _columns(bits)
+    at, bits = _columns(sieve_rows(grams))
     out = np.zeros(1 << SIEVE - 6, np.uint64)
     out[at.astype(np.int64)] = bits
     return out
