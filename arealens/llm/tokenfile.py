@@ -29,7 +29,7 @@ from arealens.session import read_table
 
 BLOCK, PERCENTILE = 8192, 98
 #: Token pieces that a worker remembers while it writes segments.
-PIECES = 600_000
+PIECES = 1_000_000
 SEGMENTS = "part long, first_id long, n_ids long, doc_ids array<bigint>, lengths array<bigint>, segment binary"
 
 

@@ -16,6 +16,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks alread
 #: How a byte-level vocabulary writes bytes: printable Latin-1 characters as they are, the others from U+0100 on.
 HIDDEN = [byte for byte in range(256) if not (33 <= byte < 127 or 161 <= byte < 256 and byte != 173)]
 BYTES = {byte: 256 + n for n, byte in enumerate(HIDDEN)}
+SPACE = chr(BYTES[32])
 BREAK, WIDE_GAP = re.compile(r"(?<=\S)(?= )"), re.compile(r"\s ")
 
 
@@ -41,7 +42,8 @@ class Encoder(dict):
     Natural text repeats most of its words, so few pieces reach the tokenizer. Once half of the memory
     is full, only pieces that come a second time are added. Those made of
     letters or digits are one word for its split pattern and go straight to its BPE model, and
-    punctuation after letters is a word of its own.
+    punctuation after letters is a word of its own. So is a line end between two other characters than white
+    space: the piece around it is put together each time, as hardly any comes twice.
     """
 
     def __init__(self, path: str, limit: int):
@@ -53,8 +55,10 @@ class Encoder(dict):
     def __missing__(self, piece: str) -> bytes:
         bare = piece[1:] if piece[:1] == " " else piece
         if bare.isalpha() or bare.isdecimal():
-            word = piece.encode("utf-8").decode("latin-1").translate(BYTES)
+            word = piece.replace(" ", SPACE) if piece.isascii() else piece.encode("utf-8").decode("latin-1").translate(BYTES)
             ids = array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
+        elif 0 < (at := piece.find("\n")) < len(piece) - 1 and not (piece[at - 1].isspace() or piece[at + 1].isspace()):
+            return self[piece[:at]] + self["\n"] + self[piece[at + 1:]]
         elif (word := bare.rstrip(punctuation)) != bare and word.isalpha():
             tail = len(word) - len(bare)
             ids = self[piece[:tail]] + self[piece[tail:]]

@@ -41,6 +41,13 @@ def test_piecewise_encoding_equals_the_tokenizer(ids):
         assert len(encoder) <= limit
 
 
+def test_words_around_a_line_end_are_remembered_one_by_one(ids):
+    encoder = tokens.Encoder(tokens.tokenizer_path(), 100)
+    texts = ["One end.\nTwo starts", "an end.\n\nThree", "an end. \nFour", "end.\n"]
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == [ids(t) for t in texts]
+    assert {" end.", "\n", "Two"} <= encoder.keys() and " end.\nTwo" not in encoder
+
+
 def test_hilbert_curve_visits_every_cell_and_moves_by_one():
     for dimensions, depth in ((2, 4), (3, 3)):
         cells = np.stack(np.meshgrid(*[np.arange(1 << depth)] * dimensions), -1).reshape(-1, dimensions)
