@@ -20,11 +20,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from arealens.llm.counting import counted
-from arealens.llm.storage import passing, stored
+from arealens.llm.counting import counted, equal_runs
+from arealens.llm.parts import in_parts, part_of, whole
+from arealens.llm.storage import passing, shuffles_removed, stored
 from arealens.llm.tokens import in_slices
 from arealens.session import read_table
 
@@ -32,20 +32,42 @@ DEPTH, CONTEXT, FOLLOWER, DIVERGENCE = 2, 20, 2, 0.02
 KNOWN, DISCOUNT = 1_000_000, 0.5
 #: Most bits of a slot's address in the table that tasks hold; 2 ** 20 slots are 24 MiB.
 SLOTS = 20
+#: Grams that a task gathers before it sends them to be looked up.
+LOOKUPS = 1_000_000
 #: Bits of a sieve's address; 2 ** 26 bits are 8 MiB.
 SIEVE = 26
 STEP, HALF = np.uint64(0x9E3779B97F4A7C15), np.uint64(32)
-END = xxhash.xxh64_intdigest(b"")
+END = np.uint64(0xEF46DB3751D8E999)
+#: A random number for each byte, and an odd one whose powers stand for places, with its inverse.
+BYTE, PLACE = np.random.Generator(np.random.PCG64(7)).integers(1, 2**64, 256, np.uint64), 0xD1342543DE82EF95
+BACK = pow(PLACE, -1, 2**64)
+SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
+
+
+def powers(base: int, size: int) -> np.ndarray:
+    """The first ``size`` powers of ``base``, modulo 2 ** 64."""
+    out = np.full(size, base, np.uint64)
+    out[:1] = 1
+    return np.cumprod(out, dtype=np.uint64)
 
 
 def words_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashed tokens of several texts in a row, each token's place in its text, and the texts' lengths.
 
     Tokens are the words between ASCII white space, ASCII letters lower-cased, then one end.
+    A word's hash is a sum over its bytes, so that all words of the texts are hashed at once.
     """
-    found = [[*map(xxhash.xxh64_intdigest, (text or "").encode("utf-8").lower().split()), END] for text in texts]
-    lengths = np.array([len(f) for f in found])
-    words = np.fromiter((w for f in found for w in f), np.uint64, lengths.sum())
+    raw = [(text or "").encode("utf-8").lower() for text in texts]
+    data = np.frombuffer(b" ".join([b"", *raw, b""]), np.uint8)
+    edges = np.flatnonzero(np.diff(SPACE[data])) + 1
+    starts, stops = edges[::2], edges[1::2]
+    sums = np.cumsum(BYTE[data] * powers(PLACE, len(data)), dtype=np.uint64)
+    words = (sums[stops - 1] - sums[starts - 1]) * powers(BACK, len(data))[starts]
+    words = (words ^ words >> HALF) * STEP
+    words ^= words >> HALF
+    ends = np.searchsorted(starts, np.cumsum([len(text) + 1 for text in raw]))
+    lengths = np.diff(ends, prepend=0) + 1
+    words = np.insert(words, ends, END)
     return words, np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths), lengths
 
 
@@ -106,10 +128,11 @@ def counted_words(docs: DataFrame) -> DataFrame:
     return parts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def counted_followers(docs: DataFrame, depth: int, contexts: np.ndarray, ends: np.ndarray) -> DataFrame:
+def counted_followers(docs: DataFrame, depth: int, contexts: np.ndarray, ends: np.ndarray, bits: int) -> DataFrame:
     """Count ``n`` of each gram of ``depth + 1`` words by its beginning ``context`` and its end ``last``.
 
-    Both are grams of ``depth`` words. Those that don't pass the sieves ``contexts`` and ``ends`` are left out.
+    Both are grams of ``depth`` words. Those that don't pass the sieves ``contexts`` and ``ends`` are left out, and
+    so are grams that occur fewer than ``FOLLOWER`` times. The counts of each task travel in ``2 ** bits`` parts.
     """
     sieves = docs.sparkSession.sparkContext.broadcast((contexts, ends))
 
@@ -122,8 +145,21 @@ def counted_followers(docs: DataFrame, depth: int, contexts: np.ndarray, ends: n
         at = at[passes(ends, grams[at])]
         return np.stack([grams[at - 1], grams[at]])
 
-    parts = docs.select("text").mapInArrow(lambda b: counted(b, pairs), "context long, word long, n long")
-    return parts.groupBy("context", F.col("word").alias("last")).agg(F.sum("n").alias("n"))
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in counted(batches, pairs):
+            context, last, n = (column.to_numpy().view(np.uint64) for column in batch.columns)
+            yield in_parts(part_of(longer(context, last), bits), context, last, n)
+
+    def total(part: pa.Table) -> pa.Table:
+        context, last, n = whole(part)
+        first, order = equal_runs(longer(context, last))
+        n = np.add.reduceat(n[order], first)
+        kept = n >= FOLLOWER
+        first = order[first[kept]]
+        return pa.table({name: column.view(np.int64) for name, column in (("context", context[first]), ("last", last[first]), ("n", n[kept]))})
+
+    packed = docs.select("text").mapInArrow(parts, "part int, a binary, b binary, c binary")
+    return packed.groupBy("part").applyInArrow(total, "context long, last long, n long")
 
 
 def _columns(rows: DataFrame) -> list[np.ndarray]:
@@ -153,16 +189,16 @@ def trained(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     to the same in the tree (``change``), and to that of the next word (``factor``). A gram that is
     a context has a second row for it, with the same count.
     """
-    root = F.ln(F.col("n") + 1)
+    root, mass = F.ln(F.col("n") + 1), root_mass(vocabulary)
     words = vocabulary.select(F.col("word").alias("gram"), "n")
     zero = F.lit(0.0)
     parts = words.select("gram", "n", F.lit(1).alias("known"), root.alias("base"), zero.alias("change"), zero.alias("factor"))
-    grams = words.withColumn("log", root - F.lit(float(np.log(root_mass(vocabulary)))))
+    grams = words.withColumn("log", root - F.lit(float(np.log(mass))))
     join = F.pandas_udf(lambda a, b: pd.Series(longer(a.to_numpy().view(np.uint64), b.to_numpy().view(np.uint64)).view(np.int64)), "long")
     for depth in range(1, DEPTH + 1):
         often = grams.where(F.col("n") >= CONTEXT)
-        followers = counted_followers(docs, depth, sieve(often), sieve(grams.where(F.col("n") >= FOLLOWER)))
-        followers = (followers.where(F.col("n") >= FOLLOWER)
+        followers = counted_followers(docs, depth, sieve(often), sieve(grams.where(F.col("n") >= FOLLOWER)), part_bits(mass))
+        followers = (followers
                      .join(often.select(F.col("gram").alias("context"), F.col("n").alias("total")), "context")
                      .join(grams.select(F.col("gram").alias("last"), F.col("log").alias("above")), "last"))
         own = (F.col("n") - DISCOUNT) / F.col("total")
@@ -183,6 +219,11 @@ def root_mass(vocabulary: DataFrame) -> int:
     return vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)) + F.count("*") + 1).first()[0]
 
 
+def part_bits(tokens: int) -> int:
+    """Bits of a part's number, so that a part comes from two million ``tokens`` at most."""
+    return max(4, (tokens >> 21).bit_length())
+
+
 def _diverging(followers: DataFrame) -> DataFrame:
     """Contexts whose next words diverge from those of their suffix, with the log ``factor`` for words not stored."""
     sums = followers.groupBy("context").agg(
@@ -193,21 +234,18 @@ def _diverging(followers: DataFrame) -> DataFrame:
     return sums.where(F.col("gain") + (1 - F.col("own")) * F.col("factor") >= DIVERGENCE).select("context", "n", "factor")
 
 
-def _rare(grams: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different ``grams`` of each owner, the owner and how often each occurs."""
-    order = np.lexsort((grams, owner))
-    grams, owner = grams[order], owner[order]
-    first = np.flatnonzero(np.append(True, (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1]))[:len(grams)])
-    return grams[first], owner[first], np.diff(np.append(first, len(grams)))
-
-
-def _score(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
+def _score(batches: Iterator[pa.RecordBatch], model, bits: int) -> Iterator[pa.RecordBatch]:
+    """What tasks know of each text, and the grams that they have to look up for it."""
     (table, bases, weights), every, again = model.value
+    pending, size = [], 0
     for batch in batches:
         at = 0
         for texts in in_slices(batch.column("text").to_pylist()):
             words, place, lengths = words_of(texts)
-            owners, sums, rare = np.repeat(np.arange(len(texts)), lengths), np.zeros((3, len(texts))), []
+            rows = batch.slice(at, len(texts))
+            at += len(texts)
+            ids = rows.column("row").to_numpy().view(np.uint64) * STEP
+            owners, sums = np.repeat(np.arange(len(texts)), lengths), np.zeros((3, len(texts)))
             for depth in range(DEPTH + 1):
                 grams = grams_of(words, depth)
                 valid = place >= depth
@@ -220,24 +258,73 @@ def _score(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]
                 other = np.flatnonzero(valid)
                 other = other[passes(every, grams[other])]
                 other = other[passes(again, grams[other] << HALF | grams[other] >> HALF)]
-                rare.append((grams[other], owners[other]))
-            rows = batch.slice(at, len(texts))
-            ids = rows.column("row").to_numpy()
-            yield _lookups(ids.view(np.uint64) * STEP, ids, np.zeros(len(ids), np.int64), [
-                rows.column("doc_id"), rows.column("held_out"), pa.array(lengths), *map(pa.array, sums)])
-            grams, owner, times = _rare(*map(np.concatenate, zip(*rare)))
-            yield _lookups(grams, ids[owner], times, [pa.nulls(len(grams), field.type) for field in LOOKUP[3:]])
-            at += len(texts)
-
-
-LOOKUP = [pa.field(name, kind) for name, kind in (
-    ("gram", pa.int64()), ("row", pa.int64()), ("times", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()),
-    ("n_tokens", pa.int64()), ("own_known", pa.float64()), ("own_base", pa.float64()), ("own_weight", pa.float64()))]
-
-
-def _lookups(grams: np.ndarray, rows: np.ndarray, times: np.ndarray, text: list[pa.Array]) -> pa.RecordBatch:
-    """Grams to look up for texts. A text's own values travel in a row of their own, under a gram that counts zero times."""
-    return pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(rows), pa.array(times), *text], schema=pa.schema(LOOKUP))
+                pending.append((grams[other], ids[owners[other]]))
+                size += len(other)
+            own = [pa.array(ids.view(np.int64)), rows.column("doc_id"), rows.column("held_out"), pa.array(lengths), *map(pa.array, sums)]
+            yield _lookups(part=pa.array(part_of(ids, bits).astype(np.int32)), **dict(zip(OWN.names, own)))
+            if size >= LOOKUPS:
+                yield _gathered(pending, bits)
+                pending, size = [], 0
+    if size:
+        yield _gathered(pending, bits)
+
+
+def _gathered(pending: list[tuple[np.ndarray, np.ndarray]], bits: int) -> pa.RecordBatch:
+    """Grams to look up and the texts that hold them, by the grams' parts."""
+    grams, rows = map(np.concatenate, zip(*pending))
+    _, order = equal_runs(grams)
+    grams, rows = grams[order], rows[order]
+    return _lookups(**_by_name(in_parts(part_of(grams, bits), grams, rows)))
+
+
+OWN = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
+                 ("known", pa.float64()), ("base", pa.float64()), ("weight", pa.float64())])
+SUMS = ["known", "base", "weight"]
+LOOKUP = pa.schema([("part", pa.int32()), *((name, pa.binary()) for name in "abcd"), *OWN])
+
+
+def _by_name(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+    return dict(zip(batch.schema.names, batch.columns))
+
+
+def _lookups(**columns: pa.Array) -> pa.RecordBatch:
+    """Rows of ``LOOKUP``: a text's own values, or packed columns for many texts."""
+    size = len(columns["part"])
+    return pa.RecordBatch.from_arrays([columns.get(field.name, pa.nulls(size, field.type)) for field in LOOKUP], schema=LOOKUP)
+
+
+def _looked_up(found: pa.Table, tree: pa.Table, bits: int) -> pa.Table:
+    """The texts' own values in one part, and packed sums of what its grams add to each text."""
+    own, packed = found.filter(found["a"].is_null()), found.filter(found["a"].is_valid())
+    if not len(packed) or not len(tree):
+        return own
+    grams, rows = whole(packed.select(["part", "a", "b"]))
+    stored_grams = tree["gram"].to_numpy().view(np.uint64)
+    first, order = equal_runs(stored_grams)
+    known = stored_grams[order[first]]
+    at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+    here = np.flatnonzero(known[at] == grams)
+    if not len(here):
+        return own
+    at, rows = at[here], rows[here]
+    start, by_row = equal_runs(rows)
+    sums = [np.add.reduceat(np.add.reduceat(tree[name].to_numpy()[order].astype(float), first)[at[by_row]], start) for name in SUMS]
+    rows = rows[by_row[start]]
+    batch = _lookups(**_by_name(in_parts(part_of(rows, bits), rows, *(column.view(np.uint64) for column in sums))))
+    return pa.concat_tables([own, pa.Table.from_batches([batch])])
+
+
+def _summed(part: pa.Table) -> pa.Table:
+    """Each text of one part with its own values and the packed sums added up."""
+    own, packed = part.filter(part["a"].is_null()).select(OWN.names), part.filter(part["a"].is_valid())
+    if len(packed):
+        rows, *sums = whole(packed.select(["part", *"abcd"]))
+        _, order = equal_runs(own["row"].to_numpy().view(np.uint64))
+        at = order[np.searchsorted(own["row"].to_numpy().view(np.uint64)[order], rows)]
+        for name, column in zip(SUMS, sums):
+            total = own[name].to_numpy() + np.bincount(at, column.view(float), len(own))
+            own = own.set_column(OWN.get_field_index(name), name, pa.array(total))
+    return own
 
 
 def scored(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -251,23 +338,25 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = docs.where("not held_out")
-    vocabulary = stored(counted_words(training), "vocabulary")
-    tree = trained(training, vocabulary).select("gram", "n", "known", "base", F.expr("base + change + factor").alias("weight"))
-    common = frequent(tree, KNOWN).groupBy("gram").agg(F.max("n").alias("n"), F.sum("base").alias("base"), F.sum("weight").alias("weight"))
-    common = slot_table(*_columns(common.orderBy("n", "gram").drop("n")))
-    model = docs.sparkSession.sparkContext.broadcast((common, sieve(tree), sieve(swapped(tree))))
+    with shuffles_removed(docs.sparkSession):
+        vocabulary = stored(counted_words(training), "vocabulary")
+        tree = trained(training, vocabulary).select("gram", "n", "known", "base", F.expr("base + change + factor").alias("weight"))
+        common = frequent(tree, KNOWN).groupBy("gram").agg(F.max("n").alias("n"), F.sum("base").alias("base"), F.sum("weight").alias("weight"))
+        common = slot_table(*_columns(common.orderBy("n", "gram").drop("n")))
+        model = docs.sparkSession.sparkContext.broadcast((common, sieve(tree), sieve(swapped(tree))))
+    mass = root_mass(vocabulary)
+    bits = part_bits(mass)
+    own = "row long, doc_id long, held_out boolean, n_tokens long, known double, base double, weight double"
+    lookup = f"part int, a binary, b binary, c binary, d binary, {own}"
     rows = docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-        lambda b: _score(b, model), "gram long, row long, times long, doc_id long, held_out boolean, n_tokens long,"
-                                    " own_known double, own_base double, own_weight double")
-    own = ("doc_id", "held_out", "n_tokens", "own_known", "own_base", "own_weight")
-    found = rows.join(tree.drop("n"), "gram", "left").groupBy("row").agg(
-        *(F.max(c).alias(c) for c in own),
-        *(F.coalesce(F.sum(F.col("times") * F.col(c)), F.lit(0)).alias(c) for c in ("known", "base", "weight")))
-    total = lambda c: F.col(f"own_{c}") + F.col(c)
-    log10 = lambda c: (total(c) - F.col("n_tokens") * F.lit(float(np.log(root_mass(vocabulary))))) / F.lit(float(np.log(10)))
+        lambda b: _score(b, model, bits), lookup)
+    parts = tree.select(F.expr(f"cast(shiftrightunsigned(gram, {64 - bits}) as int)").alias("part"), "gram", "known", "base", "weight")
+    found = rows.groupBy("part").cogroup(parts.groupBy("part")).applyInArrow(lambda a, b: _looked_up(a, b, bits), lookup)
+    found = found.groupBy("part").applyInArrow(_summed, own)
+    log10 = lambda c: (F.col(c) - F.col("n_tokens") * F.lit(float(np.log(mass)))) / F.lit(float(np.log(10)))
     tokens = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     return found.select(
-        "doc_id", "held_out", "n_tokens", total("known").cast("long").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        "doc_id", "held_out", "n_tokens", F.col("known").cast("long").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
         log10("base").alias("base_score"), log10("weight").alias("score"))
 
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from arealens.llm import privacy, quality, simhash, spans, storage, suffixtree
+from arealens.llm import parts, privacy, quality, simhash, spans, storage, suffixtree
 
 SCHEMA = "doc_id long, text string, source string, row int, doc string"
 
@@ -286,6 +288,37 @@ def test_contexts_count_however_large_the_corpus_is(spark):
     assert row["score"] > row["base_score"] + 8
 
 
+def test_words_of_all_texts_get_hashes_of_their_own():
+    texts = ["a b  A ab ba", None, "", " x\n\ty \u00e9 ", "\x0bq\x0c", "\x1cz\x85 a", prose(1, 500)]
+    words, place, lengths = suffixtree.words_of(texts)
+    tokens = [w for t in texts for w in [*(t or "").encode().lower().split(), None]]
+    hashes = dict(zip(tokens, words.tolist()))
+    assert [hashes[t] for t in tokens] == words.tolist() and len(set(hashes.values())) == len(hashes)
+    assert lengths.tolist() == [len((t or "").encode().split()) + 1 for t in texts]
+    assert place.tolist() == [i for n in lengths for i in range(n)]
+
+
+def test_packed_numbers_come_back_and_are_short():
+    rng = np.random.default_rng(3)
+    few = rng.integers(0, 2**64, 500, np.uint64)[rng.integers(0, 500, 20_000)]
+    for values in (few, rng.integers(0, 2**64, 1000, np.uint64), np.full(3, 2**64 - 1, np.uint64), np.zeros(0, np.uint64)):
+        assert (parts.unpacked(parts.packed(values)) == values).all()
+    assert len(parts.packed(few)) < 2 * len(few)
+    batch = parts.in_parts(parts.part_of(few, 4), few, np.arange(len(few), dtype=np.uint64))
+    values, places = parts.whole(pa.Table.from_batches([batch]))
+    assert batch.num_rows == 16 and sorted(places.tolist()) == list(range(len(few))) and (few[places] == values).all()
+
+
+def test_finished_queries_leave_no_shuffle_files(spark, tmp_path):
+    blocks = spark._jsc.sc().env().blockManager().diskBlockManager()
+    shuffles = lambda: str(blocks.getAllFiles().mkString(" ")).count("shuffle_")
+    before = shuffles()
+    with storage.shuffles_removed(spark):
+        spark.range(1000).repartition(4, "id").write.parquet(str(tmp_path / "rows"))
+    deadline = time.monotonic() + 20
+    while shuffles() > before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffles() <= before and spark.read.parquet(str(tmp_path / "rows")).count() == 1000
 
 
 def test_slot_table_keeps_the_last_of_each_slot(monkeypatch):
