@@ -26,10 +26,11 @@ def equal_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(values)]), order
 
 
-def counted(batches: Iterator[pa.RecordBatch], keys: Callable[[list], np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Count the key rows of many texts at a time, so that few rows leave a task."""
+def counted(batches: Iterator[pa.RecordBatch], keys: Callable[[list], np.ndarray], most: int = PENDING) -> Iterator[pa.RecordBatch]:
+    """Count the key rows of many texts at a time, about ``most`` rows, so that few rows leave a task."""
     def tally() -> pa.RecordBatch:
         rows = np.concatenate(pending, axis=1)
+        pending.clear()
         mixed = rows[0] * MIX + rows[-1] if len(rows) > 1 else rows[0]
         first, order = equal_runs(mixed)
         first, n = order[first], np.diff(first, append=len(order))
@@ -44,8 +45,8 @@ def counted(batches: Iterator[pa.RecordBatch], keys: Callable[[list], np.ndarray
         for texts in in_slices(batch.column(0).to_pylist()):
             pending.append(keys(texts))
             size += pending[-1].shape[1]
-            if size >= PENDING:
+            if size >= most:
                 yield tally()
-                pending, size = [], 0
+                size = 0
     if size:
         yield tally()

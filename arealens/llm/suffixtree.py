@@ -32,8 +32,8 @@ DEPTH, CONTEXT, FOLLOWER, DIVERGENCE = 2, 20, 2, 0.02
 KNOWN, DISCOUNT = 1_000_000, 0.5
 #: Most bits of a slot's address in the table that tasks hold; 2 ** 20 slots are 24 MiB.
 SLOTS = 20
-#: Grams that a task gathers before it sends them to be looked up.
-LOOKUPS = 1_000_000
+#: Grams that a task gathers before it sends them on; each takes about 100 bytes meanwhile.
+GATHERED = 1_000_000
 #: Bits of a sieve's address; 2 ** 26 bits are 8 MiB.
 SIEVE = 26
 STEP, HALF = np.uint64(0x9E3779B97F4A7C15), np.uint64(32)
@@ -61,7 +61,9 @@ def words_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     data = np.frombuffer(b" ".join([b"", *raw, b""]), np.uint8)
     edges = np.flatnonzero(np.diff(SPACE[data])) + 1
     starts, stops = edges[::2], edges[1::2]
-    sums = np.cumsum(BYTE[data] * powers(PLACE, len(data)), dtype=np.uint64)
+    sums = BYTE[data]
+    sums *= powers(PLACE, len(data))
+    np.cumsum(sums, out=sums)
     words = (sums[stops - 1] - sums[starts - 1]) * powers(BACK, len(data))[starts]
     words = (words ^ words >> HALF) * STEP
     words ^= words >> HALF
@@ -146,7 +148,7 @@ def counted_followers(docs: DataFrame, depth: int, contexts: np.ndarray, ends: n
         return np.stack([grams[at - 1], grams[at]])
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in counted(batches, pairs):
+        for batch in counted(batches, pairs, GATHERED):
             context, last, n = (column.to_numpy().view(np.uint64) for column in batch.columns)
             yield in_parts(part_of(longer(context, last), bits), context, last, n)
 
@@ -262,9 +264,9 @@ def _score(batches: Iterator[pa.RecordBatch], model, bits: int) -> Iterator[pa.R
                 size += len(other)
             own = [pa.array(ids.view(np.int64)), rows.column("doc_id"), rows.column("held_out"), pa.array(lengths), *map(pa.array, sums)]
             yield _lookups(part=pa.array(part_of(ids, bits).astype(np.int32)), **dict(zip(OWN.names, own)))
-            if size >= LOOKUPS:
+            if size >= GATHERED:
                 yield _gathered(pending, bits)
-                pending, size = [], 0
+                size = 0
     if size:
         yield _gathered(pending, bits)
 
@@ -272,6 +274,7 @@ def _score(batches: Iterator[pa.RecordBatch], model, bits: int) -> Iterator[pa.R
 def _gathered(pending: list[tuple[np.ndarray, np.ndarray]], bits: int) -> pa.RecordBatch:
     """Grams to look up and the texts that hold them, by the grams' parts."""
     grams, rows = map(np.concatenate, zip(*pending))
+    pending.clear()
     _, order = equal_runs(grams)
     grams, rows = grams[order], rows[order]
     return _lookups(**_by_name(in_parts(part_of(grams, bits), grams, rows)))
